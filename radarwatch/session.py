@@ -32,17 +32,29 @@ def build_session(app_name: str = "radarwatch", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 
-    Jobs write lineage cuts and work tables below it. It must be set by the cluster
-    (or by a test harness); a machine-local default would break on executor loss.
+    Jobs write lineage cuts and work tables below it. On a cluster it must be set, since a
+    machine-local folder would be lost with its executor. Only a local-mode session (one
+    machine, where local disk is shared by every task) without the setting gets a fresh
+    temporary folder, which is then recorded as the session's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path
+    import tempfile
+    path = tempfile.mkdtemp(prefix="radarwatch-")
+    spark.sparkContext.setCheckpointDir(path)
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one job's work tables."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop FileSystem of its scheme."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
