@@ -39,3 +39,9 @@ def display_time(end: Column, start: Column, minutes: int = DISPLAY_OFFSET_MINUT
     """End time, else start time, shifted by `minutes`, as 'yyyy-MM-dd HH:mm:ss' (fraction dropped)."""
     shifted = F.coalesce(end, start) + F.make_dt_interval(mins=F.lit(minutes))
     return F.date_format(shifted, "yyyy-MM-dd HH:mm:ss")
+
+
+def utc_now() -> datetime:
+    """Current UTC wall-clock time, whole seconds, without a zone (as timestamp_ntz)."""
+    from datetime import timezone
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

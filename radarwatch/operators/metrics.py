@@ -122,16 +122,35 @@ def unit_status(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS)
 def summary_kpis(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS) -> DataFrame:
     """The eight headline KPIs, one row. On no rows the L0 counts are NULL and the rest 0.
 
-    The fact rows are collapsed once per (unit, config, datatake, session); the unit branch
-    and the distinct datatake/session branch both read that one shuffle.
+    One linear plan, so the fact rows are produced once: collapse per (unit, config,
+    datatake, session); then one GROUPING SETS pass over that small set yields units,
+    unit-config pairs, datatakes and sessions side by side; a final global aggregate counts
+    each kind by its grouping flags.
     """
+    keys = (*UNIT_KEYS, "ssar_config_id", "datatake_id", "sess_id")
     collapsed = _by_unit(fact, (), ("datatake_id", "sess_id"), required)
-    per_unit = _to_units(collapsed, (), required, ("datatake_id", "sess_id")).agg(*_unit_totals())
-    distinct = collapsed.agg(
-        F.count_distinct("datatake_id").alias("datatake_count"),
-        F.count_distinct("sess_id").alias("session_count"),
+    sets = [list(UNIT_KEYS), [*UNIT_KEYS, "ssar_config_id"], ["datatake_id"], ["sess_id"]]
+    grouped = collapsed.groupingSets(sets, *keys).agg(
+        *_merge_measures(required, count_config=False),
+        F.grouping("observation_id").alias("g_unit"),
+        F.grouping("ssar_config_id").alias("g_config"),
+        F.grouping("datatake_id").alias("g_datatake"),
+        F.grouping("sess_id").alias("g_session"),
+    )
+    unit_row = (F.col("g_unit") == 0) & (F.col("g_config") == 1)
+    pair_row = (F.col("g_unit") == 0) & (F.col("g_config") == 0) & F.col("ssar_config_id").isNotNull()
+    units = F.count_if(unit_row)
+    ok = F.count_if(unit_row & _success(required))
+    return grouped.agg(
+        units.alias("observation_count"),
+        F.count_if((F.col("g_session") == 0) & F.col("sess_id").isNotNull()).alias("session_count"),
+        F.count_if((F.col("g_datatake") == 0) & F.col("datatake_id").isNotNull()).alias("datatake_count"),
+        F.count_if(pair_row).alias("rc_count"),
+        F.sum(F.when(unit_row, F.col("l0_ok"))).cast("bigint").alias("l0_success_count"),
+        F.sum(F.when(unit_row, F.col("l0_bad"))).cast("bigint").alias("l0_failed_count"),
+        ok.alias("dpgs_success_count"),
+        (units - ok).alias("dpgs_failed_count"),
     )
-    return per_unit.crossJoin(distinct).select(*KPI_COLUMNS)
 
 
 def _labelled(fact: DataFrame, period: str) -> DataFrame:

@@ -14,18 +14,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radarwatch.functions.timefmt import utc_now
 from radarwatch.functions.geometry import scene_footprint_wkt
-from radarwatch.functions.ids import clean_id, obs_key
-from radarwatch.functions.periods import PERIODS, chart_period, period_label
-from radarwatch.functions.timefmt import parse_user_time
+from radarwatch.functions import ids
+from radarwatch.functions import periods
 from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, rollups, runs, search
-from radarwatch.operators.filters import apply_filters
+from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans.snapshots import SnapshotStore, publish_snapshot as publish
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, PAGE_SIZE
 from radarwatch.session import work_dir
 from radarwatch.sources import staging
-from radarwatch.sources.tables import Source, read_source, read_table
+from radarwatch.sources import tables as sourcetables
+from radarwatch.sources.tables import Source, read_table
 
 # Example filter sets used when a filtering job is run without its own.
 EXAMPLE_FILTERS: dict[str, str] = {"cmd_start": "2026-01-01T00:00", "L0_status": "completed"}
@@ -80,15 +81,15 @@ def attach_sessions(spark: SparkSession, root: str) -> DataFrame:
                               sessions=read_table(spark, root, "session_observation"))
 
 
-def clean_id_job(spark: SparkSession, root: str) -> DataFrame:
-    return observations(spark, root).select("id", "refobs_id", clean_id(F.col("refobs_id")).alias("observation_id"))
+def clean_id(spark: SparkSession, root: str) -> DataFrame:
+    return observations(spark, root).select("id", "refobs_id", ids.clean_id(F.col("refobs_id")).alias("observation_id"))
 
 
-def obs_key_job(spark: SparkSession, root: str) -> DataFrame:
+def obs_key(spark: SparkSession, root: str) -> DataFrame:
     kept = factops.clean_observations(factops.since_watermark(observations(spark, root), DEFAULT_SINCE))
     joined = factops.attach_scenes(kept, scenes(spark, root))
     return joined.select("observation_id", "frame", "track",
-                         obs_key(F.col("observation_id"), F.col("frame"), F.col("track")).alias("obs_key"))
+                         ids.obs_key(F.col("observation_id"), F.col("frame"), F.col("track")).alias("obs_key"))
 
 
 def footprint_wkt(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +111,7 @@ def dropped_source_rows(spark: SparkSession, root: str, out: str | None = None)
 # -- filters and search --------------------------------------------------------------------
 
 def _filtered(spark: SparkSession, root: str, name: str, value: str) -> DataFrame:
-    return apply_filters(fact_table(spark, root), {name: value})
+    return filterops.apply_filters(fact_table(spark, root), {name: value})
 
 
 def filter_cmd_start(spark: SparkSession, root: str, value: str = "2026-06-01T00:00") -> DataFrame:
@@ -127,7 +128,7 @@ def filter_observation_id(spark: SparkSession, root: str, value: str = " 0000001
 
 def filter_session_id(spark: SparkSession, root: str, value: str = "0000001*") -> DataFrame:
     with_sessions = attach_sessions(spark, root)
-    return apply_filters(with_sessions, {"Session_id": value})
+    return filterops.apply_filters(with_sessions, {"Session_id": value})
 
 
 def filter_rc_id(spark: SparkSession, root: str, value: str = "RC1000") -> DataFrame:
@@ -146,9 +147,9 @@ def filter_master_work_order(spark: SparkSession, root: str, value: str = "MW000
     return _filtered(spark, root, "WO_id", value)
 
 
-def apply_filters_job(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
+def apply_filters(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
     chosen = filters if filters is not None else {**EXAMPLE_FILTERS, "Rc_id": "RC1000", "cycle": "", "unknown": "x"}
-    return apply_filters(fact_table(spark, root), chosen)
+    return filterops.apply_filters(fact_table(spark, root), chosen)
 
 
 def search_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -186,13 +187,13 @@ def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_kpis_filtered(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
-    return metrics.summary_kpis(apply_filters(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters))
+    return metrics.summary_kpis(filterops.apply_filters(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters))
 
 
 def dashboard_analytics(spark: SparkSession, root: str, filters: dict[str, str] | None = None,
                         csv_path: str | None = None) -> DataFrame:
     """KPIs over the filtered fact table; also written as the Metric/Value CSV."""
-    kpis = metrics.summary_kpis(apply_filters(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters))
+    kpis = metrics.summary_kpis(filterops.apply_filters(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters))
     written = spark.read.parquet(_checkpoint(kpis, spark, "kpis"))
     export.export_summary_csv(written, csv_path or work_dir(spark, "analytics_csv"))
     return written
@@ -205,7 +206,7 @@ def export_summary_csv(spark: SparkSession, root: str, csv_path: str | None = No
 
 
 def kpi_trend(spark: SparkSession, root: str, period: str = "monthly") -> DataFrame:
-    return metrics.kpi_trend(fact_table(spark, root), chart_period(period))
+    return metrics.kpi_trend(fact_table(spark, root), periods.chart_period(period))
 
 
 def kpi_trend_till_now(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +248,7 @@ def dashboard_view(spark: SparkSession, root: str, filters: dict[str, str] | Non
     The filtered rows are cut to a work table once, so the three parts read the same rows
     without rebuilding them."""
     chosen = EXAMPLE_FILTERS if filters is None else filters
-    rows = spark.read.parquet(_checkpoint(apply_filters(fact_table(spark, root), chosen), spark, "dashboard_rows"))
+    rows = spark.read.parquet(_checkpoint(filterops.apply_filters(fact_table(spark, root), chosen), spark, "dashboard_rows"))
     info = search.page_info(rows)
     kpis = metrics.summary_kpis(rows)
     shapes = geo.footprints(rows).agg(F.count(F.lit(1)).alias("footprint_count"))
@@ -295,9 +296,9 @@ def load_profile(spark: SparkSession, root: str) -> DataFrame:
     return rollups.load_profile(fact_table(spark, root))
 
 
-def period_label_job(spark: SparkSession, root: str) -> DataFrame:
+def period_label(spark: SparkSession, root: str) -> DataFrame:
     start = F.col("cmd_ssar_start_datetime")
-    return observations(spark, root).select("id", *[period_label(start, p).alias(p) for p in
+    return observations(spark, root).select("id", *[periods.period_label(start, p).alias(p) for p in
                                                     ("daily", "weekly", "monthly", "yearly", "till_now")])
 
 
@@ -330,7 +331,7 @@ def read_watermark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_watermark(spark: SparkSession, root: str, run_start: datetime | None = None) -> DataFrame:
-    return runs.next_watermark(fact_table(spark, root), run_start or datetime.utcnow().replace(microsecond=0))
+    return runs.next_watermark(fact_table(spark, root), run_start or utc_now())
 
 
 def latest_run(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +359,7 @@ def record_run(spark: SparkSession, root: str, log_path: str | None = None, stat
     if path is None:
         path = work_dir(spark, "run_log")
         refresh_plan.RunLog(spark, path).seed(run_log_table(spark, root))
-    start = start_time or datetime.utcnow().replace(microsecond=0)
+    start = start_time or utc_now()
     return refresh_plan.record_run(spark, path, status, phase, start, rows_processed, error_message, watermark,
                                    recorded_at)
 
@@ -375,15 +376,13 @@ def _declared_tables(spark: SparkSession, root: str):
     column_types = read_table(spark, root, "column_types")
     declared = {(r["source"], r["table_name"]) for r in
                 column_types.select("source", "table_name").distinct().collect()}
-    from radarwatch.sources.tables import list_tables
-
     def tables(source: Source) -> list[str]:
-        return [t for t in list_tables(spark, source) if (source.name, t) in declared]
+        return [t for t in sourcetables.list_tables(spark, source) if (source.name, t) in declared]
     return column_types, tables
 
 
-def read_source_job(spark: SparkSession, root: str, table: str = "cop_observation") -> DataFrame:
-    return read_source(spark, Source(name="mariadb", root=root), table)
+def read_source(spark: SparkSession, root: str, table: str = "cop_observation") -> DataFrame:
+    return sourcetables.read_source(spark, Source(name="mariadb", root=root), table)
 
 
 def null_zero_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -406,7 +405,7 @@ def stage_sources(spark: SparkSession, root: str, staging_root: str | None = Non
     """Stage every declared table of both sources and log the RAW_LOAD entry."""
     out = staging_root or work_dir(spark, "staging")
     column_types, tables = _declared_tables(spark, root)
-    start = datetime.utcnow().replace(microsecond=0)
+    start = utc_now()
     result = staging.stage_source_tables(spark, file_sources(spark, root), column_types, out, tables)
     run_log = refresh_plan.RunLog(spark, run_log_path or work_dir(spark, "run_log"))
     if result.failed is not None:
@@ -516,8 +515,3 @@ def _checkpoint(df: DataFrame, spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def parse_time(text: str) -> datetime:
-    return parse_user_time(text)
-
-
-ALL_PERIODS = PERIODS

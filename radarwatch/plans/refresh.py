@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radarwatch.functions.timefmt import utc_now
 from radarwatch.functions.timefmt import ts_literal
 from radarwatch.operators.fact import build_fact, dropped_source_rows
 from radarwatch.operators.rollups import config_rollup, cycle_summary, product_status_breakdown, snapshot_summary
@@ -181,7 +182,7 @@ def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataF
     """Stage every source, rebuild the fact table from the load floor, publish it with its
     rollup and summaries as one snapshot, and log RAW_LOAD and COMPLETE (or FAILED) entries.
     Returns the fact table that is current afterwards."""
-    start = now or datetime.utcnow().replace(microsecond=0)
+    start = now or utc_now()
     run_log = RunLog(spark, wh.run_log)
     try:
         staged: StageResult = stage_source_tables(spark, sources, column_types, wh.staging, tables)
@@ -226,7 +227,7 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
     Source tables are read directly (the watermark filter reaches the scan), not restaged.
     With no current snapshot the merge starts from an empty table.
     """
-    start = now or datetime.utcnow().replace(microsecond=0)
+    start = now or utc_now()
     run_log = RunLog(spark, wh.run_log)
     try:
         since = read_watermark(run_log.read()).first()[0]
