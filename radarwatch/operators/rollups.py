@@ -18,25 +18,37 @@ from radarwatch.functions.timefmt import ts_literal
 START = "cmd_ssar_start_datetime"
 
 
-def config_rollup(fact: DataFrame, now: datetime | str) -> DataFrame:
-    """Fact rows per (period_type, period_label, rc_id) for monthly, weekly and yearly labels.
-
-    Rows are first counted per (start date, config): every label is a function of the date,
-    so the three period types are expanded on that small aggregate, not on the fact rows.
-    """
-    daily = (
+def daily_config_counts(fact: DataFrame) -> DataFrame:
+    """Fact rows per (start date, config); NULL starts skipped. Every chart label is a
+    function of the date, so this small aggregate is all the rollup needs."""
+    return (
         fact.where(F.col(START).isNotNull())
         .groupBy(F.to_date(F.col(START)).alias("day"), F.col("ssar_config_id").alias("rc_id"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def rollup_from_daily(daily: DataFrame, now) -> DataFrame:
+    """config_rollup from (day, rc_id, n) rows; `now` is a time or a column (e.g. per-row stamps)."""
     periods = F.array(*[F.struct(F.lit(p).alias("period_type"), period_label(F.col("day"), p).alias("period_label"))
                         for p in ROLLUP_PERIODS])
-    return (
-        daily.select(F.inline(periods), "rc_id", "n")
+    stamped = "updated_at" in daily.columns
+    grouped = (
+        daily.select(F.inline(periods), "rc_id", "n", *(["updated_at"] if stamped else []))
         .groupBy("period_type", "period_label", "rc_id")
-        .agg(F.sum("n").cast("bigint").alias("count"))
-        .withColumn("updated_at", ts_literal(now))
     )
+    if stamped:
+        return grouped.agg(F.sum("n").cast("bigint").alias("count"), F.max("updated_at").alias("updated_at"))
+    return grouped.agg(F.sum("n").cast("bigint").alias("count")).withColumn("updated_at", ts_literal(now))
+
+
+def config_rollup(fact: DataFrame, now: datetime | str) -> DataFrame:
+    """Fact rows per (period_type, period_label, rc_id) for monthly, weekly and yearly labels.
+
+    Rows are first counted per (start date, config), and the three period types are expanded
+    on that small aggregate, not on the fact rows.
+    """
+    return rollup_from_daily(daily_config_counts(fact), now)
 
 
 def period_counts_direct(fact: DataFrame, period: str | None = "monthly") -> DataFrame:

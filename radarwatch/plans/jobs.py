@@ -515,3 +515,61 @@ def _checkpoint(df: DataFrame, spark: SparkSession, purpose: str) -> str:
     return path
 
 
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+def _observation_scene_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None):
+    from radarwatch.streaming import sources, upserts
+    obs_schema = observations(spark, root).schema
+    scene_schema = scenes(spark, root).schema
+    obs = sources.read_stream(spark, sources.stream_path(spark, root, "cop_observation"), obs_schema,
+                              max_files_per_trigger).select(*upserts.OBSERVATION_COLUMNS)
+    scn = sources.read_stream(spark, sources.stream_path(spark, root, "scene"), scene_schema,
+                              max_files_per_trigger).select(*upserts.SCENE_COLUMNS)
+    return sources.observation_scene_stream(obs, scn), obs_schema, scene_schema
+
+
+def _run_rebuild_stream(spark: SparkSession, root: str, state_root: str | None, max_files_per_trigger: int | None):
+    from radarwatch.streaming import upserts
+    state = state_root or work_dir(spark, "stream_rebuild")
+    stream, obs_schema, scene_schema = _observation_scene_stream(spark, root, max_files_per_trigger)
+    handler = upserts.ObservationRebuild(spark, state, obs_schema, scene_schema)
+    upserts.start_rebuild_stream(stream, handler, f"{state}/checkpoint").awaitTermination()
+    return handler
+
+
+def stream_fact_upsert(spark: SparkSession, root: str, state_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every observation and scene file available now; return the fact table kept."""
+    return _run_rebuild_stream(spark, root, state_root, max_files_per_trigger).fact_table()
+
+
+def stream_config_rollup(spark: SparkSession, root: str, state_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every observation and scene file available now; return the maintained rollup."""
+    return _run_rebuild_stream(spark, root, state_root, max_files_per_trigger).config_rollup()
+
+
+def stream_status_breakdown(spark: SparkSession, root: str, state_root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream scene files against the observation table; return the maintained breakdown."""
+    from radarwatch.streaming import breakdown, sources
+    state = state_root or work_dir(spark, "stream_status")
+    scene_stream = sources.read_stream(spark, sources.stream_path(spark, root, "scene"), scenes(spark, root).schema,
+                                       max_files_per_trigger)
+    handler = breakdown.StatusCounts(spark, state, observations(spark, root))
+    (scene_stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{state}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return handler.breakdown()
+
+
+def stream_sql_screening(spark: SparkSession, root: str, state_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Screen every statement file available now, exactly once; return the written verdicts."""
+    from radarwatch.streaming import screening, sources
+    state = state_root or work_dir(spark, "stream_screening")
+    candidates = sources.read_stream(spark, sources.stream_path(spark, root, "sql_candidates"),
+                                     read_table(spark, root, "sql_candidates").schema, max_files_per_trigger)
+    screening.start_screening(candidates, f"{state}/verdicts", f"{state}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{state}/verdicts")

@@ -358,6 +358,9 @@ def reference_queries() -> dict[str, str]:
         "footprint_vertices": footprint_vertices_sql(),
         "unwrap_longitudes": unwrap_longitudes_sql(),
         "screen_sql": screen_sql_sql(),
+        "stream_fact_upsert": FACT_SQL,
+        "stream_status_breakdown": with_fact(PRODUCT_STATUS_SQL),
+        "stream_sql_screening": screen_sql_sql(),
         "example_distinct_observations": with_fact("SELECT count(DISTINCT observation_id) AS total FROM fact"),
         "example_rifg_l0_completed": with_fact(
             "SELECT observation_id, product_name, l0_status, cmd_ssar_start_datetime FROM fact "
