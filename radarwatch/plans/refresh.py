@@ -173,6 +173,12 @@ def _publish_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame, now: date
     return store, version, counts
 
 
+def data_as_of(observations: DataFrame, fallback: datetime) -> datetime:
+    """Stamp for tables built from `observations`: their latest recorded change, so rebuilding
+    unchanged input publishes identical tables (the run's start when there is none)."""
+    return observations.agg(F.max("modified_date")).first()[0] or fallback
+
+
 def _staged(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(wh.staging, f"{table}_{wh.fact_source}"))
 
@@ -198,7 +204,8 @@ def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataF
     try:
         obs, scenes = _staged(spark, wh, "cop_observation"), _staged(spark, wh, "scene")
         fact = build_fact(obs, scenes, DEFAULT_SINCE)
-        store, version, counts = _publish_fact(spark, wh, fact, start, dropped_source_rows(obs, scenes, DEFAULT_SINCE))
+        store, version, counts = _publish_fact(spark, wh, fact, data_as_of(obs, start),
+                                               dropped_source_rows(obs, scenes, DEFAULT_SINCE))
         current = store.read(FACT_TABLE, version)
         mark = next_watermark(current, start).first()[0]
     except Exception as exc:
@@ -242,7 +249,7 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
         else:
             current = spark.createDataFrame([], delta.schema)
         merged = merge_by_observation(current, delta)
-        store, version, counts = _publish_fact(spark, wh, merged, start)
+        store, version, counts = _publish_fact(spark, wh, merged, data_as_of(obs, start))
         result = store.read(FACT_TABLE, version)
         mark = next_watermark(result, start).first()[0]
     except Exception as exc:
