@@ -418,7 +418,8 @@ def stage_sources(spark: SparkSession, root: str, staging_root: str | None = Non
 
 def write_fact(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     out = path or work_dir(spark, "fact")
-    refresh_plan.write_fact(fact_table(spark, root), out)
+    fact = factops.build_fact(observations(spark, root), scenes(spark, root), join_strategy="merge")
+    refresh_plan.write_fact(fact, out)
     return spark.read.parquet(out).select(*FACT_COLUMNS, "start_year", "start_date")
 
 

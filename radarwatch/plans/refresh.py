@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -49,14 +50,15 @@ def with_partition_helpers(fact: DataFrame) -> DataFrame:
 
 
 def fact_layout(fact: DataFrame) -> DataFrame:
-    """Fact rows laid out for writing: range-partitioned by start date (then observation and
-    scene key, which splits a hot day) and sorted within each task, so every year folder gets
-    date-clustered files whose min/max statistics skip row groups for time filters."""
-    return (
-        with_partition_helpers(fact)
-        .repartitionByRange("start_date", "observation_id", "obs_key")
-        .sortWithinPartitions("start_date", "observation_id", "obs_key")
-    )
+    """Fact rows laid out for writing: sorted within each task by start year, date and
+    observation, so each task writes one file per year whose row groups cover narrow date
+    ranges (min/max statistics then skip row groups for time filters).
+
+    Rows keep the partitioning they were produced with (the scene join's), so the write adds
+    no shuffle and no sampling pass over the data, and a hot day or observation is spread over
+    as many tasks as produced it.
+    """
+    return with_partition_helpers(fact).sortWithinPartitions("start_year", "start_date", "observation_id", "obs_key")
 
 
 def write_fact(fact: DataFrame, path: str) -> int:
@@ -119,6 +121,20 @@ def summary_tables(fact: DataFrame, now: datetime | str) -> dict[str, DataFrame]
     }
 
 
+def write_tables(store: SnapshotStore, version: str, tables: dict[str, DataFrame],
+                 workers: int = 4) -> dict[str, int | Exception]:
+    """Write independent tables of one version concurrently (Spark runs jobs submitted from
+    several threads side by side). Returns each table's row count, or the error it raised."""
+    def one(item):
+        name, df = item
+        try:
+            return name, store.write(version, name, df)
+        except Exception as exc:
+            return name, exc
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        return dict(pool.map(one, tables.items()))
+
+
 def refresh_summaries(store: SnapshotStore, version: str, fact: DataFrame, now: datetime | str,
                       builders: dict[str, DataFrame] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Write the three summaries into `version`. A summary that fails is logged and skipped.
@@ -126,15 +142,17 @@ def refresh_summaries(store: SnapshotStore, version: str, fact: DataFrame, now:
     Returns (report with summary_name, row_count, refreshed; counts of those written).
     """
     tables = builders if builders is not None else summary_tables(fact, now)
+    results = write_tables(store, version, tables)
     report: list[tuple[str, int | None, bool]] = []
     written: dict[str, int] = {}
-    for name, df in tables.items():
-        try:
-            written[name] = store.write(version, name, df)
-            report.append((name, written[name], True))
-        except Exception as exc:
-            log.warning("summary %s skipped: %s", name, exc)
+    for name in tables:
+        result = results[name]
+        if isinstance(result, Exception):
+            log.warning("summary %s skipped: %s", name, result)
             report.append((name, None, False))
+        else:
+            written[name] = result
+            report.append((name, result, True))
     out = store.spark.createDataFrame(report, "summary_name string, row_count bigint, refreshed boolean")
     return out, written
 
@@ -164,11 +182,18 @@ def _publish_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame, now: date
     version = store.begin()
     counts = {FACT_TABLE: write_fact(fact, store.table_path(version, FACT_TABLE))}
     written = spark.read.parquet(store.table_path(version, FACT_TABLE))
-    counts[ROLLUP_TABLE] = store.write(version, ROLLUP_TABLE, config_rollup(written, now))
-    _, summaries = refresh_summaries(store, version, written, now)
-    counts.update(summaries)
+    required = {ROLLUP_TABLE: config_rollup(written, now)}
     if quarantine is not None:
-        counts[QUARANTINE_TABLE] = store.write(version, QUARANTINE_TABLE, quarantine)
+        required[QUARANTINE_TABLE] = quarantine
+    summaries = summary_tables(written, now)
+    results = write_tables(store, version, {**required, **summaries})
+    for name, result in results.items():
+        if isinstance(result, Exception):
+            if name in required:
+                raise result
+            log.warning("summary %s skipped: %s", name, result)
+        else:
+            counts[name] = result
     store.commit(version, counts)
     return store, version, counts
 
@@ -203,7 +228,7 @@ def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataF
 
     try:
         obs, scenes = _staged(spark, wh, "cop_observation"), _staged(spark, wh, "scene")
-        fact = build_fact(obs, scenes, DEFAULT_SINCE)
+        fact = build_fact(obs, scenes, DEFAULT_SINCE, join_strategy="merge")
         store, version, counts = _publish_fact(spark, wh, fact, data_as_of(obs, start),
                                                dropped_source_rows(obs, scenes, DEFAULT_SINCE))
         current = store.read(FACT_TABLE, version)
@@ -242,7 +267,7 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
                             declared_types(column_types, source.name, "cop_observation"))
         scenes = conform_types(null_zero_dates(read_source(spark, source, "scene")),
                                declared_types(column_types, source.name, "scene"))
-        delta = build_fact(obs, scenes, since)
+        delta = build_fact(obs, scenes, since, join_strategy="merge")
         store = SnapshotStore(spark, wh.snapshots)
         if store.current() is not None:
             current = store.read(FACT_TABLE)
