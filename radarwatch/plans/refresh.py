@@ -49,6 +49,9 @@ def with_partition_helpers(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, F.year(start).alias("start_year"), F.to_date(start).alias("start_date"))
 
 
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
 def fact_layout(fact: DataFrame) -> DataFrame:
     """Fact rows laid out for writing: sorted within each task by start year, date and
     observation, so each task writes one file per year whose row groups cover narrow date
@@ -176,12 +179,22 @@ class Warehouse:
 
 
 def _publish_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame, now: datetime,
-                  quarantine: DataFrame | None = None) -> tuple[SnapshotStore, str, dict[str, int]]:
-    """Write fact, rollup, summaries (and quarantine) into a new version; switch to it last."""
+                  quarantine: DataFrame | None = None, inherited: dict[str, str] | None = None,
+                  fact_rows: int | None = None) -> tuple[SnapshotStore, str, dict[str, int]]:
+    """Write fact, rollup, summaries (and quarantine) into a new version; switch to it last.
+
+    `fact` holds the fact rows to write (with helper columns when `inherited` is given);
+    `inherited` maps unchanged start years to folders of the previous version.
+    """
     store = SnapshotStore(spark, wh.snapshots)
     version = store.begin()
-    counts = {FACT_TABLE: write_fact(fact, store.table_path(version, FACT_TABLE))}
-    written = spark.read.parquet(store.table_path(version, FACT_TABLE))
+    laid_out = fact if "start_year" in fact.columns else fact_layout(fact)
+    written_rows, entry = store.write_partitioned(version, FACT_TABLE, laid_out, "start_year", inherited)
+    partitions = {FACT_TABLE: entry}
+    counts: dict[str, int] = {}
+    written = store.read_entry(entry)
+    counts[FACT_TABLE] = written_rows if inherited is None else (fact_rows if fact_rows is not None
+                                                                 else written.count())
     required = {ROLLUP_TABLE: config_rollup(written, now)}
     if quarantine is not None:
         required[QUARANTINE_TABLE] = quarantine
@@ -194,7 +207,7 @@ def _publish_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame, now: date
             log.warning("summary %s skipped: %s", name, result)
         else:
             counts[name] = result
-    store.commit(version, counts)
+    store.commit(version, counts, partitions)
     return store, version, counts
 
 
@@ -240,24 +253,16 @@ def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataF
     return current.select(*FACT_COLUMNS)
 
 
-def merge_by_observation(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Rows of `current` whose observation is not in `delta`, plus all of `delta`.
-
-    The anti join's right side is the delta's distinct observation ids, pre-aggregated map-side;
-    adaptive execution broadcasts it when the delta is small and shuffles it otherwise.
-    """
-    keys = delta.select("observation_id").distinct()
-    kept = current.select(*FACT_COLUMNS).join(keys, "observation_id", "left_anti")
-    return kept.unionByName(delta.select(*FACT_COLUMNS))
-
-
 def refresh_incremental(spark: SparkSession, source: Source, column_types: DataFrame, wh: Warehouse,
                         now: datetime | None = None) -> DataFrame:
     """Rebuild observations starting at or after the run log's watermark and merge them into the
     current fact table by observation_id; publish and log COMPLETE with the new watermark.
 
-    Source tables are read directly (the watermark filter reaches the scan), not restaged.
-    With no current snapshot the merge starts from an empty table.
+    Only the start years that gain or lose rows are rewritten: the years of the rebuilt rows
+    and the years where the current table holds rows of rebuilt observations (found from two
+    columns of the current table). Every other year folder of the previous version is reused
+    as it is. Source tables are read directly (the watermark filter reaches the scan), not
+    restaged. With no current snapshot the merge starts from an empty table.
     """
     start = now or utc_now()
     run_log = RunLog(spark, wh.run_log)
@@ -267,14 +272,26 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
                             declared_types(column_types, source.name, "cop_observation"))
         scenes = conform_types(null_zero_dates(read_source(spark, source, "scene")),
                                declared_types(column_types, source.name, "scene"))
-        delta = build_fact(obs, scenes, since, join_strategy="merge")
+        delta = with_partition_helpers(build_fact(obs, scenes, since, join_strategy="merge"))
         store = SnapshotStore(spark, wh.snapshots)
-        if store.current() is not None:
-            current = store.read(FACT_TABLE)
+        entry = store.partitions(FACT_TABLE) if store.current() is not None else None
+        keys = delta.select("observation_id").distinct()
+        if entry is None:
+            merged, inherited = delta, {}
         else:
-            current = spark.createDataFrame([], delta.schema)
-        merged = merge_by_observation(current, delta)
-        store, version, counts = _publish_fact(spark, wh, merged, data_as_of(obs, start))
+            current = store.read(FACT_TABLE)
+            years = (current.select("start_year", "observation_id").join(keys, "observation_id", "left_semi")
+                     .select("start_year").union(delta.select("start_year")).distinct())
+            # One row per calendar year at most.
+            touched = [r[0] for r in years.collect()]
+            names = {HIVE_NULL if y is None else str(y) for y in touched}
+            kept = (current.where(F.col("start_year").isin([y for y in touched if y is not None])
+                                  | (F.col("start_year").isNull() if None in touched else F.lit(False)))
+                    .join(keys, "observation_id", "left_anti"))
+            merged = kept.select(*delta.columns).unionByName(delta)
+            inherited = {v: p for v, p in entry["paths"].items() if v not in names}
+        laid_out = merged.sortWithinPartitions("start_year", "start_date", "observation_id", "obs_key")
+        store, version, counts = _publish_fact(spark, wh, laid_out, data_as_of(obs, start), inherited=inherited)
         result = store.read(FACT_TABLE, version)
         mark = next_watermark(result, start).first()[0]
     except Exception as exc:

@@ -3,9 +3,13 @@
 Layout below a snapshot root:
 
     versions/<version>/<table>/...     table files of one version (written first)
-    versions/<version>/_MANIFEST.json  table -> row count, written after every table
+    versions/<version>/_MANIFEST.json  row counts, and for partitioned tables the folder of
+                                       every partition (which may belong to an older version)
     _current/<sequence>                pointer files; the highest sequence names the current version
 
+A partitioned table lists one folder per partition value, so a load that changes a few
+partitions writes only those and refers to the unchanged folders of the version before it.
+
 A pointer is written to a hidden temporary name and renamed into place as the last step, so a
 reader either sees the previous pointer or the new complete one. A run that stops midway
 leaves an unreferenced version folder that no reader looks at; the next run takes a new
@@ -19,9 +23,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MANIFEST = "_MANIFEST.json"
 
@@ -95,9 +101,28 @@ class SnapshotStore:
         writer.parquet(self.table_path(version, table))
         return int(seen.get["rows"])
 
-    def commit(self, version: str, row_counts: dict[str, int]) -> None:
+    def write_partitioned(self, version: str, table: str, df: DataFrame, column: str,
+                          inherited: dict[str, str] | None = None) -> tuple[int, dict]:
+        """Write `df` partitioned by `column` into `version`; returns (rows written, partition
+        entry for `commit`). `inherited` maps partition values to folders of an older version
+        that stay part of the table unchanged (values written now replace them)."""
+        rows = self.write(version, table, df, [column])
+        prefix = column + "="
+        written = {n[len(prefix):]: self.table_path(version, table) + "/" + n
+                   for n in self._names("versions", version, table) if n.startswith(prefix)}
+        paths = {**(inherited or {}), **written}
+        schema = T.StructType([f for f in df.schema.fields if f.name != column])
+        return rows, {"column": column, "type": df.schema[column].dataType.simpleString(),
+                      "schema": schema.json(), "paths": paths}
+
+    def partitions(self, table: str, version: str | None = None) -> dict | None:
+        """The partition entry of a partitioned table in the current (or given) version."""
+        return self._manifest(version).get("partitions", {}).get(table)
+
+    def commit(self, version: str, row_counts: dict[str, int], partitions: dict[str, dict] | None = None) -> None:
         """Record the manifest, then switch the current pointer to `version` (the last step)."""
-        self._write_text(self._p("versions", version, MANIFEST), json.dumps(row_counts, sort_keys=True), True)
+        body = {"rows": row_counts, "partitions": partitions or {}}
+        self._write_text(self._p("versions", version, MANIFEST), json.dumps(body, sort_keys=True), True)
         seqs = self._pointer_sequences()
         final = self._p("_current", f"{(seqs[-1] + 1) if seqs else 1:020d}")
         tmp = self._p("_current", f".pending-{uuid.uuid4().hex}")
@@ -106,18 +131,42 @@ class SnapshotStore:
             self._fs.delete(tmp, False)
             raise RuntimeError(f"another writer published {final.getName()} first")
 
-    def manifest(self, version: str | None = None) -> dict[str, int]:
+    def _manifest(self, version: str | None = None) -> dict:
         version = version or self.current()
         if version is None:
             return {}
         return json.loads(self._read_text(self._p("versions", version, MANIFEST)))
 
+    def manifest(self, version: str | None = None) -> dict[str, int]:
+        """Row counts of every table of the current (or given) version."""
+        return self._manifest(version).get("rows", {})
+
     def read(self, table: str, version: str | None = None) -> DataFrame:
-        """A table of the current (or given) version."""
+        """A table of the current (or given) version.
+
+        A partitioned table is the union of its partition folders, each with the partition
+        value as a literal column, so a filter on that column removes whole branches.
+        """
         version = version or self.current()
         if version is None:
             raise LookupError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(self.table_path(version, table))
+        entry = self.partitions(table, version)
+        if entry is None:
+            return self.spark.read.parquet(self.table_path(version, table))
+        return self.read_entry(entry)
+
+    def read_entry(self, entry: dict) -> DataFrame:
+        """The table a partition entry describes (written or inherited folders)."""
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        column, kind = entry["column"], entry["type"]
+        parts = [
+            self.spark.read.schema(schema).parquet(path).withColumn(
+                column, F.lit(None if value == "__HIVE_DEFAULT_PARTITION__" else value).cast(kind))
+            for value, path in sorted(entry["paths"].items())
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], schema).withColumn(column, F.lit(None).cast(kind))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def publish_snapshot(store: SnapshotStore, tables: dict[str, DataFrame],

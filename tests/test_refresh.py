@@ -92,12 +92,21 @@ def test_incremental_merge_is_idempotent(spark, source_root, tmp_path):
     assert rows_of(once.collect()) == rows_of(full.collect()) == rows_of(twice.collect())
 
 
-def test_incremental_merge_replaces_whole_observations(spark):
-    current = spark.createDataFrame([("A", "old1"), ("A", "old2"), ("B", "keep")], "observation_id string, v string")
-    delta = spark.createDataFrame([("A", "new"), ("C", "add")], "observation_id string, v string")
-    keys = delta.select("observation_id").distinct()
-    merged = current.join(keys, "observation_id", "left_anti").unionByName(delta)
-    assert sorted(map(tuple, merged.collect())) == [("A", "new"), ("B", "keep"), ("C", "add")]
+def test_incremental_rewrites_only_touched_years(spark, source_root, tmp_path):
+    wh = refresh.Warehouse(str(tmp_path / "wh"))
+    jobs.refresh_full(spark, source_root, wh.root)
+    store = SnapshotStore(spark, wh.snapshots)
+    before = store.partitions(FACT)["paths"]
+    result = jobs.refresh_incremental(spark, source_root, wh.root)
+    after = store.partitions(FACT)["paths"]
+    version = store.current()
+    rewritten = {y for y, p in after.items() if f"/versions/{version}/" in p}
+    reused = {y for y, p in after.items() if p == before.get(y)}
+    # The watermark lies in late 2026: only 2026 is rewritten, 2025 is the previous folder.
+    assert rewritten == {"2026"} and reused == {"2025"}
+    assert rows_of(result.collect()) == rows_of(expected_fact(spark, source_root).collect())
+    assert store.read(FACT).where(F.col("start_year") == 2025).count() == \
+        expected_fact(spark, source_root).where(F.year("cmd_ssar_start_datetime") == 2025).count()
 
 
 def test_publish_ignores_unfinished_versions(spark, tmp_path):
