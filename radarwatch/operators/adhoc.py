@@ -7,6 +7,8 @@ for trusted callers only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,7 @@ ANSWER_SCHEMA = "sql string, candidates bigint, row_no int, json string, error s
 
 
 def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[str, DataFrame],
-                      out_dir: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                      out_dir: str, max_rows: int = DEFAULT_MAX_ROWS, parallelism: int = 8) -> DataFrame:
     """Screen every candidate, then run each distinct valid statement once over `tables`.
 
     Each statement's first `max_rows` rows are written as JSON records to its own folder below
@@ -111,16 +113,21 @@ def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[s
     statements = (screen_sql(candidates).where(F.col("is_valid"))
                   .groupBy("sql").agg(F.count(F.lit(1)).alias("candidates"))
                   .orderBy("sql").collect())
-    errors: list[tuple] = []
-    for n, row in enumerate(statements):
+    def run(item):
+        n, row = item
         try:
             result = to_json_records(spark.sql(row["sql"]).limit(max_rows))
             (result.select(F.lit(row["sql"]).alias("sql"), F.lit(row["candidates"]).cast("bigint").alias("candidates"),
                            "row_no", "json", F.lit(None).cast("string").alias("error"))
              .write.mode("overwrite").parquet(f"{out_dir}/s{n:06d}"))
+            return None
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".splitlines()[0]
-            errors.append((row["sql"], int(row["candidates"]), None, None, message))
+            return (row["sql"], int(row["candidates"]), None, None, message)
+
+    # Statements are independent queries; Spark runs jobs submitted from several threads together.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        errors = [e for e in pool.map(run, enumerate(statements)) if e is not None]
     failed = spark.createDataFrame(errors, ANSWER_SCHEMA)
     if len(errors) == len(statements):
         return failed

@@ -110,9 +110,17 @@ def _unit_totals() -> list[Column]:
 def unit_status(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS) -> DataFrame:
     """One row per unit with the greatest lower-cased status of each required product and
     whether all of them are exactly 'completed'."""
-    status_cols = [F.max(F.when(F.col("product_name") == F.lit(p), F.lower("product_status")))
-                   .alias(f"{p.lower()}_status") for p in required]
-    units = fact.groupBy(*UNIT_KEYS).agg(*status_cols)
+    # Returning the status text needs a string max, which Spark runs as a sort-based
+    # aggregate; collapse rows to distinct (unit, required product, lowered status) first with a
+    # hash aggregate, so only that small set is sorted. Other products keep their unit alive.
+    wanted = F.col("product_name").isin(*required)
+    distinct = fact.select(
+        *UNIT_KEYS,
+        F.when(wanted, F.col("product_name")).alias("p"),
+        F.when(wanted, F.lower("product_status")).alias("s"),
+    ).distinct()
+    status_cols = [F.max(F.when(F.col("p") == F.lit(p), F.col("s"))).alias(f"{p.lower()}_status") for p in required]
+    units = distinct.groupBy(*UNIT_KEYS).agg(*status_cols)
     ok = F.lit(True)
     for p in required:
         ok = ok & F.coalesce(F.col(f"{p.lower()}_status") == F.lit(COMPLETED), F.lit(False))
