@@ -25,8 +25,10 @@ def footprints(fact: DataFrame, filters: Mapping[str, str] | None = None) -> Dat
     rows = apply_filters(fact, filters).where(F.col("wkt_polygon").isNotNull())
     first = Window.partitionBy("observation_id").orderBy(
         F.col("track").asc_nulls_last(), F.col("frame").asc_nulls_last(), F.col("wkt_polygon").asc_nulls_last())
+    # The eight product rows of a scene share its footprint: fold them with a map-side
+    # distinct before the per-observation sort.
     return (
-        rows.select("observation_id", "track", "frame", "wkt_polygon")
+        rows.select("observation_id", "track", "frame", "wkt_polygon").distinct()
         .withColumn("rn", F.row_number().over(first))
         .where(F.col("rn") == 1)
         .select("observation_id", "wkt_polygon")
