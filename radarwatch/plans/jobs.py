@@ -43,8 +43,13 @@ def scenes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_table(spark: SparkSession, root: str, since: datetime | str = DEFAULT_SINCE) -> DataFrame:
-    """The fact table built from the source tables below `root`."""
-    return factops.build_fact(observations(spark, root), scenes(spark, root), since)
+    """The fact table built from the source tables below `root`.
+
+    A full build joins all observations to all scenes with a sort-merge join: both sides are
+    hashed by observation, so the unpivot and everything after it run spread over all tasks
+    whatever the input file layout, and adaptive execution still splits a hot observation.
+    """
+    return factops.build_fact(observations(spark, root), scenes(spark, root), since, join_strategy="merge")
 
 
 def data_as_of(spark: SparkSession, root: str) -> datetime:
@@ -78,7 +83,7 @@ def audit_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_sessions(spark: SparkSession, root: str) -> DataFrame:
     return factops.build_fact(observations(spark, root), scenes(spark, root), DEFAULT_SINCE,
-                              sessions=read_table(spark, root, "session_observation"))
+                              sessions=read_table(spark, root, "session_observation"), join_strategy="merge")
 
 
 def clean_id(spark: SparkSession, root: str) -> DataFrame:
@@ -418,8 +423,7 @@ def stage_sources(spark: SparkSession, root: str, staging_root: str | None = Non
 
 def write_fact(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     out = path or work_dir(spark, "fact")
-    fact = factops.build_fact(observations(spark, root), scenes(spark, root), join_strategy="merge")
-    refresh_plan.write_fact(fact, out)
+    refresh_plan.write_fact(fact_table(spark, root), out)
     return spark.read.parquet(out).select(*FACT_COLUMNS, "start_year", "start_date")
 
 

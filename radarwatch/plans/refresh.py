@@ -272,7 +272,9 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
                             declared_types(column_types, source.name, "cop_observation"))
         scenes = conform_types(null_zero_dates(read_source(spark, source, "scene")),
                                declared_types(column_types, source.name, "scene"))
-        delta = with_partition_helpers(build_fact(obs, scenes, since, join_strategy="merge"))
+        # The delta is usually a small slice of observations: adaptive execution may broadcast
+        # it instead of shuffling every scene.
+        delta = with_partition_helpers(build_fact(obs, scenes, since))
         store = SnapshotStore(spark, wh.snapshots)
         entry = store.partitions(FACT_TABLE) if store.current() is not None else None
         keys = delta.select("observation_id").distinct()
