@@ -239,6 +239,14 @@ def analytics_chart(spark: SparkSession, root: str, period: str = "Weekly") -> D
     return kpi_trend(spark, root, period)
 
 
+def kpi_trend_filtered(spark: SparkSession, root: str, period: str = "monthly",
+                       filters: dict[str, str] | None = None) -> DataFrame:
+    """The KPI trend over the rows that pass the dashboard filters, so the chart follows the
+    same filter form as the table and the map."""
+    chosen = EXAMPLE_FILTERS if filters is None else filters
+    return metrics.kpi_trend(filterops.apply_filters(fact_table(spark, root), chosen), periods.chart_period(period))
+
+
 def approx_summary_kpis(spark: SparkSession, root: str) -> DataFrame:
     return metrics.approx_summary_kpis(fact_table(spark, root))
 
@@ -274,11 +282,9 @@ def period_counts(spark: SparkSession, root: str, period: str = "weekly") -> Dat
 
 
 def rc_stats(spark: SparkSession, root: str, period: str = "monthly") -> DataFrame:
-    """Bar chart for the route: the rollup holds only yearly rows here, so a monthly request
-    takes the fact-table fallback and a yearly one the rollup."""
-    fact = fact_table(spark, root)
-    rollup = rollups.config_rollup(fact, data_as_of(spark, root)).where(F.col("period_type") == "yearly")
-    return rollups.period_counts(spark.read.parquet(_checkpoint(rollup, spark, "rollup")), fact, period)
+    """Bar chart of fact rows per label, from the rollup of the current data (the fact table
+    is counted directly only when the rollup lacks the period)."""
+    return period_counts(spark, root, period)
 
 
 def period_counts_direct(spark: SparkSession, root: str, period: str = "monthly") -> DataFrame:

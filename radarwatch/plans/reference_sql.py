@@ -93,12 +93,12 @@ def filtered_kpis_sql(where: str) -> str:
         ", units AS (", f", filtered AS (SELECT * FROM fact WHERE {where}), units AS (", 1)
 
 
-def kpi_trend_sql(period: str) -> str:
+def kpi_trend_sql(period: str, where: str = "TRUE") -> str:
     """Per label: L0 sums, unit success/failure and distinct unit-config pairs, joined on label."""
     label = label_sql(period)
     units = UNITS_SQL.format(keys="label, ", src="f")
     return with_fact(
-        f", f AS (SELECT *, {label} AS label FROM fact WHERE cmd_ssar_start_datetime IS NOT NULL), "
+        f", f AS (SELECT *, {label} AS label FROM fact WHERE cmd_ssar_start_datetime IS NOT NULL AND {where}), "
         f"units AS ({units}), "
         "l0 AS (SELECT label, CAST(sum(CASE WHEN lower(l0_status) = 'completed' THEN 1 ELSE 0 END) AS BIGINT) AS ok, "
         "CAST(sum(CASE WHEN lower(l0_status) = 'not completed' THEN 1 ELSE 0 END) AS BIGINT) AS bad FROM f GROUP BY label), "
@@ -339,6 +339,7 @@ def reference_queries() -> dict[str, str]:
         "kpi_trend_monthly": kpi_trend_sql("monthly"),
         "kpi_trend_yearly": kpi_trend_sql("yearly"),
         "analytics_chart": kpi_trend_sql("till_now"),
+        "kpi_trend_filtered": kpi_trend_sql("monthly", EXAMPLE_FILTER_SQL),
         "dashboard_view": dashboard,
         "config_rollup": config_rollup_sql(),
         "period_counts": period_counts_sql("weekly"),

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarwatch.functions.timefmt import utc_now
-from radarwatch.functions.timefmt import ts_literal
 from radarwatch.operators.fact import build_fact, dropped_source_rows
 from radarwatch.operators.rollups import config_rollup, cycle_summary, product_status_breakdown, snapshot_summary
 from radarwatch.operators.runs import next_watermark, read_watermark, run_record
@@ -301,7 +300,3 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
         raise
     run_log.record("SUCCESS", "COMPLETE", start, counts[FACT_TABLE], watermark=mark)
     return result.select(*FACT_COLUMNS)
-
-
-def as_of_literal(ts: datetime | None):
-    return ts_literal(ts) if ts is not None else F.current_timestamp().cast("timestamp_ntz")

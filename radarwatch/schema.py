@@ -64,13 +64,3 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("error_message", T.StringType()),
     ]
 )
-
-ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("period_type", T.StringType()),
-        T.StructField("period_label", T.StringType()),
-        T.StructField("rc_id", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("updated_at", T.TimestampNTZType()),
-    ]
-)

@@ -6,7 +6,6 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -87,12 +86,3 @@ def list_tables(spark: SparkSession, source: Source) -> list[str]:
         .load()
     )
     return sorted(r[0] for r in listing.collect())
-
-
-def observation_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The source tables the fact build reads."""
-    return {name: read_table(spark, root, name) for name in ("cop_observation", "scene")}
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)
