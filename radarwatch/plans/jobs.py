@@ -169,11 +169,24 @@ def page_info(spark: SparkSession, root: str, filters: dict[str, str] | None = N
     return search.page_info(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters)
 
 
+def _write_search_page(spark: SparkSession, fact: DataFrame, filters: dict[str, str], page, out: str) -> DataFrame:
+    """Write one search page as JSON records (`<out>/records`) and its page counts
+    (`<out>/page_info`); return the page rows read back."""
+    rows, info = search.search(fact, filters, page)
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    order = search.search_order(tuple(written.columns), "REFOBS_ID")
+    export.to_json_records(written, order).write.mode("overwrite").json(f"{out}/records")
+    info.write.mode("overwrite").json(f"{out}/page_info")
+    return written
+
+
 def search_observations(spark: SparkSession, root: str, filters: dict[str, str] | None = None,
-                        page: int | str = 2) -> DataFrame:
-    """One search page (result layout). Page counts are `page_info` with the same filters."""
-    rows, _ = search.search(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters, page)
-    return rows
+                        page: int | str = 2, out: str | None = None) -> DataFrame:
+    """One search page (result layout). Alongside, the page is written as JSON records and the
+    page counts (`page_info` with the same filters) to `out` (a fresh folder by default)."""
+    chosen = EXAMPLE_FILTERS if filters is None else filters
+    return _write_search_page(spark, fact_table(spark, root), chosen, page, out or work_dir(spark, "search"))
 
 
 def to_json_records(spark: SparkSession, root: str, page: int | str = 1) -> DataFrame:
@@ -256,12 +269,14 @@ def approx_kpi_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_view(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
-    """Page counts, the eight KPIs and the footprint count of one filter set, in one row.
+    """Page counts, the eight KPIs and the footprint count of one filter set, in one row; the
+    first search page is written alongside as JSON records.
 
-    The filtered rows are cut to a work table once, so the three parts read the same rows
+    The filtered rows are cut to a work table once, so every part reads the same rows
     without rebuilding them."""
     chosen = EXAMPLE_FILTERS if filters is None else filters
     rows = spark.read.parquet(_checkpoint(filterops.apply_filters(fact_table(spark, root), chosen), spark, "dashboard_rows"))
+    _write_search_page(spark, rows, {}, 1, work_dir(spark, "dashboard_page"))
     info = search.page_info(rows)
     kpis = metrics.summary_kpis(rows)
     shapes = geo.footprints(rows).agg(F.count(F.lit(1)).alias("footprint_count"))
