@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the source tables
 (`<root>/<table>.parquet`) and returns its result as a DataFrame.
 
-These are the entry points a scheduler or notebook calls. Parameters default to the
-dashboard's usual request (no filters, first page, monthly periods); jobs that write
-(staging, snapshots, exports, run log) use a fresh folder below the session's shared
-checkpoint folder unless one is given.
+These are the entry points a scheduler or notebook calls. Request parameters (filters,
+page, period, filter values) default to an example request shown in each signature; pass
+your own for real use. Jobs that write (staging, snapshots, exports, run log, streaming
+state) use a fresh folder below the session's shared checkpoint folder unless one is given.
 """
 
 from __future__ import annotations
