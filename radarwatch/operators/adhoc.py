@@ -111,8 +111,7 @@ def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[s
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     statements = (screen_sql(candidates).where(F.col("is_valid"))
-                  .groupBy("sql").agg(F.count(F.lit(1)).alias("candidates"))
-                  .orderBy("sql").collect())
+                  .groupBy("sql").agg(F.count(F.lit(1)).alias("candidates")))
     def run(item):
         n, row = item
         try:
@@ -125,11 +124,24 @@ def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[s
             message = f"{type(exc).__name__}: {exc}".splitlines()[0]
             return (row["sql"], int(row["candidates"]), None, None, message)
 
-    # Statements are independent queries; Spark runs jobs submitted from several threads together.
+    # Statements are independent queries; Spark runs jobs submitted from several threads
+    # together. They reach the driver one partition at a time, with a bounded number in flight.
+    errors: list[tuple] = []
+    answered = 0
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        errors = [e for e in pool.map(run, enumerate(statements)) if e is not None]
+        pending = []
+        for item in enumerate(statements.toLocalIterator()):
+            pending.append(pool.submit(run, item))
+            if len(pending) >= 4 * parallelism:
+                done = pending.pop(0).result()
+                errors.extend([done] if done else [])
+                answered += done is None
+        for future in pending:
+            done = future.result()
+            errors.extend([done] if done else [])
+            answered += done is None
     failed = spark.createDataFrame(errors, ANSWER_SCHEMA)
-    if len(errors) == len(statements):
+    if answered == 0:
         return failed
     answered = spark.read.schema(ANSWER_SCHEMA).parquet(f"{out_dir}/s*")
     return answered.unionByName(failed)

@@ -65,14 +65,16 @@ def _success(required: tuple[str, ...]) -> Column:
 
 
 def _by_unit(fact: DataFrame, group_keys: tuple[str, ...], extra_keys: tuple[str, ...],
-             required: tuple[str, ...]) -> DataFrame:
-    """First collapse: one row per (group keys, unit, config, extra keys); product rows fold here."""
+             required: tuple[str, ...], dashboard: bool = False) -> DataFrame:
+    """First collapse: one row per (group keys, unit, config, extra keys); product rows fold here.
+    With `dashboard`, also the row count and whether any row carries a footprint."""
     keys = (*group_keys, *UNIT_KEYS, "ssar_config_id", *extra_keys)
-    return (
-        fact.select(*keys, *_row_measures(required))
-        .groupBy(*keys)
-        .agg(*_merge_measures(required, count_config=False))
-    )
+    measures = _row_measures(required)
+    merged = _merge_measures(required, count_config=False)
+    if dashboard:
+        measures += [F.lit(1).alias("one"), F.col("wkt_polygon").isNotNull().alias("shape")]
+        merged += [F.count(F.lit(1)).alias("n_rows"), F.max("shape").alias("has_shape")]
+    return fact.select(*keys, *measures).groupBy(*keys).agg(*merged)
 
 
 def _to_units(collapsed: DataFrame, group_keys: tuple[str, ...], required: tuple[str, ...],
@@ -127,20 +129,18 @@ def unit_status(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS)
     return units.withColumn("dpgs_success", ok)
 
 
-def summary_kpis(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS) -> DataFrame:
-    """The eight headline KPIs, one row. On no rows the L0 counts are NULL and the rest 0.
-
-    One linear plan, so the fact rows are produced once: collapse per (unit, config,
-    datatake, session); then one GROUPING SETS pass over that small set yields units,
-    unit-config pairs, datatakes and sessions side by side; a final global aggregate counts
-    each kind by its grouping flags.
-    """
+def _kpi_plan(fact: DataFrame, required: tuple[str, ...], dashboard: bool) -> DataFrame:
     keys = (*UNIT_KEYS, "ssar_config_id", "datatake_id", "sess_id")
-    collapsed = _by_unit(fact, (), ("datatake_id", "sess_id"), required)
+    collapsed = _by_unit(fact, (), ("datatake_id", "sess_id"), required, dashboard)
     sets = [list(UNIT_KEYS), [*UNIT_KEYS, "ssar_config_id"], ["datatake_id"], ["sess_id"]]
+    extra = []
+    if dashboard:
+        sets.append(["observation_id"])
+        extra = [F.sum("n_rows").alias("n_rows"), F.max("has_shape").alias("has_shape")]
     grouped = collapsed.groupingSets(sets, *keys).agg(
-        *_merge_measures(required, count_config=False),
-        F.grouping("observation_id").alias("g_unit"),
+        *_merge_measures(required, count_config=False), *extra,
+        F.grouping("observation_id").alias("g_obs"),
+        F.grouping("track").alias("g_unit"),
         F.grouping("ssar_config_id").alias("g_config"),
         F.grouping("datatake_id").alias("g_datatake"),
         F.grouping("sess_id").alias("g_session"),
@@ -149,7 +149,7 @@ def summary_kpis(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS)
     pair_row = (F.col("g_unit") == 0) & (F.col("g_config") == 0) & F.col("ssar_config_id").isNotNull()
     units = F.count_if(unit_row)
     ok = F.count_if(unit_row & _success(required))
-    return grouped.agg(
+    cols = [
         units.alias("observation_count"),
         F.count_if((F.col("g_session") == 0) & F.col("sess_id").isNotNull()).alias("session_count"),
         F.count_if((F.col("g_datatake") == 0) & F.col("datatake_id").isNotNull()).alias("datatake_count"),
@@ -158,7 +158,34 @@ def summary_kpis(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS)
         F.sum(F.when(unit_row, F.col("l0_bad"))).cast("bigint").alias("l0_failed_count"),
         ok.alias("dpgs_success_count"),
         (units - ok).alias("dpgs_failed_count"),
-    )
+    ]
+    if dashboard:
+        shape_row = (F.col("g_obs") == 0) & (F.col("g_unit") == 1) & F.col("has_shape")
+        cols += [
+            F.coalesce(F.sum(F.when(unit_row, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("total_rows"),
+            F.count_if(shape_row).alias("footprint_count"),
+        ]
+    return grouped.agg(*cols)
+
+
+def summary_kpis(fact: DataFrame, required: tuple[str, ...] = REQUIRED_PRODUCTS) -> DataFrame:
+    """The eight headline KPIs, one row. On no rows the L0 counts are NULL and the rest 0.
+
+    One linear plan, so the fact rows are produced once: collapse per (unit, config,
+    datatake, session); then one GROUPING SETS pass over that small set yields units,
+    unit-config pairs, datatakes and sessions side by side; a final global aggregate counts
+    each kind by its grouping flags.
+    """
+    return _kpi_plan(fact, required, dashboard=False).select(*KPI_COLUMNS)
+
+
+def dashboard_counts(fact: DataFrame, page_size: int, required: tuple[str, ...] = REQUIRED_PRODUCTS) -> DataFrame:
+    """One row for a dashboard load: total_rows and total_pages of the search, the eight KPIs,
+    and footprint_count (observations with a footprint), from the same single plan as
+    summary_kpis with two more measures."""
+    out = _kpi_plan(fact, required, dashboard=True)
+    pages = F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("total_rows") / F.lit(page_size)).cast("bigint"))
+    return out.select("total_rows", pages.alias("total_pages"), *KPI_COLUMNS, "footprint_count")
 
 
 def _labelled(fact: DataFrame, period: str) -> DataFrame:

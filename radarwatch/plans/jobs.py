@@ -269,18 +269,13 @@ def approx_kpi_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_view(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
-    """Page counts, the eight KPIs and the footprint count of one filter set, in one row; the
-    first search page is written alongside as JSON records.
-
-    The filtered rows are cut to a work table once, so every part reads the same rows
-    without rebuilding them."""
+    """Page counts, the eight KPIs and the footprint count of one filter set, in one row and
+    one plan over the filtered rows; the first search page is written alongside as JSON
+    records."""
     chosen = EXAMPLE_FILTERS if filters is None else filters
-    rows = spark.read.parquet(_checkpoint(filterops.apply_filters(fact_table(spark, root), chosen), spark, "dashboard_rows"))
+    rows = filterops.apply_filters(fact_table(spark, root), chosen)
     _write_search_page(spark, rows, {}, 1, work_dir(spark, "dashboard_page"))
-    info = search.page_info(rows)
-    kpis = metrics.summary_kpis(rows)
-    shapes = geo.footprints(rows).agg(F.count(F.lit(1)).alias("footprint_count"))
-    return info.crossJoin(kpis).crossJoin(shapes)
+    return metrics.dashboard_counts(rows, PAGE_SIZE)
 
 
 # -- rollups -------------------------------------------------------------------------------
