@@ -118,7 +118,7 @@ def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[s
             result = to_json_records(spark.sql(row["sql"]).limit(max_rows))
             (result.select(F.lit(row["sql"]).alias("sql"), F.lit(row["candidates"]).cast("bigint").alias("candidates"),
                            "row_no", "json", F.lit(None).cast("string").alias("error"))
-             .write.mode("overwrite").parquet(f"{out_dir}/s{n:06d}"))
+             .write.parquet(f"{out_dir}/s{n:06d}"))
             return None
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".splitlines()[0]

@@ -109,7 +109,7 @@ def dropped_source_rows(spark: SparkSession, root: str, out: str | None = None)
     """Quarantine report, written beside the snapshot (a fresh folder unless `out`)."""
     report = factops.dropped_source_rows(observations(spark, root), scenes(spark, root))
     path = out or work_dir(spark, "quarantine")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -173,11 +173,11 @@ def _write_search_page(spark: SparkSession, fact: DataFrame, filters: dict[str,
     """Write one search page as JSON records (`<out>/records`) and its page counts
     (`<out>/page_info`); return the page rows read back."""
     rows, info = search.search(fact, filters, page)
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows.write.parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
     order = search.search_order(tuple(written.columns), "REFOBS_ID")
-    export.to_json_records(written, order).write.mode("overwrite").json(f"{out}/records")
-    info.write.mode("overwrite").json(f"{out}/page_info")
+    export.to_json_records(written, order).write.json(f"{out}/records")
+    info.write.json(f"{out}/page_info")
     return written
 
 
@@ -532,7 +532,7 @@ def example_product_names(spark: SparkSession, root: str) -> DataFrame:
 def _checkpoint(df: DataFrame, spark: SparkSession, purpose: str) -> str:
     """Write `df` as a work table in the shared folder (a lineage cut) and return its path."""
     path = work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 

@@ -27,7 +27,9 @@ from radarwatch.operators.runs import next_watermark, read_watermark, run_record
 from radarwatch.plans.snapshots import SnapshotStore
 from radarwatch.session import path_exists
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, RUN_LOG_SCHEMA
-from radarwatch.sources.staging import StageResult, conform_types, declared_types, null_zero_dates, stage_source_tables
+from radarwatch.sources.staging import (
+    StageResult, conform_types, declared_types, null_zero_dates, read_staging, stage_source_tables,
+)
 from radarwatch.sources.tables import Source, read_source
 
 log = logging.getLogger(__name__)
@@ -68,7 +70,7 @@ def write_fact(fact: DataFrame, path: str) -> int:
     from pyspark.sql import Observation
     seen = Observation("fact_rows")
     (fact_layout(fact).observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").partitionBy("start_year").parquet(path))
+     .write.partitionBy("start_year").parquet(path))
     return int(seen.get["rows"])
 
 
@@ -217,7 +219,7 @@ def data_as_of(observations: DataFrame, fallback: datetime) -> datetime:
 
 
 def _staged(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(wh.staging, f"{table}_{wh.fact_source}"))
+    return read_staging(spark, wh.staging, f"{table}_{wh.fact_source}")
 
 
 def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataFrame, wh: Warehouse,

@@ -95,7 +95,7 @@ class SnapshotStore:
     def write(self, version: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write one table of a version that is not yet published; returns its row count."""
         seen = Observation(f"{table}_{version}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(version, table))
