@@ -170,11 +170,9 @@ def page_info(spark: SparkSession, root: str, filters: dict[str, str] | None = N
 
 
 def _write_search_page(spark: SparkSession, fact: DataFrame, filters: dict[str, str], page, out: str) -> DataFrame:
-    """Write one search page as JSON records (`<out>/records`) and its page counts
-    (`<out>/page_info`); return the page rows read back."""
-    rows, info = search.search(fact, filters, page)
-    rows.write.parquet(f"{out}/rows")
-    written = spark.read.parquet(f"{out}/rows")
+    """Write one search page (`<out>/rows`), its JSON records (`<out>/records`) and its page
+    counts (`<out>/page_info`); return the page rows read back."""
+    written, info = search.write_search_page(fact, filters, page, f"{out}/rows")
     order = search.search_order(tuple(written.columns), "REFOBS_ID")
     export.to_json_records(written, order).write.json(f"{out}/records")
     info.write.json(f"{out}/page_info")
