@@ -18,7 +18,7 @@ AS_OF_SQL = "(SELECT max(modified_date) FROM cop_observation)"
 # The jobs' example filter set: start from 2026-01-01, L0 status 'completed' in any case.
 EXAMPLE_FILTER_SQL = "cmd_ssar_start_datetime >= TIMESTAMP '2026-01-01 00:00:00' AND lower(l0_status) = 'completed'"
 
-CLEAN_OBSERVATIONS_SQL = (
+CLEAN_OBSERVATIONS_BODY_SQL = (
     "SELECT replace(refobs_id, 'oid_', '') AS observation_id, cmd_ssar_start_datetime, cmd_ssar_end_datetime, "
     "ssar_config_id, datatake_id, lob_status AS l0_status, dumping_orbit AS dump_orbit FROM cop_observation"
 )
@@ -31,7 +31,7 @@ SEARCH_ORDER_SQL = (
         "product_workorder_id"))
 )
 
-SEARCH_COLUMNS_SQL = "observation_id AS REFOBS_ID, " + ", ".join(
+SEARCH_LAYOUT_SQL = "observation_id AS REFOBS_ID, " + ", ".join(
     c for c in FACT_COLUMNS if c not in ("observation_id", "obs_key"))
 
 # Period labels of a timestamp column `ts`.
@@ -140,7 +140,7 @@ def snapshot_summary_sql() -> str:
 PRODUCT_STATUS_SQL = ("SELECT product_name, product_status, count(*) AS count, "
                       "count(DISTINCT observation_id) AS unique_observations FROM fact "
                       "WHERE product_name IS NOT NULL GROUP BY 1, 2")
-CYCLE_SUMMARY_SQL = ("SELECT cycle_no, count(DISTINCT observation_id) AS observations, "
+CYCLE_SUMMARY_BODY_SQL = ("SELECT cycle_no, count(DISTINCT observation_id) AS observations, "
                      "count(DISTINCT datatake_id) AS datatakes, "
                      "count(*) FILTER (WHERE l0_status = 'Completed') AS l0_completed, "
                      "min(cmd_ssar_start_datetime) AS cycle_start, max(cmd_ssar_start_datetime) AS cycle_end "
@@ -212,45 +212,58 @@ def unpivot_products_sql() -> str:
         "FROM scene WHERE track IS NOT NULL" for p in PRODUCTS)
 
 
-def reference_queries() -> dict[str, str]:
-    """Reference SQL per job name, with the jobs' default parameters."""
-    floor = f"TIMESTAMP '{FLOOR}'"
-    kept = f"SELECT * FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE cmd_ssar_start_datetime >= {floor}"
-    zero = "CASE WHEN starts_with({c}, '0000-00-00') THEN NULL ELSE {c} END"
-    fact_cols = ", ".join(FACT_COLUMNS)
-    sessions_fact = with_fact(
+# Building blocks of the statements below.
+_FLOOR = f"TIMESTAMP '{FLOOR}'"
+_KEPT = f"SELECT * FROM ({CLEAN_OBSERVATIONS_BODY_SQL}) WHERE cmd_ssar_start_datetime >= {_FLOOR}"
+_ZERO = "CASE WHEN starts_with({c}, '0000-00-00') THEN NULL ELSE {c} END"
+_FACT_COLS = ", ".join(FACT_COLUMNS)
+_SESSIONS_FACT = (
+    with_fact(
         ", s AS (SELECT replace(refobs_id, 'oid_', '') AS observation_id, min(sess_id) AS sess_id "
         "FROM session_observation WHERE sess_id IS NOT NULL GROUP BY 1) "
         "SELECT " + ", ".join("s.sess_id" if c == "sess_id" else f"f.{c}" for c in FACT_COLUMNS)
         + " FROM fact f LEFT JOIN s ON s.observation_id = f.observation_id")
-    conform_cols = ", ".join(
-        (f"CAST({zero.format(c=c)} AS TIMESTAMP) AS {c}" if c in ("ref_start_datetime", "ref_end_datetime") else c)
+)
+_CONFORM_COLS = (
+    ", ".join(
+        (f"CAST({_ZERO.format(c=c)} AS TIMESTAMP) AS {c}" if c in ("ref_start_datetime", "ref_end_datetime") else c)
         for c in ("id", "file_id", "refobs_id", "obs_type", "priority", "ref_start_datetime", "ref_end_datetime",
                   "lsar_config_id", "cmd_lsar_start_datetime", "cmd_lsar_end_datetime", "ssar_config_id",
                   "cmd_ssar_start_datetime", "cmd_ssar_end_datetime", "datatake_id", "lob_status", "adif_status",
                   "num_scenes", "img_cal_type", "dumping_orbit", "imaging_orbit", "strip_number", "modified_date"))
-    staged = ("(SELECT 'cop_observation' AS table_name, count(*) AS n FROM cop_observation UNION ALL "
+)
+_STAGED = (
+    "(SELECT 'cop_observation' AS table_name, count(*) AS n FROM cop_observation UNION ALL "
               "SELECT 'scene', count(*) FROM scene UNION ALL SELECT 'session_observation', count(*) "
-              "FROM session_observation)")
-    rollup_rows = " + ".join(
+              "FROM session_observation)"
+)
+_ROLLUP_ROWS = (
+    " + ".join(
         f"(SELECT count(*) FROM (SELECT DISTINCT {label_sql(p)}, ssar_config_id FROM fact "
         "WHERE cmd_ssar_start_datetime IS NOT NULL))" for p in ("monthly", "weekly", "yearly"))
-    summary_rows = (
-        "'snapshot_summary' AS n, 1 AS c UNION ALL SELECT 'product_status_breakdown', (SELECT count(*) FROM "
+)
+_SUMMARY_ROWS = (
+    "'snapshot_summary' AS n, 1 AS c UNION ALL SELECT 'product_status_breakdown', (SELECT count(*) FROM "
         "(SELECT DISTINCT product_name, product_status FROM fact WHERE product_name IS NOT NULL)) UNION ALL "
-        "SELECT 'cycle_summary', (SELECT count(DISTINCT cycle_no) FROM fact)")
-    display = "strftime(coalesce(end_time, start_time) + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S')"
-    newest_complete = ("(SELECT * FROM etl_runs WHERE status = 'SUCCESS' AND phase = 'COMPLETE' "
-                       "ORDER BY id DESC LIMIT 1)")
-    metric_rows = " UNION ALL ".join(
+        "SELECT 'cycle_summary', (SELECT count(DISTINCT cycle_no) FROM fact)"
+)
+_DISPLAY = "strftime(coalesce(end_time, start_time) + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S')"
+_NEWEST_COMPLETE = (
+    "(SELECT * FROM etl_runs WHERE status = 'SUCCESS' AND phase = 'COMPLETE' "
+                       "ORDER BY id DESC LIMIT 1)"
+)
+_METRIC_ROWS = (
+    " UNION ALL ".join(
         f"SELECT {i} AS pos, '{label}' AS Metric, coalesce({col}, 0) AS Value FROM k"
         for i, (label, col) in enumerate((
             ("L0 Completed Count", "l0_success_count"), ("L0 Failed Count", "l0_failed_count"),
             ("RC ID Count", "rc_count"), ("Session Count", "session_count"),
             ("Observation Count", "observation_count"), ("DataTake Count", "datatake_count"))))
-    kpis = summary_kpis_sql()
-    example_kpis = filtered_kpis_sql(EXAMPLE_FILTER_SQL)
-    dashboard = example_kpis.replace(
+)
+_KPIS = summary_kpis_sql()
+_EXAMPLE_KPIS = filtered_kpis_sql(EXAMPLE_FILTER_SQL)
+_DASHBOARD = (
+    _EXAMPLE_KPIS.replace(
         "SELECT (SELECT count(*) FROM units) AS observation_count",
         "SELECT (SELECT count(*) FROM filtered) AS total_rows, "
         "greatest(1, CAST(ceil((SELECT count(*) FROM filtered) / 50.0) AS BIGINT)) AS total_pages, "
@@ -258,115 +271,233 @@ def reference_queries() -> dict[str, str]:
         " AS dpgs_failed_count",
         " AS dpgs_failed_count, (SELECT count(DISTINCT observation_id) FROM filtered "
         "WHERE wkt_polygon IS NOT NULL) AS footprint_count", 1)
-    return {
-        "build_fact": FACT_SQL,
-        "clean_observations": CLEAN_OBSERVATIONS_SQL,
-        "attach_scenes": f"SELECT c.*, s.track, s.frame, s.cycle_number, s.Master_wid, s.id AS scene_id "
-                         f"FROM ({CLEAN_OBSERVATIONS_SQL}) c LEFT JOIN scene s ON s.observation_id = c.observation_id",
-        "unpivot_products": unpivot_products_sql(),
-        "audit_rows": fact_filtered("product_name IS NULL"),
-        "attach_sessions": sessions_fact,
-        "clean_id": "SELECT id, refobs_id, replace(refobs_id, 'oid_', '') AS observation_id FROM cop_observation",
-        "obs_key": f"SELECT c.observation_id, s.frame, s.track, c.observation_id || '_' || "
+)
+
+# One statement per job, named for what it computes.
+BUILD_FACT_SQL = FACT_SQL
+CLEAN_OBSERVATIONS_SQL = CLEAN_OBSERVATIONS_BODY_SQL
+ATTACH_SCENES_SQL = (
+    f"SELECT c.*, s.track, s.frame, s.cycle_number, s.Master_wid, s.id AS scene_id "
+                         f"FROM ({CLEAN_OBSERVATIONS_BODY_SQL}) c LEFT JOIN scene s ON s.observation_id = c.observation_id"
+)
+UNPIVOT_PRODUCTS_SQL = unpivot_products_sql()
+AUDIT_ROWS_SQL = fact_filtered("product_name IS NULL")
+ATTACH_SESSIONS_SQL = _SESSIONS_FACT
+CLEAN_ID_SQL = "SELECT id, refobs_id, replace(refobs_id, 'oid_', '') AS observation_id FROM cop_observation"
+OBS_KEY_SQL = (
+    f"SELECT c.observation_id, s.frame, s.track, c.observation_id || '_' || "
                    "coalesce(CAST(s.frame AS VARCHAR), '') || '_' || coalesce(CAST(s.track AS VARCHAR), '') AS obs_key "
-                   f"FROM ({kept}) c LEFT JOIN scene s ON s.observation_id = c.observation_id",
-        "footprint_wkt": f"SELECT id, {WKT_SQL} AS wkt_polygon FROM scene",
-        "since_watermark": f"SELECT id, refobs_id, cmd_ssar_start_datetime FROM cop_observation "
-                           f"WHERE cmd_ssar_start_datetime >= {floor}",
-        "dropped_source_rows": (
-            "SELECT 'cop_observation' AS source, id AS row_id, replace(refobs_id, 'oid_', '') AS observation_id, "
+                   f"FROM ({_KEPT}) c LEFT JOIN scene s ON s.observation_id = c.observation_id"
+)
+FOOTPRINT_WKT_SQL = f"SELECT id, {WKT_SQL} AS wkt_polygon FROM scene"
+SINCE_WATERMARK_SQL = (
+    f"SELECT id, refobs_id, cmd_ssar_start_datetime FROM cop_observation "
+                           f"WHERE cmd_ssar_start_datetime >= {_FLOOR}"
+)
+DROPPED_SOURCE_ROWS_SQL = (
+    "SELECT 'cop_observation' AS source, id AS row_id, replace(refobs_id, 'oid_', '') AS observation_id, "
             "CASE WHEN cmd_ssar_start_datetime IS NULL THEN 'null_start' ELSE 'before_floor' END AS reason "
-            f"FROM cop_observation WHERE cmd_ssar_start_datetime IS NULL OR cmd_ssar_start_datetime < {floor} "
+            f"FROM cop_observation WHERE cmd_ssar_start_datetime IS NULL OR cmd_ssar_start_datetime < {_FLOOR} "
             "UNION ALL SELECT 'scene', id, observation_id, 'no_observation' FROM scene WHERE observation_id NOT IN "
-            f"(SELECT observation_id FROM ({kept}))"),
-        "read_source": "SELECT * FROM cop_observation",
-        "conform_types": f"SELECT {conform_cols} FROM cop_observation",
-        "null_zero_dates": "SELECT id, " + zero.format(c="ref_start_datetime") + " AS ref_start_datetime, "
-                           + zero.format(c="ref_end_datetime") + " AS ref_end_datetime FROM cop_observation",
-        "write_staging": "SELECT 'scene_mariadb' AS table_name, count(*) AS row_count FROM scene",
-        "stage_sources": (
-            f"WITH t AS (SELECT s.source, x.table_name, x.n FROM (VALUES ('mysql'), ('mariadb')) s(source) "
-            f"CROSS JOIN {staged} x) SELECT source, table_name, n AS row_count FROM t UNION ALL "
+            f"(SELECT observation_id FROM ({_KEPT}))"
+)
+READ_SOURCE_SQL = "SELECT * FROM cop_observation"
+CONFORM_TYPES_SQL = f"SELECT {_CONFORM_COLS} FROM cop_observation"
+NULL_ZERO_DATES_SQL = (
+    "SELECT id, " + _ZERO.format(c="ref_start_datetime") + " AS ref_start_datetime, "
+                           + _ZERO.format(c="ref_end_datetime") + " AS ref_end_datetime FROM cop_observation"
+)
+WRITE_STAGING_SQL = "SELECT 'scene_mariadb' AS table_name, count(*) AS row_count FROM scene"
+STAGE_SOURCES_SQL = (
+    f"WITH t AS (SELECT s.source, x.table_name, x.n FROM (VALUES ('mysql'), ('mariadb')) s(source) "
+            f"CROSS JOIN {_STAGED} x) SELECT source, table_name, n AS row_count FROM t UNION ALL "
             "SELECT source, NULL, CAST(sum(n) AS BIGINT) FROM t GROUP BY source UNION ALL "
-            "SELECT NULL, NULL, CAST(sum(n) AS BIGINT) FROM t"),
-        "write_fact": with_fact("SELECT *, CAST(year(cmd_ssar_start_datetime) AS INTEGER) AS start_year, "
-                                "CAST(cmd_ssar_start_datetime AS DATE) AS start_date FROM fact"),
-        "publish_snapshot": with_fact(
+            "SELECT NULL, NULL, CAST(sum(n) AS BIGINT) FROM t"
+)
+WRITE_FACT_SQL = (
+    with_fact("SELECT *, CAST(year(cmd_ssar_start_datetime) AS INTEGER) AS start_year, "
+                                "CAST(cmd_ssar_start_datetime AS DATE) AS start_date FROM fact")
+)
+PUBLISH_SNAPSHOT_SQL = (
+    with_fact(
             "SELECT 'analytic_table' AS table_name, (SELECT count(*) FROM fact) AS row_count, '000001' AS version "
-            f"UNION ALL SELECT 'rc_cache', {rollup_rows}, '000001' UNION ALL "
-            f"SELECT n, c, '000001' FROM (SELECT {summary_rows})"),
-        "refresh_summaries": with_fact(f"SELECT n AS summary_name, CAST(c AS BIGINT) AS row_count, TRUE AS refreshed "
-                                       f"FROM (SELECT {summary_rows})"),
-        "read_watermark": (f"SELECT coalesce((SELECT last_processed_time FROM {newest_complete}) "
-                           f"- INTERVAL 5 MINUTE, {floor}) AS watermark"),
-        "next_watermark": with_fact("SELECT max(cmd_ssar_start_datetime) AS next_watermark FROM fact"),
-        "refresh_full": FACT_SQL,
-        "refresh_incremental": FACT_SQL,
-        "refresh_restart_after_stop": FACT_SQL,
-        "latest_run": "SELECT * FROM etl_runs ORDER BY id DESC LIMIT 1",
-        "etl_status": f"SELECT status, phase, {display} AS time, rows_processed, error_message AS error "
-                      "FROM etl_runs ORDER BY id DESC LIMIT 1",
-        "display_time": f"SELECT id, {display} AS time FROM etl_runs",
-        "stale_observations": (
-            f"SELECT o.id, o.refobs_id, o.cmd_ssar_start_datetime, o.modified_date FROM cop_observation o, "
-            f"{newest_complete} r WHERE o.modified_date > r.end_time AND o.cmd_ssar_start_datetime < "
-            f"coalesce(r.last_processed_time - INTERVAL 5 MINUTE, {floor})"),
-        "filter_cmd_start": fact_filtered("cmd_ssar_start_datetime >= TIMESTAMP '2026-06-01 00:00:00'"),
-        "filter_cmd_end": fact_filtered("cmd_ssar_end_datetime <= TIMESTAMP '2026-03-31 23:59:00'"),
-        "filter_observation_id": fact_filtered("observation_id LIKE '00000011%'"),
-        "filter_session_id": f"SELECT * FROM ({sessions_fact}) WHERE sess_id LIKE 'ssid_0000001%'",
-        "filter_rc_id": fact_filtered("ssar_config_id = 'RC1000'"),
-        "filter_l0_status": fact_filtered("lower(l0_status) = 'completed'"),
-        "filter_cycle": fact_filtered("cycle_no = 16"),
-        "filter_master_work_order": fact_filtered("masterwork_order_id LIKE 'MW00000012%'"),
-        "apply_filters": fact_filtered(EXAMPLE_FILTER_SQL + " AND ssar_config_id = 'RC1000'"),
-        "search_columns": with_fact(f"SELECT {SEARCH_COLUMNS_SQL} FROM fact"),
-        "paginate": with_fact(f"SELECT {fact_cols} FROM fact ORDER BY {SEARCH_ORDER_SQL} LIMIT 50 OFFSET 100"),
-        "page_info": with_fact(f"SELECT count(*) AS total_rows, greatest(1, CAST(ceil(count(*) / 50.0) AS BIGINT)) "
-                               f"AS total_pages FROM fact WHERE {EXAMPLE_FILTER_SQL}"),
-        "search_observations": with_fact(f"SELECT {SEARCH_COLUMNS_SQL} FROM fact WHERE {EXAMPLE_FILTER_SQL} "
-                                         f"ORDER BY {SEARCH_ORDER_SQL} LIMIT 50 OFFSET 50"),
-        "unit_status": with_fact(f"SELECT *, {SUCCESS_SQL} AS dpgs_success FROM ("
-                                 + UNITS_SQL.format(keys="", src="fact") + ")"),
-        "summary_kpis": kpis,
-        "summary_kpis_filtered": example_kpis,
-        "dashboard_analytics": example_kpis,
-        "export_summary_csv": kpis.replace("WITH fact AS (", "WITH k AS (SELECT * FROM (WITH fact AS (", 1)
-        + f")) SELECT Metric, Value FROM ({metric_rows}) ORDER BY pos",
-        "kpi_trend_till_now": kpi_trend_sql("till_now"),
-        "kpi_trend_daily": kpi_trend_sql("daily"),
-        "kpi_trend_weekly": kpi_trend_sql("weekly"),
-        "kpi_trend_monthly": kpi_trend_sql("monthly"),
-        "kpi_trend_yearly": kpi_trend_sql("yearly"),
-        "analytics_chart": kpi_trend_sql("till_now"),
-        "kpi_trend_filtered": kpi_trend_sql("monthly", EXAMPLE_FILTER_SQL),
-        "dashboard_view": dashboard,
-        "config_rollup": config_rollup_sql(),
-        "period_counts": period_counts_sql("weekly"),
-        "period_counts_direct": period_counts_sql("monthly"),
-        "rc_stats": period_counts_sql("monthly"),
-        "snapshot_summary": snapshot_summary_sql(),
-        "product_status_breakdown": with_fact(PRODUCT_STATUS_SQL),
-        "cycle_summary": with_fact(CYCLE_SUMMARY_SQL),
-        "load_profile": with_fact(
+            f"UNION ALL SELECT 'rc_cache', {_ROLLUP_ROWS}, '000001' UNION ALL "
+            f"SELECT n, c, '000001' FROM (SELECT {_SUMMARY_ROWS})")
+)
+REFRESH_SUMMARIES_SQL = (
+    with_fact(f"SELECT n AS summary_name, CAST(c AS BIGINT) AS row_count, TRUE AS refreshed "
+                                       f"FROM (SELECT {_SUMMARY_ROWS})")
+)
+READ_WATERMARK_SQL = (
+    f"SELECT coalesce((SELECT last_processed_time FROM {_NEWEST_COMPLETE}) "
+                           f"- INTERVAL 5 MINUTE, {_FLOOR}) AS watermark"
+)
+NEXT_WATERMARK_SQL = with_fact("SELECT max(cmd_ssar_start_datetime) AS next_watermark FROM fact")
+REFRESH_FULL_SQL = FACT_SQL
+REFRESH_INCREMENTAL_SQL = FACT_SQL
+REFRESH_RESTART_AFTER_STOP_SQL = FACT_SQL
+LATEST_RUN_SQL = "SELECT * FROM etl_runs ORDER BY id DESC LIMIT 1"
+ETL_STATUS_SQL = (
+    f"SELECT status, phase, {_DISPLAY} AS time, rows_processed, error_message AS error "
+                      "FROM etl_runs ORDER BY id DESC LIMIT 1"
+)
+DISPLAY_TIME_SQL = f"SELECT id, {_DISPLAY} AS time FROM etl_runs"
+STALE_OBSERVATIONS_SQL = (
+    f"SELECT o.id, o.refobs_id, o.cmd_ssar_start_datetime, o.modified_date FROM cop_observation o, "
+            f"{_NEWEST_COMPLETE} r WHERE o.modified_date > r.end_time AND o.cmd_ssar_start_datetime < "
+            f"coalesce(r.last_processed_time - INTERVAL 5 MINUTE, {_FLOOR})"
+)
+FILTER_CMD_START_SQL = fact_filtered("cmd_ssar_start_datetime >= TIMESTAMP '2026-06-01 00:00:00'")
+FILTER_CMD_END_SQL = fact_filtered("cmd_ssar_end_datetime <= TIMESTAMP '2026-03-31 23:59:00'")
+FILTER_OBSERVATION_ID_SQL = fact_filtered("observation_id LIKE '00000011%'")
+FILTER_SESSION_ID_SQL = f"SELECT * FROM ({_SESSIONS_FACT}) WHERE sess_id LIKE 'ssid_0000001%'"
+FILTER_RC_ID_SQL = fact_filtered("ssar_config_id = 'RC1000'")
+FILTER_L0_STATUS_SQL = fact_filtered("lower(l0_status) = 'completed'")
+FILTER_CYCLE_SQL = fact_filtered("cycle_no = 16")
+FILTER_MASTER_WORK_ORDER_SQL = fact_filtered("masterwork_order_id LIKE 'MW00000012%'")
+APPLY_FILTERS_SQL = fact_filtered(EXAMPLE_FILTER_SQL + " AND ssar_config_id = 'RC1000'")
+SEARCH_COLUMNS_SQL = with_fact(f"SELECT {SEARCH_LAYOUT_SQL} FROM fact")
+PAGINATE_SQL = with_fact(f"SELECT {_FACT_COLS} FROM fact ORDER BY {SEARCH_ORDER_SQL} LIMIT 50 OFFSET 100")
+PAGE_INFO_SQL = (
+    with_fact(f"SELECT count(*) AS total_rows, greatest(1, CAST(ceil(count(*) / 50.0) AS BIGINT)) "
+                               f"AS total_pages FROM fact WHERE {EXAMPLE_FILTER_SQL}")
+)
+SEARCH_OBSERVATIONS_SQL = (
+    with_fact(f"SELECT {SEARCH_LAYOUT_SQL} FROM fact WHERE {EXAMPLE_FILTER_SQL} "
+                                         f"ORDER BY {SEARCH_ORDER_SQL} LIMIT 50 OFFSET 50")
+)
+UNIT_STATUS_SQL = (
+    with_fact(f"SELECT *, {SUCCESS_SQL} AS dpgs_success FROM ("
+                                 + UNITS_SQL.format(keys="", src="fact") + ")")
+)
+SUMMARY_KPIS_SQL = _KPIS
+SUMMARY_KPIS_FILTERED_SQL = _EXAMPLE_KPIS
+DASHBOARD_ANALYTICS_SQL = _EXAMPLE_KPIS
+EXPORT_SUMMARY_CSV_SQL = (
+    _KPIS.replace("WITH fact AS (", "WITH k AS (SELECT * FROM (WITH fact AS (", 1)
+        + f")) SELECT Metric, Value FROM ({_METRIC_ROWS}) ORDER BY pos"
+)
+KPI_TREND_TILL_NOW_SQL = kpi_trend_sql("till_now")
+KPI_TREND_DAILY_SQL = kpi_trend_sql("daily")
+KPI_TREND_WEEKLY_SQL = kpi_trend_sql("weekly")
+KPI_TREND_MONTHLY_SQL = kpi_trend_sql("monthly")
+KPI_TREND_YEARLY_SQL = kpi_trend_sql("yearly")
+ANALYTICS_CHART_SQL = kpi_trend_sql("till_now")
+KPI_TREND_FILTERED_SQL = kpi_trend_sql("monthly", EXAMPLE_FILTER_SQL)
+DASHBOARD_VIEW_SQL = _DASHBOARD
+CONFIG_ROLLUP_SQL = config_rollup_sql()
+PERIOD_COUNTS_SQL = period_counts_sql("weekly")
+PERIOD_COUNTS_DIRECT_SQL = period_counts_sql("monthly")
+RC_STATS_SQL = period_counts_sql("monthly")
+SNAPSHOT_SUMMARY_SQL = snapshot_summary_sql()
+PRODUCT_STATUS_BREAKDOWN_SQL = with_fact(PRODUCT_STATUS_SQL)
+CYCLE_SUMMARY_SQL = with_fact(CYCLE_SUMMARY_BODY_SQL)
+LOAD_PROFILE_SQL = (
+    with_fact(
             "SELECT product_name, FALSE AS is_total, count(*) AS rows, min(cmd_ssar_start_datetime) AS min_start, "
             "max(cmd_ssar_start_datetime) AS max_start FROM fact GROUP BY product_name UNION ALL "
-            "SELECT NULL, TRUE, count(*), min(cmd_ssar_start_datetime), max(cmd_ssar_start_datetime) FROM fact"),
-        "period_label": "SELECT id, " + ", ".join(f"{label_sql(p)} AS {p}" for p in
+            "SELECT NULL, TRUE, count(*), min(cmd_ssar_start_datetime), max(cmd_ssar_start_datetime) FROM fact")
+)
+PERIOD_LABEL_SQL = (
+    "SELECT id, " + ", ".join(f"{label_sql(p)} AS {p}" for p in
                                                  ("daily", "weekly", "monthly", "yearly"))
-        + ", 'All Time' AS till_now FROM cop_observation",
-        "footprints": footprints_sql(EXAMPLE_FILTER_SQL),
-        "footprint_vertices": footprint_vertices_sql(),
-        "unwrap_longitudes": unwrap_longitudes_sql(),
-        "screen_sql": screen_sql_sql(),
-        "stream_fact_upsert": FACT_SQL,
-        "stream_status_breakdown": with_fact(PRODUCT_STATUS_SQL),
-        "stream_sql_screening": screen_sql_sql(),
-        "example_distinct_observations": with_fact("SELECT count(DISTINCT observation_id) AS total FROM fact"),
-        "example_rifg_l0_completed": with_fact(
+        + ", 'All Time' AS till_now FROM cop_observation"
+)
+FOOTPRINTS_SQL = footprints_sql(EXAMPLE_FILTER_SQL)
+FOOTPRINT_VERTICES_SQL = footprint_vertices_sql()
+UNWRAP_LONGITUDES_SQL = unwrap_longitudes_sql()
+SCREEN_SQL_SQL = screen_sql_sql()
+STREAM_FACT_UPSERT_SQL = FACT_SQL
+STREAM_STATUS_BREAKDOWN_SQL = with_fact(PRODUCT_STATUS_SQL)
+STREAM_SQL_SCREENING_SQL = screen_sql_sql()
+EXAMPLE_DISTINCT_OBSERVATIONS_SQL = with_fact("SELECT count(DISTINCT observation_id) AS total FROM fact")
+EXAMPLE_RIFG_L0_COMPLETED_SQL = (
+    with_fact(
             "SELECT observation_id, product_name, l0_status, cmd_ssar_start_datetime FROM fact "
-            f"WHERE product_name = 'RIFG' AND lower(l0_status) = 'completed' ORDER BY {SEARCH_ORDER_SQL} LIMIT 100"),
-        "example_monthly_rows": period_counts_sql("monthly", "month"),
-        "example_product_names": with_fact("SELECT DISTINCT product_name FROM fact "
-                                           "ORDER BY product_name ASC NULLS LAST LIMIT 100"),
+            f"WHERE product_name = 'RIFG' AND lower(l0_status) = 'completed' ORDER BY {SEARCH_ORDER_SQL} LIMIT 100")
+)
+EXAMPLE_MONTHLY_ROWS_SQL = period_counts_sql("monthly", "month")
+EXAMPLE_PRODUCT_NAMES_SQL = (
+    with_fact("SELECT DISTINCT product_name FROM fact "
+                                           "ORDER BY product_name ASC NULLS LAST LIMIT 100")
+)
+
+
+def reference_queries() -> dict[str, str]:
+    """Reference SQL per job name, with the jobs' default parameters."""
+    return {
+        "build_fact": BUILD_FACT_SQL,
+        "clean_observations": CLEAN_OBSERVATIONS_SQL,
+        "attach_scenes": ATTACH_SCENES_SQL,
+        "unpivot_products": UNPIVOT_PRODUCTS_SQL,
+        "audit_rows": AUDIT_ROWS_SQL,
+        "attach_sessions": ATTACH_SESSIONS_SQL,
+        "clean_id": CLEAN_ID_SQL,
+        "obs_key": OBS_KEY_SQL,
+        "footprint_wkt": FOOTPRINT_WKT_SQL,
+        "since_watermark": SINCE_WATERMARK_SQL,
+        "dropped_source_rows": DROPPED_SOURCE_ROWS_SQL,
+        "read_source": READ_SOURCE_SQL,
+        "conform_types": CONFORM_TYPES_SQL,
+        "null_zero_dates": NULL_ZERO_DATES_SQL,
+        "write_staging": WRITE_STAGING_SQL,
+        "stage_sources": STAGE_SOURCES_SQL,
+        "write_fact": WRITE_FACT_SQL,
+        "publish_snapshot": PUBLISH_SNAPSHOT_SQL,
+        "refresh_summaries": REFRESH_SUMMARIES_SQL,
+        "read_watermark": READ_WATERMARK_SQL,
+        "next_watermark": NEXT_WATERMARK_SQL,
+        "refresh_full": REFRESH_FULL_SQL,
+        "refresh_incremental": REFRESH_INCREMENTAL_SQL,
+        "refresh_restart_after_stop": REFRESH_RESTART_AFTER_STOP_SQL,
+        "latest_run": LATEST_RUN_SQL,
+        "etl_status": ETL_STATUS_SQL,
+        "display_time": DISPLAY_TIME_SQL,
+        "stale_observations": STALE_OBSERVATIONS_SQL,
+        "filter_cmd_start": FILTER_CMD_START_SQL,
+        "filter_cmd_end": FILTER_CMD_END_SQL,
+        "filter_observation_id": FILTER_OBSERVATION_ID_SQL,
+        "filter_session_id": FILTER_SESSION_ID_SQL,
+        "filter_rc_id": FILTER_RC_ID_SQL,
+        "filter_l0_status": FILTER_L0_STATUS_SQL,
+        "filter_cycle": FILTER_CYCLE_SQL,
+        "filter_master_work_order": FILTER_MASTER_WORK_ORDER_SQL,
+        "apply_filters": APPLY_FILTERS_SQL,
+        "search_columns": SEARCH_COLUMNS_SQL,
+        "paginate": PAGINATE_SQL,
+        "page_info": PAGE_INFO_SQL,
+        "search_observations": SEARCH_OBSERVATIONS_SQL,
+        "unit_status": UNIT_STATUS_SQL,
+        "summary_kpis": SUMMARY_KPIS_SQL,
+        "summary_kpis_filtered": SUMMARY_KPIS_FILTERED_SQL,
+        "dashboard_analytics": DASHBOARD_ANALYTICS_SQL,
+        "export_summary_csv": EXPORT_SUMMARY_CSV_SQL,
+        "kpi_trend_till_now": KPI_TREND_TILL_NOW_SQL,
+        "kpi_trend_daily": KPI_TREND_DAILY_SQL,
+        "kpi_trend_weekly": KPI_TREND_WEEKLY_SQL,
+        "kpi_trend_monthly": KPI_TREND_MONTHLY_SQL,
+        "kpi_trend_yearly": KPI_TREND_YEARLY_SQL,
+        "analytics_chart": ANALYTICS_CHART_SQL,
+        "kpi_trend_filtered": KPI_TREND_FILTERED_SQL,
+        "dashboard_view": DASHBOARD_VIEW_SQL,
+        "config_rollup": CONFIG_ROLLUP_SQL,
+        "period_counts": PERIOD_COUNTS_SQL,
+        "period_counts_direct": PERIOD_COUNTS_DIRECT_SQL,
+        "rc_stats": RC_STATS_SQL,
+        "snapshot_summary": SNAPSHOT_SUMMARY_SQL,
+        "product_status_breakdown": PRODUCT_STATUS_BREAKDOWN_SQL,
+        "cycle_summary": CYCLE_SUMMARY_SQL,
+        "load_profile": LOAD_PROFILE_SQL,
+        "period_label": PERIOD_LABEL_SQL,
+        "footprints": FOOTPRINTS_SQL,
+        "footprint_vertices": FOOTPRINT_VERTICES_SQL,
+        "unwrap_longitudes": UNWRAP_LONGITUDES_SQL,
+        "screen_sql": SCREEN_SQL_SQL,
+        "stream_fact_upsert": STREAM_FACT_UPSERT_SQL,
+        "stream_status_breakdown": STREAM_STATUS_BREAKDOWN_SQL,
+        "stream_sql_screening": STREAM_SQL_SCREENING_SQL,
+        "example_distinct_observations": EXAMPLE_DISTINCT_OBSERVATIONS_SQL,
+        "example_rifg_l0_completed": EXAMPLE_RIFG_L0_COMPLETED_SQL,
+        "example_monthly_rows": EXAMPLE_MONTHLY_ROWS_SQL,
+        "example_product_names": EXAMPLE_PRODUCT_NAMES_SQL,
     }
