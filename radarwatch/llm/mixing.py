@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from radarwatch.llm.common import keep, read_table, words
+from radarwatch.llm.common import WORD_BREAKS, keep, read_table, words
 
 WEIGHTS = (3, 1, 2)
 RANGE_ROWS = 20_000  # expected documents in a range of the key
@@ -46,8 +46,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def _random_key(id_col: Column, size: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), id_col, size).bitwiseAND(F.lit(KEY_SPAN - 1))
+def random_key(seed: int) -> Column:
+    """A number from 0 to KEY_SPAN that depends on a document's id and text only."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit(KEY_SPAN - 1))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
@@ -57,9 +58,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     `source_size`, the source's `target` and `taken`. Over a source, `taken` adds up to the target
     rounded to whole words: whole epochs of all its documents, then documents by random key until
     the budget is used up. Null is a source like others. The same input gives the same mix; rows
-    that agree in id, size and source are interchangeable.
+    that agree in id, text and source are interchangeable.
     """
-    sized = keep(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mix-sizes")
+    sized = keep(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), random_key(seed).alias("key")), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = source_targets(sources, weights, share, max_epochs)
     same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
@@ -69,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     plan = keep(plan, "mix-plan")
 
     keyed = sized.alias("s").join(plan.alias("t"), same_source).select(
-        "s.*", "t.source_size", "t.target", "t.budget", _random_key(F.col("doc_id"), F.col("size"), seed).alias("key"), "t.n_ranges")
+        "s.*", "t.source_size", "t.target", "t.budget", "t.n_ranges")
     ranged = keyed.withColumn("range", F.floor(F.col("key") / F.lit(KEY_SPAN) * F.col("n_ranges")).cast("long"))
 
     range_sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -83,10 +84,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     rest = F.col("s.budget") - epochs * F.col("s.source_size")
     start = F.col("t.range_start") + F.col("s.in_range")
     partial = F.greatest(F.lit(0), F.least(F.col("s.size"), rest - start))
-    return joined.select("s.doc_id", "s.source", "s.size", "s.source_size", "s.target",
+    return joined.select("s.doc_id", "s.source", "s.key", "s.size", "s.source_size", "s.target",
                          (epochs * F.col("s.size") + partial).cast("long").alias("taken"))
 
 
+def repeat_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The mix itself: each row of `docs` as often as the mix takes it, which may be never.
+
+    A source's budget ends at one point of the random order, so a row finds its number of copies
+    from that point alone. The document on the point is whole if at least half of it is taken.
+    Documents without words are never taken.
+    """
+    taken = mix_sources(docs, seed=seed, **options)
+    epochs = F.floor(F.col("taken") / F.col("size"))
+    cuts = taken.where("size > 0").groupBy("source").agg(
+        F.min(epochs).alias("epochs"), F.max(F.struct(F.round(F.col("taken") / F.col("size")).alias("copies"), "key")).alias("last"))
+    cuts = keep(cuts.select(F.col("source").alias("cut_source"), "epochs", F.when(F.col("last.copies") > F.col("epochs"), F.col("last.key")).alias("cut_key")), "mix-cuts")
+    copies = F.col("epochs") + F.coalesce(random_key(seed) <= F.col("cut_key"), F.lit(False)).cast("long")
+    has_words = F.length(F.translate(F.coalesce("text", F.lit("")), WORD_BREAKS, "")) > 0
+    cut = docs.where(has_words).join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
+    return cut.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("copy")).drop("copy")
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from each document when all sources are mixed."""
-    return mix_sources(read_table(spark, root, "documents")).drop("source")
+    return mix_sources(read_table(spark, root, "documents")).drop("source", "key")

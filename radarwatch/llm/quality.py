@@ -58,7 +58,8 @@ def repeated_words(tokens: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, with doc_id, lang and source. Null texts count as empty.
+    """Counts over each whole text, with doc_id, lang, source and the whole row as `document`.
+    Null texts count as empty.
 
     n_words; word_chars (characters in words); n_symbols (characters of SYMBOLS); n_lines (lines
     with a word); n_dup_lines (such lines that equal an earlier one); n_repeat_words.
@@ -68,10 +69,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: without(line, WORD_BREAKS) > 0)
     lines = let(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct")))
     tokens = let(words(F.col("text")), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated")))
-    counted = docs.select("doc_id", "lang", "source", tokens.alias("w"), lines.alias("l"),
+    counted = docs.select("doc_id", "lang", "source", F.struct("*").alias("document"), tokens.alias("w"), lines.alias("l"),
                           without(text, WORD_BREAKS).alias("c"), (F.char_length(text) - without(text, SYMBOLS)).alias("s"))
     long = lambda value, name: value.cast("long").alias(name)
-    return counted.select("doc_id", "lang", "source", long(F.col("w.n"), "n_words"), long(F.col("c"), "word_chars"),
+    return counted.select("doc_id", "lang", "source", "document", long(F.col("w.n"), "n_words"), long(F.col("c"), "word_chars"),
                           long(F.col("s"), "n_symbols"), long(F.col("l.all"), "n_lines"),
                           long(F.col("l.all") - F.col("l.distinct"), "n_dup_lines"), long(F.col("w.repeated"), "n_repeat_words"))
 
@@ -135,17 +136,18 @@ def robust_estimates(vectors: DataFrame, group: str, features: tuple[str, ...] =
     return keep(fitted.join(medians, group).select(group, "centre", "factor", scale.alias("scale")), "quality-scale")
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = MIN_GROUP) -> DataFrame:
+def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = MIN_GROUP, whole: bool = False) -> DataFrame:
     """Text statistics of each document, whether it fails the minimum rules, and whether it is kept.
 
     Reads doc_id, text, lang and source; one row per input row. `base_failed`: fewer than
     MIN_WORDS words or more than MAX_REPEATED_PERCENT of them in repeated windows. `kept`: passes
     these and lies within `cutoff` of its group's estimate (`distance`; null where base_failed).
     Null languages and sources are groups of their own. Sources with under `min_group` documents
-    in a language are estimated together.
+    in a language are estimated together. With `whole`, each row also has its input row as `document`.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    stats = keep(text_statistics(docs).withColumn("base_failed", failed), "quality-statistics")
+    stats = text_statistics(docs).withColumn("base_failed", failed)
+    stats = keep(stats if whole else stats.drop("document"), "quality-statistics")
     label = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("null"))
     stats = stats.withColumns({"language": label("lang"), "pair": F.concat_ws("\n", label("lang"), label("source"))})
     sizes = stats.where(~F.col("base_failed")).groupBy("pair", "language").count()
@@ -157,7 +159,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = M
     distance = F.when(~F.col("base_failed"), _distance(FEATURES) / F.col("scale"))
     return judged.withColumn("distance", distance).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance")
+        (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance", *["document"] * whole)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

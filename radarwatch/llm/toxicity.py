@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -34,6 +34,7 @@ STARTS = range(3, 9)  # letters of a word beginning
 EVIDENCE = 15.0  # least log-likelihood ratio of a term against chance
 NEIGHBOURS = 15
 BLOCK = 64
+TOXIC = 0.5  # score from which a text counts as toxic
 SOFTEN = 0.02  # added to distances, so that an equal example doesn't decide alone
 
 _breaks = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
@@ -167,21 +168,20 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     return Examples(rows, tuple(totals.get(t, 0) / max(1, taken[t]) for t in (0, 1)))
 
 
-def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
-    """`docs` (`doc_id`, `text`) with `score` from 0 to 1 and the nearest examples as `evidence`.
+def scorer(spark: SparkSession, examples: Examples) -> Callable[[Column], Column]:
+    """A column function from texts to a struct of `score` (0 to 1) and `evidence`, the nearest examples.
 
-    One row per input row. Null and empty texts are scored like any text without known terms; with
-    no examples at all every score is 0.
+    Null and empty texts are scored like any text without known terms; with no examples at all
+    every score is 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    shared = spark.sparkContext.broadcast(examples)
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([shared.value.score(t.as_py()) for t in texts], ARROW_RESULT)
 
-    scored = docs.select("doc_id", score(F.col("text")).alias("s"))
-    return scored.select("doc_id", "s.score", "s.evidence")
+    return score
 
 
 def held_out() -> Column:
@@ -193,5 +193,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, from labels of documents that aren't held out."""
     docs = read_table(spark, root, "documents")
     examples = learn_examples(docs, read_table(spark, root, "labels").where(~held_out()))
-    return score_toxicity(docs, examples).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+    scored = docs.select("doc_id", scorer(spark, examples)(F.col("text")).alias("s")).select("doc_id", "s.*")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
