@@ -34,6 +34,7 @@ WORDS = 4
 PERCENT = 85
 FREQUENT = 16  # documents from which on a shingle counts as frequent
 MAX_FREQUENT = 1 << 20  # frequent shingles that tasks are told; others are ordered as rare ones
+FEW_IDS = 2_000_000  # document ids that may be sent to every executor (16 MB)
 COUNTED_AT_ONCE = 1 << 22  # shingles a task holds to find repeated ones
 _odd = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -79,6 +80,17 @@ def set_id(shingles: np.ndarray) -> int:
     return int(_mixed(np.array([total + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def pack_set(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash, enough to tell the shingles of two sets apart."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
 def _missing(size: int, percent: int = PERCENT) -> int:
     """Shingles of a set that a linked set may lack, at most."""
     return size * (100 - percent) // 100
@@ -214,18 +226,20 @@ def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFram
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches):
             found = [shingle_set(t.as_py()) for t in part.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["set", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), pa.int64()), pa.array([pack_set(s) for s in found], pa.binary())], ["set", "shingles"])
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right):
-            a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+            a, b = (unpack_set(x.as_py()) for x in (a, b))
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(100 * common >= PERCENT * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    ids = holders.select("doc_id").distinct()
+    ids = keep(holders.select("doc_id").distinct(), "compared-ids")
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     table = keep(texts.select("text").mapInArrow(sets, "set long, shingles binary").dropDuplicates(["set"]), "shingle-sets")
     left, right = table.toDF("a", "shingles_a"), table.toDF("b", "shingles_b")
