@@ -241,7 +241,8 @@ def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFram
     if ids.count() <= FEW_IDS:
         ids = F.broadcast(ids)
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    table = keep(texts.select("text").mapInArrow(sets, "set long, shingles binary").dropDuplicates(["set"]), "shingle-sets")
+    # Both joins read the one exchange that removes repeated sets.
+    table = texts.select("text").mapInArrow(sets, "set long, shingles binary").dropDuplicates(["set"])
     left, right = table.toDF("a", "shingles_a"), table.toDF("b", "shingles_b")
     return keep(pairs.join(left, "a").join(right, "b").where(similar("shingles_a", "shingles_b")).select("a", "b"), "linked")
 
