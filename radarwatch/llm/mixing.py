@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from radarwatch.llm.common import WORD_BREAKS, keep, read_table, words
 
 WEIGHTS = (3, 1, 2)
-RANGE_ROWS = 20_000  # expected documents in a range of the key
+RANGE_ROWS = 2_000  # expected documents in a range of the key
 KEY_SPAN = 1 << 62
 
 

@@ -55,6 +55,22 @@ class Words(dict):
         self.max_entries = max_entries
         if self._encode(["a b"])[0] != b"".join(self._encode(["a", "b"])):
             raise ValueError(f"{tokenizer_file} doesn't encode words one by one")
+        plain = self._encode(["Abc."])[0] == self._piece("abc") + self._encode(["."])[0]
+        self.ends = dict(zip((b"", b".", b","), self._encode(["", ".", ","]))) if plain else {}
+
+    def _piece(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+
+    def _plain(self, word: bytes) -> bytes | None:
+        """Ids of a word of ASCII letters, perhaps with a comma or full stop: the library's model
+        takes its lower-case letters as they are. None for other words."""
+        end = word[-1:] if word[-1:] in (b".", b",") else b""
+        letters = (word[:-1] if end else word).lower()
+        if not letters.isalpha() or end not in self.ends:
+            return None
+        if letters not in self:
+            self[letters] = self._piece(letters.decode())
+        return self[letters] + self.ends[end]
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -63,8 +79,13 @@ class Words(dict):
         split = [(t or "").encode().split() for t in texts]
         if len(self) >= self.max_entries:
             self.clear()
-        new = list({w for words in split for w in words if w not in self})
-        self.update(zip(new, self._encode([w.decode() for w in new])))
+        others = []
+        for word in {w for words in split for w in words if w not in self}:
+            if (ids := self._plain(word)) is None:
+                others.append(word)
+            else:
+                self[word] = ids
+        self.update(zip(others, self._encode([w.decode() for w in others])))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
