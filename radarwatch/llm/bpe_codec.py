@@ -45,7 +45,7 @@ class Codec(dict):
     As a dictionary it holds the packed ids of text chunks met so far (spaces and what follows).
     """
 
-    def __init__(self, tokenizer_file: str, max_entries: int = 1 << 19):
+    def __init__(self, tokenizer_file: str, max_entries: int = 1 << 20):
         super().__init__()
         import ahocorasick
         import regex

@@ -29,7 +29,7 @@ LETTERS = r"[^\W\d_]"
 class SegmentCounts(dict):
     """Tokens of each text segment seen so far; a new segment is merged when first asked for."""
 
-    def __init__(self, model_file: str, max_entries: int = 1 << 19):
+    def __init__(self, model_file: str, max_entries: int = 1 << 20):
         super().__init__()
         import sentencepiece
 

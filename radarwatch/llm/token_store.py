@@ -44,7 +44,7 @@ class Words(dict):
     For tokenizers whose pre-tokenizer drops white space, so that words are encoded one by one.
     """
 
-    def __init__(self, tokenizer_file: str, max_entries: int = 1 << 19):
+    def __init__(self, tokenizer_file: str, max_entries: int = 1 << 20):
         super().__init__()
         from tokenizers import Tokenizer
 
