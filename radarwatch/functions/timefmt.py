@@ -38,7 +38,7 @@ def parse_user_time(text: str) -> datetime:
 def display_time(end: Column, start: Column, minutes: int = DISPLAY_OFFSET_MINUTES) -> Column:
     """End time, else start time, shifted by `minutes`, as 'yyyy-MM-dd HH:mm:ss' (fraction dropped)."""
     shifted = F.coalesce(end, start) + F.make_dt_interval(mins=F.lit(minutes))
-    return F.date_format(shifted, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(shifted.cast("timestamp_ntz").cast("string"), 1, 19)  # date_format would apply the session's zone
 
 
 def utc_now() -> datetime:

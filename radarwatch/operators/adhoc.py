@@ -7,6 +7,7 @@ for trusted callers only.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,17 @@ def screen_sql(candidates: DataFrame, response_col: str = "response", id_col: st
     )
 
 
+def unqualified(sql: str) -> str:
+    """The statement with `public.` taken off the served tables, which are temporary views."""
+    return re.sub(r"(?i)\bpublic\s*\.\s*(?=(?:analytic_table|rc_cache)\b)", "", sql)
+
+
 def run_select(spark: SparkSession, sql: str, tables: dict[str, DataFrame], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Run a trusted Spark SQL statement over `tables` (registered as temporary views, e.g.
     analytic_table and rc_cache) and return at most `max_rows` of its rows."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql).limit(max_rows)
+    return spark.sql(unqualified(sql)).limit(max_rows)
 
 
 def example_distinct_observations(fact: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def answer_candidates(spark: SparkSession, candidates: DataFrame, tables: dict[s
     def run(item):
         n, row = item
         try:
-            result = to_json_records(spark.sql(row["sql"]).limit(max_rows))
+            result = to_json_records(spark.sql(unqualified(row["sql"])).limit(max_rows))
             (result.select(F.lit(row["sql"]).alias("sql"), F.lit(row["candidates"]).cast("bigint").alias("candidates"),
                            "row_no", "json", F.lit(None).cast("string").alias("error"))
              .write.parquet(f"{out_dir}/s{n:06d}"))

@@ -130,13 +130,13 @@ def cycle_summary(fact: DataFrame) -> DataFrame:
 
 
 def load_profile(fact: DataFrame) -> DataFrame:
-    """Rows and start-time range per product (audit rows as NULL), plus one total row."""
-    return (
-        fact.rollup("product_name")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min(START).alias("min_start"), F.max(START).alias("max_start"),
-             F.grouping("product_name").alias("g"))
-        .select("product_name", (F.col("g") == 1).alias("is_total"), "rows", "min_start", "max_start")
-    )
+    """Rows and start-time range per product (audit rows as NULL), plus one total row,
+    also over an empty table."""
+    per_product = fact.groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(START).alias("min_start"), F.max(START).alias("max_start"))
+    total = fact.agg(F.count(F.lit(1)).alias("rows"), F.min(START).alias("min_start"), F.max(START).alias("max_start"))
+    return per_product.withColumn("is_total", F.lit(False)).unionByName(
+        total.withColumn("is_total", F.lit(True)), allowMissingColumns=True).select("product_name", "is_total", "rows", "min_start", "max_start")
 
 
 def example_monthly_rows(fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarwatch.functions.timefmt import utc_now
+from radarwatch.functions.timefmt import ts_literal, utc_now
 from radarwatch.functions.geometry import scene_footprint_wkt
 from radarwatch.functions import ids
 from radarwatch.functions import periods
@@ -23,7 +23,7 @@ from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans.snapshots import SnapshotStore, publish_snapshot as publish
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, PAGE_SIZE
-from radarwatch.session import work_dir
+from radarwatch.session import SPLIT_HOT_KEYS, path_exists, work_dir
 from radarwatch.sources import staging
 from radarwatch.sources import tables as sourcetables
 from radarwatch.sources.tables import Source, read_table
@@ -32,6 +32,10 @@ from radarwatch.sources.tables import Source, read_table
 EXAMPLE_FILTERS: dict[str, str] = {"cmd_start": "2026-01-01T00:00", "L0_status": "completed"}
 
 
+# The upstream systems' tables that loads copy.
+SOURCE_TABLES = ("cop_observation", "scene", "session_observation")
+
+
 # -- inputs --------------------------------------------------------------------------------
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
@@ -43,15 +47,35 @@ def scenes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_table(spark: SparkSession, root: str, since: datetime | str = DEFAULT_SINCE) -> DataFrame:
-    """The fact table built from the source tables below `root`.
+    """The fact table: read if `root` is a snapshot folder, else built from the source tables below it.
 
     A full build joins all observations to all scenes with a sort-merge join: both sides are
     hashed by observation, so the unpivot and everything after it run spread over all tasks
     whatever the input file layout, and adaptive execution still splits a hot observation.
     """
+    spark.conf.set(*SPLIT_HOT_KEYS)
+    if (store := published(spark, root)) is not None:
+        return store.read(refresh_plan.FACT_TABLE).select(*FACT_COLUMNS).where(F.col("cmd_ssar_start_datetime") >= ts_literal(since))
     return factops.build_fact(observations(spark, root), scenes(spark, root), since, join_strategy="merge")
 
 
+def published(spark: SparkSession, root: str) -> SnapshotStore | None:
+    """The snapshots in the folder `root`, or None if it holds source tables.
+
+    Every job that reads the fact table accepts either folder. Dashboards read the snapshots, so
+    no request joins the sources again.
+    """
+    return SnapshotStore(spark, root) if path_exists(spark, f"{root}/_current") else None
+
+
+def current_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The configuration rollup: the stored one of a snapshot folder, else computed and written once."""
+    if (store := published(spark, root)) is not None:
+        return store.read(refresh_plan.ROLLUP_TABLE)
+    rollup = rollups.config_rollup(fact_table(spark, root), data_as_of(spark, root))
+    return spark.read.parquet(_checkpoint(rollup, spark, "rollup"))
+
+
 def data_as_of(spark: SparkSession, root: str) -> datetime:
     """Latest change recorded in the observations: the stamp of tables built from them, so
     rebuilding unchanged input gives identical tables."""
@@ -284,9 +308,7 @@ def config_rollup(spark: SparkSession, root: str, now: datetime | None = None) -
 
 def period_counts(spark: SparkSession, root: str, period: str = "weekly") -> DataFrame:
     """Bar-chart counts from the rollup of the current data (fact table fallback)."""
-    fact = fact_table(spark, root)
-    rollup = spark.read.parquet(_checkpoint(rollups.config_rollup(fact, data_as_of(spark, root)), spark, "rollup"))
-    return rollups.period_counts(rollup, fact, period)
+    return rollups.period_counts(current_rollup(spark, root), fact_table(spark, root), period)
 
 
 def rc_stats(spark: SparkSession, root: str, period: str = "monthly") -> DataFrame:
@@ -386,18 +408,9 @@ def record_run(spark: SparkSession, root: str, log_path: str | None = None, stat
 # -- sources, staging, snapshots, refresh --------------------------------------------------
 
 def file_sources(spark: SparkSession, root: str) -> list[Source]:
-    """The two upstream systems as folders of table files (both served from `root`)."""
-    return [Source(name="mysql", root=root), Source(name="mariadb", root=root)]
-
-
-def _declared_tables(spark: SparkSession, root: str):
-    """Tables a folder source offers that its catalog (`column_types`) declares."""
-    column_types = read_table(spark, root, "column_types")
-    declared = {(r["source"], r["table_name"]) for r in
-                column_types.select("source", "table_name").distinct().collect()}
-    def tables(source: Source) -> list[str]:
-        return [t for t in sourcetables.list_tables(spark, source) if (source.name, t) in declared]
-    return column_types, tables
+    """The two upstream systems, both served from the folder `root`. SOURCE_TABLES says which of
+    the folder's tables are theirs; one that is missing fails the load."""
+    return [Source(name=name, root=root, tables=SOURCE_TABLES) for name in ("mysql", "mariadb")]
 
 
 def read_source(spark: SparkSession, root: str, table: str = "cop_observation") -> DataFrame:
@@ -423,9 +436,8 @@ def stage_sources(spark: SparkSession, root: str, staging_root: str | None = Non
                   run_log_path: str | None = None) -> DataFrame:
     """Stage every declared table of both sources and log the RAW_LOAD entry."""
     out = staging_root or work_dir(spark, "staging")
-    column_types, tables = _declared_tables(spark, root)
     start = utc_now()
-    result = staging.stage_source_tables(spark, file_sources(spark, root), column_types, out, tables)
+    result = staging.stage_source_tables(spark, file_sources(spark, root), read_table(spark, root, "column_types"), out)
     run_log = refresh_plan.RunLog(spark, run_log_path or work_dir(spark, "run_log"))
     if result.failed is not None:
         source, table, error = result.failed
@@ -446,16 +458,20 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot_root: str | None =
     store = SnapshotStore(spark, snapshot_root or work_dir(spark, "snapshots"))
     fact = fact_table(spark, root)
     now = data_as_of(spark, root)
-    tables = {"analytic_table": fact, "rc_cache": rollups.config_rollup(fact, now),
-              **refresh_plan.summary_tables(fact, now)}
-    return publish(store, tables)
+    return publish(store, refresh_plan.FACT_TABLE, fact, lambda written: {
+        refresh_plan.ROLLUP_TABLE: rollups.config_rollup(written, now), **refresh_plan.summary_tables(written, now)})
 
 
 def refresh_summaries(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
+    """Recompute the three summaries: from the current snapshot's fact table, which stays part of the
+    new version with all other tables, or from the sources where nothing is published yet."""
     store = SnapshotStore(spark, snapshot_root or work_dir(spark, "snapshots"))
+    before = store.current()
+    has_fact = before is not None and refresh_plan.FACT_TABLE in store.manifest(before)
+    fact = store.read(refresh_plan.FACT_TABLE, before) if has_fact else fact_table(spark, root)
     version = store.begin()
-    report, written = refresh_plan.refresh_summaries(store, version, fact_table(spark, root), data_as_of(spark, root))
-    store.commit(version, written)
+    report, written = refresh_plan.refresh_summaries(store, version, fact, data_as_of(spark, root))
+    store.commit(version, written, keep_from=before)
     return report
 
 
@@ -469,17 +485,16 @@ def _warehouse(spark: SparkSession, root: str, warehouse_root: str | None) -> re
 
 def refresh_full(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     wh = _warehouse(spark, root, warehouse_root)
-    column_types, tables = _declared_tables(spark, root)
-    return refresh_plan.refresh_full(spark, file_sources(spark, root), column_types, wh, tables)
+    return refresh_plan.refresh_full(spark, file_sources(spark, root), read_table(spark, root, "column_types"), wh)
 
 
 def refresh_incremental(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Incremental load into a warehouse; a warehouse without a snapshot gets a full load
     first, so the merge always starts from a complete fact table."""
     wh = _warehouse(spark, root, warehouse_root)
-    column_types, tables = _declared_tables(spark, root)
+    column_types = read_table(spark, root, "column_types")
     if SnapshotStore(spark, wh.snapshots).current() is None:
-        refresh_plan.refresh_full(spark, file_sources(spark, root), column_types, wh, tables)
+        refresh_plan.refresh_full(spark, file_sources(spark, root), column_types, wh)
     return refresh_plan.refresh_incremental(spark, Source(name=wh.fact_source, root=root), column_types, wh)
 
 
@@ -490,9 +505,7 @@ def screen_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _adhoc_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    fact = spark.read.parquet(_checkpoint(fact_table(spark, root), spark, "analytic_table"))
-    rollup = rollups.config_rollup(fact, data_as_of(spark, root))
-    return {"analytic_table": fact, "rc_cache": rollup}
+    return {"analytic_table": fact_table(spark, root), "rc_cache": current_rollup(spark, root)}
 
 
 def run_select(spark: SparkSession, root: str,

@@ -263,12 +263,15 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
     and the years where the current table holds rows of rebuilt observations (found from two
     columns of the current table). Every other year folder of the previous version is reused
     as it is. Source tables are read directly (the watermark filter reaches the scan), not
-    restaged. With no current snapshot the merge starts from an empty table.
+    restaged. Without a published fact table there is nothing to add to, so the load starts from
+    the floor whatever the run log says.
     """
     start = now or utc_now()
     run_log = RunLog(spark, wh.run_log)
     try:
-        since = read_watermark(run_log.read()).first()[0]
+        store = SnapshotStore(spark, wh.snapshots)
+        entry = store.partitions(FACT_TABLE) if store.current() is not None else None
+        since = DEFAULT_SINCE if entry is None else read_watermark(run_log.read()).first()[0]
         obs = conform_types(null_zero_dates(read_source(spark, source, "cop_observation")),
                             declared_types(column_types, source.name, "cop_observation"))
         scenes = conform_types(null_zero_dates(read_source(spark, source, "scene")),
@@ -276,8 +279,6 @@ def refresh_incremental(spark: SparkSession, source: Source, column_types: DataF
         # The delta is usually a small slice of observations: adaptive execution may broadcast
         # it instead of shuffling every scene.
         delta = with_partition_helpers(build_fact(obs, scenes, since))
-        store = SnapshotStore(spark, wh.snapshots)
-        entry = store.partitions(FACT_TABLE) if store.current() is not None else None
         keys = delta.select("observation_id").distinct()
         if entry is None:
             merged, inherited = delta, {}

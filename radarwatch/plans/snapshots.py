@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,9 +120,20 @@ class SnapshotStore:
         """The partition entry of a partitioned table in the current (or given) version."""
         return self._manifest(version).get("partitions", {}).get(table)
 
-    def commit(self, version: str, row_counts: dict[str, int], partitions: dict[str, dict] | None = None) -> None:
-        """Record the manifest, then switch the current pointer to `version` (the last step)."""
-        body = {"rows": row_counts, "partitions": partitions or {}}
+    def commit(self, version: str, row_counts: dict[str, int], partitions: dict[str, dict] | None = None,
+               keep_from: str | None = None) -> None:
+        """Record the manifest, then switch the current pointer to `version` (the last step).
+
+        Tables of the version `keep_from` that weren't written anew stay part of this one where
+        they lie.
+        """
+        body = {"rows": row_counts, "partitions": partitions or {}, "paths": {}}
+        if keep_from is not None:
+            old = self._manifest(keep_from)
+            kept = {t: n for t, n in old["rows"].items() if t not in row_counts}
+            body["rows"] = {**kept, **row_counts}
+            body["partitions"].update({t: e for t, e in old["partitions"].items() if t in kept})
+            body["paths"] = {t: old.get("paths", {}).get(t, self.table_path(keep_from, t)) for t in kept}
         self._write_text(self._p("versions", version, MANIFEST), json.dumps(body, sort_keys=True), True)
         seqs = self._pointer_sequences()
         final = self._p("_current", f"{(seqs[-1] + 1) if seqs else 1:020d}")
@@ -152,7 +164,8 @@ class SnapshotStore:
             raise LookupError(f"nothing published under {self.root}")
         entry = self.partitions(table, version)
         if entry is None:
-            return self.spark.read.parquet(self.table_path(version, table))
+            kept = self._manifest(version).get("paths", {})
+            return self.spark.read.parquet(kept.get(table, self.table_path(version, table)))
         return self.read_entry(entry)
 
     def read_entry(self, entry: dict) -> DataFrame:
@@ -169,15 +182,18 @@ class SnapshotStore:
         return reduce(DataFrame.unionByName, parts)
 
 
-def publish_snapshot(store: SnapshotStore, tables: dict[str, DataFrame],
-                     partition_by: dict[str, list[str]] | None = None) -> DataFrame:
-    """Write `tables` as a new version and make it current in one switch.
+def publish_snapshot(store: SnapshotStore, name: str, df: DataFrame,
+                     derive: Callable[[DataFrame], dict[str, DataFrame]]) -> DataFrame:
+    """Write the table `name` and what `derive` makes of it as a new version, and make it current
+    in one switch. The other tables are computed from the written one, so all agree.
 
     Returns one row per table: table_name, row_count as a reader now sees it, version.
     If any write fails the pointer is untouched and the previous version stays current.
     """
     version = store.begin()
-    counts = {name: store.write(version, name, df, (partition_by or {}).get(name)) for name, df in tables.items()}
+    counts = {name: store.write(version, name, df)}
+    written = store.spark.read.parquet(store.table_path(version, name))
+    counts |= {other: store.write(version, other, table) for other, table in derive(written).items()}
     store.commit(version, counts)
     return store.spark.createDataFrame(
-        [(name, counts[name], version) for name in tables], "table_name string, row_count bigint, version string")
+        [(name, counts[name], version) for name in counts], "table_name string, row_count bigint, version string")

@@ -7,12 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Split the partitions of a hot observation although what follows the join could reuse them.
+SPLIT_HOT_KEYS = ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
 # Settings every job assumes: UTC wall-clock times, adaptive execution with skew splitting.
 SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    SPLIT_HOT_KEYS[0]: SPLIT_HOT_KEYS[1],
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
 }

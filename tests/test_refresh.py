@@ -57,8 +57,10 @@ def test_failed_staging_keeps_snapshot_and_logs_failure(spark, source_root, tmp_
     store = SnapshotStore(spark, refresh.Warehouse(wh).snapshots)
     before = store.current()
     broken = tmp_path / "broken"
-    shutil.copytree(source_root, broken)
-    os.remove(broken / "scene.parquet")
+    broken.mkdir()
+    for name in os.listdir(source_root):
+        if name != "scene.parquet":
+            shutil.copyfile(os.path.join(source_root, name), broken / name)
     (broken / "scene.parquet").write_bytes(b"this is not parquet")  # made up for the test: a corrupt file
     with pytest.raises(refresh.RefreshError):
         jobs.refresh_full(spark, str(broken), wh)
@@ -113,12 +115,12 @@ def test_publish_ignores_unfinished_versions(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "snap"))
     assert store.current() is None
     one = spark.range(3).toDF("x")
-    publish_snapshot(store, {"t": one})
+    publish_snapshot(store, "t", one, lambda t: {})
     v1 = store.current()
     abandoned = store.begin()  # a run that stops before its pointer switch
     spark.range(100).toDF("x").write.parquet(store.table_path(abandoned, "t"))
     assert store.current() == v1 and store.read("t").count() == 3
-    report = publish_snapshot(store, {"t": spark.range(5).toDF("x")}).collect()
+    report = publish_snapshot(store, "t", spark.range(5).toDF("x"), lambda t: {}).collect()
     assert report[0].version not in (v1, abandoned) and report[0].row_count == 5
     assert store.read("t").count() == 5 and store.read("t", v1).count() == 3
 
