@@ -15,7 +15,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +45,8 @@ class Codec(dict):
     As a dictionary it holds the packed ids of text chunks met so far (spaces and what follows).
     """
 
-    def __init__(self, tokenizer_file: str, max_entries: int = 1 << 20):
+    def __init__(self, tokenizer_file: str, encodes: bool = True, max_entries: int = 1 << 18):
         super().__init__()
-        import ahocorasick
-        import regex
-
         with open(local_path(tokenizer_file), encoding="utf-8") as file:
             spec = json.load(file)
         self._check(spec, tokenizer_file)
@@ -58,28 +55,36 @@ class Codec(dict):
         spell = {token: bytes(letters[c] for c in token) for token in vocab}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
 
+        size = 1 + max([*vocab.values(), *self.special.values()])
+        table = [b""] * size
+        for token, i in vocab.items():
+            table[i] = spell[token]
+        for token, i in self.special.items():
+            table[i] = token.encode()
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
+        self.buffer = np.frombuffer(b"".join(table), np.uint8)
+
+        if encodes:
+            self._prepare_encoding(spec["model"], spell)
+
+    def _prepare_encoding(self, model: dict, spell: dict[str, bytes]) -> None:
+        import ahocorasick
+        import regex
+
+        vocab = model["vocab"]
         self.matches = ahocorasick.Automaton()
         for token, i in vocab.items():
             self.matches.add_word(spell[token].decode("latin-1"), (i, len(spell[token])))
         self.matches.make_automaton()
 
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.rank, self.parts, self.born = {}, {}, {}
         for rank, (a, b) in enumerate(merges):
             pair, whole = (vocab[a], vocab[b]), vocab[a + b]
             self.rank[pair] = rank
             self.parts.setdefault(whole, pair)
             self.born.setdefault(whole, rank)
-        self.fits = cache(self._fits)
-
-        size = 1 + max([*vocab.values(), *self.special.values()])
-        table = [b""] * size
-        for token, i in vocab.items():
-            table[i] = spell[token]
-        for token, i in self.special.items():
-            table[i] = token.encode()
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
-        self.buffer = np.frombuffer(b"".join(table), np.uint8)
+        self.fits = lru_cache(1 << 17)(self._fits)
 
         self.chunks = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         self.pieces = regex.compile(PIECES.replace(r"[^\s", f"[^{SPACES}").replace(r"\s", f"[{SPACES}]").replace(r"\S", f"[^{SPACES}]")).findall
@@ -167,13 +172,9 @@ class Codec(dict):
         return self.buffer[places].tobytes().decode("utf-8", "replace")
 
 
-_loaded: dict[str, Codec] = {}
-
-
-def _codec(tokenizer_file: str) -> Codec:
-    if tokenizer_file not in _loaded:  # workers are reused between tasks
-        _loaded[tokenizer_file] = Codec(tokenizer_file)
-    return _loaded[tokenizer_file]
+@lru_cache(2)  # workers are reused between tasks
+def _codec(tokenizer_file: str, encodes: bool) -> Codec:
+    return Codec(tokenizer_file, encodes)
 
 
 def encoder(tokenizer_file: str) -> Callable[[Column], Column]:
@@ -181,7 +182,7 @@ def encoder(tokenizer_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer_file)
+        codec = _codec(tokenizer_file, True)
         for texts in batches:
             yield pa.array((codec.encode(t.as_py()) for t in texts), pa.binary())
 
@@ -193,7 +194,7 @@ def decoder(tokenizer_file: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(tokenizer_file)
+        codec = _codec(tokenizer_file, False)
         for packed in batches:
             yield pa.array((codec.decode(p.as_py()) for p in packed), pa.string())
 
