@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarwatch.llm import bpe_codec, jaccard, mixing, quality, toxicity
-from radarwatch.llm.common import keep, read_table
+from radarwatch.llm.common import keep, read_table, send_few_texts
 
 TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 
@@ -44,6 +44,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with the text as it decodes from them."""
+    send_few_texts(spark)
     encoded = docs.select("doc_id", "lang", "source", bpe_codec.encoder(TOKENIZER)(F.col("text")).alias("ids"))
     return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           bpe_codec.decoder(TOKENIZER)(F.col("ids")).alias("text"))

@@ -15,8 +15,15 @@ from radarwatch.session import work_dir
 WORD_BREAKS = " \t\n\x0b\x0c\r"
 
 
+def send_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python workers get at most so many rows at a time: texts can be long, and a worker holds
+    a whole batch with its results."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table `name` below the folder `root`."""
+    send_few_texts(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
