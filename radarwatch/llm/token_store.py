@@ -13,6 +13,7 @@ table, states and words (all blocks', joined), checkpoints (ids, states, words a
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radarwatch.llm import rans
+from radarwatch.llm.bpe_codec import byte_letters
 from radarwatch.llm.common import local_path, pieces, read_table
 from radarwatch.session import work_dir
 
@@ -38,10 +40,16 @@ ARROW_SEGMENTS = pa.schema([
     ("states", pa.binary()), ("words", pa.binary()), ("checkpoints", pa.list_(pa.list_(pa.int64())))])
 
 
+#: A word of Latin letters, then ASCII signs.
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+
+
 class Words(dict):
     """Packed ids of the words met so far, as the tokenizers library gives them.
 
-    For tokenizers whose pre-tokenizer drops white space, so that words are encoded one by one.
+    For tokenizers whose pre-tokenizer drops white space, so that words are encoded one by one. Most
+    words are letters with signs after them, which the pre-tokenizer parts. Such letters repeat
+    with other signs and in upper case, and the library's model takes them directly.
     """
 
     def __init__(self, tokenizer_file: str, max_entries: int = 1 << 19):
@@ -52,41 +60,44 @@ class Words(dict):
         self.tokenizer = Tokenizer.from_file(local_path(tokenizer_file))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.max_entries = max_entries
-        if self._encode(["a b"])[0] != b"".join(self._encode(["a", "b"])):
+        self.room = max_entries // 2  # for words, and as many that were in use before them
+        self.older: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.spelling = {byte: letter for letter, byte in byte_letters().items()}
+        if self._library("a b") != self._library("a") + self._library("b"):
             raise ValueError(f"{tokenizer_file} doesn't encode words one by one")
-        plain = self._encode(["Abc."])[0] == self._piece("abc") + self._encode(["."])[0]
-        self.ends = dict(zip((b"", b".", b","), self._encode(["", ".", ","]))) if plain else {}
-
-    def _piece(self, word: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
-
-    def _plain(self, word: bytes) -> bytes | None:
-        """Ids of a word of ASCII letters, perhaps with a comma or full stop: the library's model
-        takes its lower-case letters as they are. None for other words."""
-        end = word[-1:] if word[-1:] in (b".", b",") else b""
-        letters = (word[:-1] if end else word).lower()
-        if not letters.isalpha() or end not in self.ends:
-            return None
-        if letters not in self:
-            self[letters] = self._piece(letters.decode())
-        return self[letters] + self.ends[end]
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        if len(self) >= self.max_entries:
+        self.parted = all(self._library(a + b) == self._letters(a) + self._library(b) for a, b in (("Abc", "."), ("ÀÉßÿ", "*,'")))
+
+    def _library(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, letters: str) -> bytes:
+        letters = letters.lower()
+        if letters not in self.parts:
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.spelling)
+            self.parts[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        return self.parts[letters]
+
+    def _encode(self, word: str) -> bytes:
+        found = LETTERS_AND_SIGNS(word) if self.parted else None
+        if found is None:
+            return self._library(word)
+        letters, signs = found.groups()
+        if signs and signs not in self.parts:
+            self.parts[signs] = self._library(signs)
+        return self._letters(letters) + (self.parts[signs] if signs else b"")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.room:
+            self.older = dict(self)
             self.clear()
-        others = []
-        for word in {w for words in split for w in words if w not in self}:
-            if (ids := self._plain(word)) is None:
-                others.append(word)
-            else:
-                self[word] = ids
-        self.update(zip(others, self._encode([w.decode() for w in others])))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        if len(self.parts) >= self.room:
+            self.parts.clear()
+        ids = self[word] = self.older.get(word) or self._encode(word.decode())
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 _loaded: dict[str, Words] = {}
@@ -136,7 +147,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) ->
             _loaded[tokenizer_file] = Words(tokenizer_file)
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in pieces(batches):
-            packed = _loaded[tokenizer_file].encode(batch.column("text").to_pylist())
+            packed = map(_loaded[tokenizer_file].encode, batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), packed):
                 ids = np.concatenate([np.frombuffer(ids, "<u4"), end])
                 if held and size + len(ids) > SEGMENT_IDS:
