@@ -10,6 +10,7 @@ state) use a fresh folder below the session's shared checkpoint folder unless on
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from radarwatch.functions.timefmt import ts_literal, utc_now
 from radarwatch.functions.geometry import scene_footprint_wkt
 from radarwatch.functions import ids
 from radarwatch.functions import periods
-from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, rollups, runs, search
+from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, reports, rollups, runs, search
 from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans.snapshots import SnapshotStore, publish_snapshot as publish
@@ -343,6 +344,28 @@ def period_label(spark: SparkSession, root: str) -> DataFrame:
                                                     ("daily", "weekly", "monthly", "yearly", "till_now")])
 
 
+# -- processing reports --------------------------------------------------------------------
+
+def config_completion_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.config_completion_rate(fact_table(spark, root))
+
+
+def product_backlog_age(spark: SparkSession, root: str, days: int = 270) -> DataFrame:
+    return reports.product_backlog_age(fact_table(spark, root), data_as_of(spark, root), days)
+
+
+def product_failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_failure_causes(scenes(spark, root))
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.coverage_gaps(scenes(spark, root))
+
+
+def processing_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    return reports.processing_turnaround(scenes(spark, root))
+
+
 # -- map -----------------------------------------------------------------------------------
 
 def footprints(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
@@ -462,6 +485,42 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot_root: str | None =
         refresh_plan.ROLLUP_TABLE: rollups.config_rollup(written, now), **refresh_plan.summary_tables(written, now)})
 
 
+def verify_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataFrame:
+    """Compare each table of the current snapshot with what the sources below `root` give now."""
+    store = SnapshotStore(spark, snapshot_root)
+    version, now = store.current(), data_as_of(spark, root)
+    fact = spark.read.parquet(_checkpoint(fact_table(spark, root), spark, "expected_fact"))
+    expected = {refresh_plan.FACT_TABLE: fact, refresh_plan.ROLLUP_TABLE: rollups.config_rollup(fact, now), **refresh_plan.summary_tables(fact, now)}
+    stored = store.manifest(version)
+    checks = [reports.compare_tables(store.read(name, version) if name in stored else None, table).select(
+        F.lit("config_rollup" if name == refresh_plan.ROLLUP_TABLE else name).alias("table_name"), "*") for name, table in expected.items()]
+    return reduce(DataFrame.union, checks)
+
+
+def dashboard_from_snapshot(spark: SparkSession, root: str, filters: dict[str, str] | None = None, period: str = "monthly",
+                            snapshot_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Publish a snapshot and answer a whole dashboard load from its stored tables: one row per
+    panel, label and metric. The first search page is written to `out` (a fresh folder by default)."""
+    snapshots = snapshot_root or work_dir(spark, "snapshots")
+    version = publish_snapshot(spark, root, snapshots).first()["version"]
+    store = SnapshotStore(spark, snapshots)
+    fact, rollup = store.read(refresh_plan.FACT_TABLE, version), store.read(refresh_plan.ROLLUP_TABLE, version)
+    rows = filterops.apply_filters(fact, {"L0_status": "completed"} if filters is None else filters)
+    _write_search_page(spark, rows, {}, 1, out or work_dir(spark, "dashboard_page"))
+
+    def panel(name: str, table: DataFrame, label: str | None = None) -> DataFrame:
+        metrics_of = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in table.columns if c != label])
+        return table.select(F.lit(name).alias("panel"), (F.col(label) if label else F.lit(None).cast("string")).alias("label"), F.inline(metrics_of))
+
+    trend = metrics.kpi_trend(fact, periods.chart_period(period))
+    return reduce(DataFrame.union, [
+        panel("search", search.page_info(rows, {}).select("total_rows", "total_pages")),
+        panel("analytics", metrics.summary_kpis(rows)),
+        panel("map", geo.footprints(rows).agg(F.count("*").alias("footprint_count"))),
+        panel("analytics_chart", trend, trend.columns[0]),
+        panel("rc_stats", rollups.period_counts(rollup, fact, period), "label")])
+
+
 def refresh_summaries(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Recompute the three summaries: from the current snapshot's fact table, which stays part of the
     new version with all other tables, or from the sources where nothing is published yet."""

@@ -423,6 +423,42 @@ EXAMPLE_PRODUCT_NAMES_SQL = (
 )
 
 
+CONFIG_COMPLETION_RATE_SQL = with_fact("""
+SELECT period_label, rc_id, count(*) AS units, count(*) FILTER (rslc = 'completed' AND gslc = 'completed' AND gcov = 'completed') AS completed_units,
+       completed_units / units AS completion_rate
+FROM (SELECT strftime(cmd_ssar_start_datetime, '%Y-%m') AS period_label, ssar_config_id AS rc_id, observation_id, track, frame,
+             max(lower(product_status)) FILTER (product_name = 'RSLC') AS rslc, max(lower(product_status)) FILTER (product_name = 'GSLC') AS gslc,
+             max(lower(product_status)) FILTER (product_name = 'GCOV') AS gcov FROM fact GROUP BY ALL)
+GROUP BY period_label, rc_id""")
+
+PRODUCT_BACKLOG_AGE_SQL = with_fact(f"""
+SELECT product_name, product_status, count(*) AS count, count(DISTINCT observation_id) AS unique_observations,
+       min(cmd_ssar_start_datetime) AS oldest_start, epoch_us({AS_OF_SQL} - oldest_start) // 86400000000 AS oldest_age_days
+FROM fact WHERE cmd_ssar_start_datetime < {AS_OF_SQL} - INTERVAL 270 DAY AND lower(product_status) IS DISTINCT FROM 'completed'
+GROUP BY product_name, product_status""")
+
+PRODUCT_FAILURE_CAUSES_SQL = """
+SELECT product_name, regexp_replace(message, '[0-9]+', '#', 'g') AS cause, count(*) AS failures, count(DISTINCT observation_id) AS unique_observations,
+       min(parsed_at) AS first_parsed, max(parsed_at) AS last_parsed FROM (""" + " UNION ALL ".join(
+    f"SELECT '{p}' AS product_name, produce{p}_error_msg AS message, observation_id, parsed_at FROM scene WHERE lower(produce{p}_Gen_status) = 'failed'"
+    for p in PRODUCTS) + ") GROUP BY ALL"
+
+# Every cycle between a frame's first and last one that has no scene, gathered into runs.
+COVERAGE_GAPS_SQL = """
+WITH missing AS (
+    SELECT track, frame, unnest(range(min(cycle_number), max(cycle_number))) AS c FROM scene WHERE track IS NOT NULL AND frame IS NOT NULL GROUP BY track, frame
+    EXCEPT SELECT track, frame, cycle_number FROM scene)
+SELECT track, frame, min(c) AS first_missing_cycle, max(c) AS last_missing_cycle, count(*) AS missing_cycles
+FROM (SELECT *, c - row_number() OVER (PARTITION BY track, frame ORDER BY c) AS run FROM missing) GROUP BY track, frame, run"""
+
+PROCESSING_TURNAROUND_SQL = """
+SELECT strftime(scene_end_time, '%Y-%m') AS period_label, count(*) AS scenes, count(hours) AS timed_scenes,
+       quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.95) AS p95_hours
+FROM (SELECT scene_end_time, (epoch_us(CASE WHEN regexp_full_match(gen_time, '[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}')
+                                            THEN TRY_CAST(gen_time AS TIMESTAMP) END) - epoch_us(scene_end_time)) / 3.6e9 AS hours FROM scene)
+GROUP BY 1"""
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name, with the jobs' default parameters."""
     return {
@@ -489,6 +525,11 @@ def reference_queries() -> dict[str, str]:
         "cycle_summary": CYCLE_SUMMARY_SQL,
         "load_profile": LOAD_PROFILE_SQL,
         "period_label": PERIOD_LABEL_SQL,
+        "config_completion_rate": CONFIG_COMPLETION_RATE_SQL,
+        "product_backlog_age": PRODUCT_BACKLOG_AGE_SQL,
+        "product_failure_causes": PRODUCT_FAILURE_CAUSES_SQL,
+        "coverage_gaps": COVERAGE_GAPS_SQL,
+        "processing_turnaround": PROCESSING_TURNAROUND_SQL,
         "footprints": FOOTPRINTS_SQL,
         "footprint_vertices": FOOTPRINT_VERTICES_SQL,
         "unwrap_longitudes": UNWRAP_LONGITUDES_SQL,
