@@ -19,6 +19,7 @@ Sets are known by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 from math import comb
 
@@ -36,20 +37,21 @@ FREQUENT = 16  # documents from which on a shingle counts as frequent
 MAX_FREQUENT = 1 << 20  # frequent shingles that tasks are told; others are ordered as rare ones
 FEW_IDS = 2_000_000  # document ids that may be sent to every executor (16 MB)
 COUNTED_AT_ONCE = 1 << 22  # shingles a task holds to find repeated ones
+CHUNK = 1 << 18  # bytes of a text hashed at a time
 _odd = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
+_rng = np.random.default_rng(7)  # a fixed start: every worker needs the same numbers
+_letters = _rng.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_letters[32] = 0
+_STEP = 0x2545F4914F6CDD1B
+_plain = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-        if len(self) >= 1 << 18:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-
-_hashes = WordHashes()
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of _STEP and of its inverse, modulo 2^64."""
+    return tuple(np.cumprod(np.concatenate([[1], np.full(size - 1, x)]).astype(np.uint64)) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -57,21 +59,56 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles. A text of fewer words is one shingle; no words, none.
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash for each word, in order. A-Z are lower-cased; space and tab to return separate words.
 
-    A-Z are lower-cased; words are separated by space and the control characters tab to return.
+    A word's hash is a sum over its bytes, each weighted by its place, so one pass serves all words.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(size, len(words))
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    data, at, found = (text or "").encode().translate(_plain), 0, []
+    while at < len(data):
+        end = len(data)
+        if end - at > CHUNK:  # cut before a word; only a longer word makes a longer piece
+            end = data.rfind(b" ", at, at + CHUNK) + 1 or data.find(b" ", at + CHUNK) + 1 or end
+        part = np.frombuffer(data, np.uint8, end - at, at)
+        letters = part != 32
+        starts = np.flatnonzero(letters & ~np.concatenate([[False], letters[:-1]]))
+        if len(starts):
+            power, inverse = _powers(max(CHUNK, 1 << (len(part) - 1).bit_length()))
+            found.append(_mixed(np.add.reduceat(_letters[part] * power[:len(part)], starts) * inverse[starts]))
+        at = end
+    return np.concatenate(found or [np.empty(0, np.uint64)])
+
+
+def shingle_set(text: str | None, size: int = WORDS) -> np.ndarray:
+    """Sorted hashes of a text's distinct shingles. A text of fewer words is one shingle; no words, none."""
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    width = min(size, len(hashes))
+    total = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         total = (total + hashes[k:k + len(total)]) * _odd[1 + k % 4]
         total ^= total >> np.uint64(32)
-    return np.unique(_mixed(total))
+    total = np.sort(_mixed(total))
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each value of the hashes' last bits, whether an odd number of shingles has it.
+
+    Two sketches differ in no more bits than the sets differ in shingles.
+    """
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(n: int, a: bytes, other_n: int, b: bytes) -> bool:
+    """Whether two sets may reach PERCENT, by their sizes and sketches. Never wrong about a pair that does."""
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), 0) for x in (a, b))
+    apart = int.from_bytes((a ^ b).tobytes()).bit_count()
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * (n + other_n)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -119,29 +156,33 @@ def choose_boundary(sizes: dict[int, int]) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document (doc_id, set, n), and rows without n for shingles that sets of this
-    task share (set: the shingle, doc_id: how many sets)."""
+    """A row for each document (doc_id, set, n), with the sketch where a task first meets the set; and
+    rows without n for shingles that sets of this task share (set: the shingle, doc_id: how many sets)."""
     seen, held, size = set(), [], 0
 
     def shared() -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
         many = counts > 1
-        return batch(counts[many], values[many].view(np.int64), [None] * int(many.sum()))
+        none = [None] * int(many.sum())
+        return batch(counts[many], values[many].view(np.int64), none, none)
 
-    def batch(ids, sets, sizes) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64())], ["doc_id", "set", "n"])
+    def batch(ids, sets, sizes, sketches) -> pa.RecordBatch:
+        columns = [pa.array(c, pa.int64()) for c in (ids, sets, sizes)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(sketches, pa.binary())], ["doc_id", "set", "n", "sketch"])
 
     for part in pieces(batches):
-        sets, sizes = [], []
+        sets, sizes, sketches = [], [], []
         for text in part.column("text"):
             shingles = shingle_set(text.as_py())
             sets.append(set_id(shingles))
             sizes.append(len(shingles))
-            if sets[-1] not in seen:
+            new = len(shingles) and sets[-1] not in seen
+            sketches.append(sketch(shingles) if new else None)
+            if new:
                 seen.add(sets[-1])
                 held.append(shingles)
                 size += len(shingles)
-        yield batch(part.column("doc_id"), sets, sizes)
+        yield batch(part.column("doc_id"), sets, sizes, sketches)
         if size > COUNTED_AT_ONCE:
             yield shared()
             seen, held, size = set(), [], 0
@@ -218,8 +259,17 @@ def _may_link(n: Column, place: Column, other_n: Column, other_place: Column) ->
 
 
 def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs of sets (a, b) whose similarity reaches PERCENT, from their whole texts."""
-    pairs = keep(pairs, "pairs")
+    """Those of the pairs of sets (a, b) whose similarity reaches PERCENT.
+
+    Sketches rule out most pairs; the others are compared by their whole texts.
+    """
+    @F.arrow_udf("boolean")
+    def near(*columns: pa.Array) -> pa.Array:
+        return pa.array([may_be_similar(*row) for row in zip(*(c.to_pylist() for c in columns))], pa.bool_())
+
+    sketches = described.where("sketch is not null").select("set", "n", "sketch").dropDuplicates(["set"])
+    both = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    pairs = keep(both.where(near("n_a", "sketch_a", "n_b", "sketch_b")).select("a", "b"), "pairs")
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     holders = described.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(needed, "set")
 
@@ -257,8 +307,10 @@ def link_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     # In each list, the first set: the smallest one, or the one with the fewest rarer shingles.
     order = Window.partitionBy("key", F.col("place") < 0).orderBy("place", "n", "set")
     first = lambda name: F.first(name).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(f"first_{name}")
-    lists = posted.select("*", first("set"), first("n"), first("place"), F.lead("set").over(order).alias("next"))
-    lists = keep(lists.where("set != first_set or next is not null").drop("next"), "lists")
+    last = F.last("set").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lists = posted.select("*", first("set"), first("n"), first("place"), last.alias("last"), F.lag("set").over(order).alias("before"))
+    # Lists of a single set go, and so do rows that repeat a set.
+    lists = keep(lists.where("last != first_set and (before is null or before != set)").drop("last", "before"), "lists")
 
     common = -F.col("place")
     by_subset = lists.where((F.col("place") < 0) & (F.col("set") != F.col("first_set"))).where(
@@ -291,7 +343,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Reads `doc_id` and `text`; one row per input row. Documents without words have no shingles and
     are alone. Rows with equal texts always share a group, also under one id.
     """
-    described = keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_describe, "doc_id long, set long, n long"), "described")
+    described = keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_describe, "doc_id long, set long, n long, sketch binary"), "described")
     groups = components(link_sets(docs, described)).withColumnRenamed("node", "set")
     rows = described.where("n is not null")
     lowest = rows.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("low")).join(groups, "set", "left")

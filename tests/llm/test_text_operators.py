@@ -126,6 +126,30 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_words_hash_alike_wherever_they_stand():
+    # Made-up text with a word longer than the pieces that are hashed at a time.
+    text = "Wort\tEnde\n" * 40_000 + "x" * (2 * jaccard.CHUNK) + " \u00e4b wort "
+    hashes = jaccard.word_hashes(text)
+    assert len(hashes) == len(text.split()) and len(set(hashes.tolist())) == 4
+    assert hashes[0] == hashes[79_998] == hashes[-1] == jaccard.word_hashes("WORT")[0]
+    assert len(jaccard.word_hashes(None)) == len(jaccard.word_hashes(" \t ")) == 0
+
+
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(3)
+    similar = passed = 0
+    for _ in range(2000):
+        a = np.unique(rng.integers(0, 1 << 63, rng.integers(1, 400)).astype(np.uint64))
+        other = rng.integers(0, 1 << 63, rng.integers(0, len(a) // 3 + 1)).astype(np.uint64)
+        b = np.unique(np.concatenate([a[rng.integers(0, len(a) // 3 + 1):], other]))
+        common = len(np.intersect1d(a, b))
+        link = 100 * common >= jaccard.PERCENT * (len(a) + len(b) - common)
+        near = jaccard.may_be_similar(len(a), jaccard.sketch(a), len(b), jaccard.sketch(b))
+        assert near or not link
+        similar, passed = similar + link, passed + near
+    assert 0 < similar <= passed < 1500
+
+
 def test_small_sets_list_subsets_only_while_that_is_cheap():
     assert jaccard.choose_boundary({n: 10 for n in range(1, 40)}) == 13
     assert jaccard.choose_boundary({}) == 0
