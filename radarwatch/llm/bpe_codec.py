@@ -45,7 +45,7 @@ class Codec(dict):
     As a dictionary it holds the packed ids of text chunks met so far (spaces and what follows).
     """
 
-    def __init__(self, tokenizer_file: str, encodes: bool = True, max_entries: int = 1 << 18):
+    def __init__(self, tokenizer_file: str, encodes: bool = True, max_entries: int = 1 << 17):
         super().__init__()
         with open(local_path(tokenizer_file), encoding="utf-8") as file:
             spec = json.load(file)
@@ -84,7 +84,7 @@ class Codec(dict):
             self.rank[pair] = rank
             self.parts.setdefault(whole, pair)
             self.born.setdefault(whole, rank)
-        self.fits = lru_cache(1 << 17)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
 
         self.chunks = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         self.pieces = regex.compile(PIECES.replace(r"[^\s", f"[^{SPACES}").replace(r"\s", f"[{SPACES}]").replace(r"\S", f"[^{SPACES}]")).findall
@@ -201,15 +201,31 @@ def decoder(tokenizer_file: str) -> Callable[[Column], Column]:
     return decode
 
 
+def round_trip(tokenizer_file: str) -> Callable[[Column], Column]:
+    """A column function from texts to a struct of packed `ids` and the text `decoded` from them.
+
+    One worker does both, which takes less memory than an encoder and a decoder side by side.
+    """
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(tokenizer_file, True)
+        for texts in batches:
+            ids = pa.array((codec.encode(t.as_py()) for t in texts), pa.binary())
+            decoded = pa.array((codec.decode(p.as_py()) for p in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each document's packed `ids`, their number `n_tokens`, and the text `decoded` from them.
 
     One row per input row, repeated ids included. Only `doc_id` and `text` are read. Null and
     empty texts give no ids and an empty text. Special tokens' strings in a text become those tokens.
     """
-    encoded = docs.select("doc_id", encoder(tokenizer_file)(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          decoder(tokenizer_file)(F.col("ids")).alias("decoded"))
+    encoded = docs.select("doc_id", round_trip(tokenizer_file)(F.col("text")).alias("t")).select("doc_id", "t.*")
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:

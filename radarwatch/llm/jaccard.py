@@ -36,7 +36,7 @@ PERCENT = 85
 FREQUENT = 16  # documents from which on a shingle counts as frequent
 MAX_FREQUENT = 1 << 20  # frequent shingles that tasks are told; others are ordered as rare ones
 FEW_IDS = 2_000_000  # document ids that may be sent to every executor (16 MB)
-COUNTED_AT_ONCE = 1 << 22  # shingles a task holds to find repeated ones
+COUNTED_AT_ONCE = 1 << 21  # shingles a task holds to find repeated ones
 CHUNK = 1 << 18  # bytes of a text hashed at a time
 _odd = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -51,7 +51,7 @@ _plain = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in r
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of _STEP and of its inverse, modulo 2^64."""
-    return tuple(np.cumprod(np.concatenate([[1], np.full(size - 1, x)]).astype(np.uint64)) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
+    return tuple(np.cumprod(np.array([1] + [x] * (size - 1), np.uint64)) for x in (_STEP, pow(_STEP, -1, 1 << 64)))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
