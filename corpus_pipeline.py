@@ -45,9 +45,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, with the text as it decodes from them."""
     send_few_texts(spark)
-    encoded = docs.select("doc_id", "lang", "source", bpe_codec.encoder(TOKENIZER)(F.col("text")).alias("ids"))
+    encoded = docs.select("doc_id", "lang", "source", bpe_codec.round_trip(TOKENIZER)(F.col("text")).alias("t")).select("doc_id", "lang", "source", "t.*")
     return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          bpe_codec.decoder(TOKENIZER)(F.col("ids")).alias("text"))
+                          F.col("decoded").alias("text"))
 
 
 STAGES = [
