@@ -222,11 +222,22 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
 
 def test_licence_statements(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "nothing here"), (3, None), (4, ""),
-            (5, "a\n\n" + licences.NOTICES["MIT"].replace(" to ", "\nto ") + "\n\nb"), (6, "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0!")]
+            (5, "a\n\n" + licences.NOTICES["MIT"][0].replace(" to ", "\nto ") + "\n\nb"), (6, "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0!")]
     got = licences.licence_statements(docs_of(spark, [(*r, None, None) for r in rows])).collect()
     assert {(r.doc_id, r.licence, round(r.similarity, 6)) for r in got} == {(1, "MIT", 1.0), (5, "MIT", 1.0), (6, "CC-BY-NC-4.0", 1.0)}
 
 
+def test_usual_wordings_and_versions_of_licences(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    stated = [("Licensed under the MIT License.", "MIT"), ("This project is licensed under the MIT License.", "MIT"),
+              ("Licensed under the ISC License.", "ISC"), (gnu.format("", 2), "GPL-2.0"), (gnu.format("", 3), "GPL-3.0"),
+              (gnu.format("Lesser ", 3), "LGPL-3.0"), (gnu.format("Affero ", 3), "AGPL-3.0"),
+              ("Distributed under the GNU General Public License, version 2.", "GPL-2.0")]
+    got = licences.licence_statements(docs_of(spark, [(i, t, None, None) for i, (t, _) in enumerate(stated)])).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, licence) for i, (_, licence) in enumerate(stated)]
+
+
 def test_nearest_examples_are_exact_and_score_held_out_texts(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
