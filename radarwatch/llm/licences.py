@@ -1,15 +1,20 @@
 """Licence statements in texts, by similarity to templates.
 
-Each line and each paragraph is reduced to lower-case words and compared with licence templates by
-the Dice coefficient over distinct word pairs: twice the common pairs over the sum of both. A
-template can only reach the threshold on a passage of about its own size, so sizes decide first
-which templates a passage meets at all. Only templates that share a word pair with it are counted.
+A text is reduced to lower-case words and compared with licence templates by the Dice coefficient
+over distinct word pairs: twice the common pairs over the sum of both. Compared are windows of each
+template's size anywhere in the text, so a statement may stand inside a longer line. A window can
+only be similar if it has one of the template's anchors, a few of its rarer pairs; they show where
+to look.
 
-All steps are DataFrame expressions. The templates are a fixed list, so the joined side is small.
+All steps over texts are DataFrame expressions. The templates are a fixed list, so the joined side is small.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,38 +114,80 @@ def templates() -> list[tuple[str, str]]:
 
 
 def word_pairs(text: Column) -> Column:
-    """Hashes of a text's distinct pairs of neighbouring words; case and punctuation don't count."""
+    """Hashes of a text's pairs of neighbouring words, in order; case and punctuation don't count."""
     plain = F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
-    paired = lambda w: F.array_distinct(F.zip_with(F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
-                                                   F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))),
-                                                   lambda a, b: F.xxhash64(a, b)))
+    rest = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
+    paired = lambda w: F.zip_with(F.slice(w, F.lit(1), rest(w)), F.slice(w, F.lit(2), rest(w)), lambda a, b: F.xxhash64(a, b))
     return F.transform(F.array(plain), paired)[0]
 
 
+def anchors(spark: SparkSession, threshold: float) -> list[tuple[int, int, int]]:
+    """(pair, template, place in it): pairs of which every passage similar to the template has one.
+
+    A similar passage has at least `threshold / (2 - threshold)` of the template's distinct pairs,
+    so it can't lack all of any larger choice than the rest. Pairs that few licences share and long
+    words are chosen, as they are rare in other texts.
+    """
+    listed = templates()
+    texts = spark.range(1).select(F.array(*[word_pairs(F.lit(text)) for _, text in listed])).first()[0]
+    users = defaultdict(set)
+    for (licence, _), pairs in zip(listed, texts):
+        for pair in pairs:
+            users[pair].add(licence)
+    chosen = []
+    for i, ((_, text), pairs) in enumerate(zip(listed, texts)):
+        plain = re.sub(r"[\W_]+", " ", text).split()
+        length = {pair: len(plain[at] + plain[at + 1]) for at, pair in enumerate(pairs)}
+        ranked = sorted(length, key=lambda pair: (len(users[pair]), -length[pair], pair))
+        needed = math.ceil(len(ranked) * threshold / (2 - threshold) - 1e-9)
+        rare = set(ranked[:len(ranked) - needed + 1])
+        chosen += [(pair, i, at) for at, pair in enumerate(pairs) if pair in rare]
+    return chosen
+
+
+def _apart(found: Column) -> Column:
+    """Of passages that overlap, the one with the highest gain."""
+    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return F.aggregate(found, F.slice(found, 1, 0), lambda kept, x: F.when(F.exists(kept, lambda k: overlaps(k, x)), kept).otherwise(
+        F.concat(kept, F.array(x))))
+
+
 def licence_statements(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Licences stated in each document: doc_id, licence, similarity (the best), passages (how many match).
 
     Reads `doc_id` and `text`. Documents without a statement, also null and empty ones, give no row;
-    rows with equal ids are judged apart. A passage counts for the licence of its most similar template.
+    rows with equal ids are judged apart. Of overlapping passages, the one with the most common pairs
+    beyond those that differ counts, so a version or variant wins where it fits best.
     """
-    rows = [F.struct(F.lit(i).alias("template"), F.lit(licence).alias("licence"), F.lit(text).alias("words")) for i, (licence, text) in enumerate(templates())]
-    known = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    known = known.select("template", "licence", word_pairs(F.col("words")).alias("pairs"))
-    known = known.select("template", "licence", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
-    reach = threshold / (2 - threshold)  # least ratio of the two sizes at which the threshold can be met
-    least, most = (f(len(t[1].split()) for t in templates()) for f in (min, max))
-
-    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n")))
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    units = numbered.select("doc_id", "row", F.posexplode(passages).alias("passage", "words"))
-    units = units.select("doc_id", "row", "passage", word_pairs(F.col("words")).alias("pairs")).where(
-        F.size("pairs").between(int((least - 1) * reach), int(2 * most / reach)))
-    met = units.select("doc_id", "row", "passage", F.size("pairs").alias("n"), F.explode("pairs").alias("pair")).join(F.broadcast(known), "pair")
-    met = met.where((F.col("n") >= F.col("size") * reach - 1e-9) & (F.col("n") * reach <= F.col("size") + 1e-9))
-    alike = met.groupBy("doc_id", "row", "passage", "template", "licence", "n", "size").count().withColumn(
-        "similarity", 2 * F.col("count") / (F.col("n") + F.col("size"))).where(F.col("similarity") >= threshold)
-    best = alike.groupBy("doc_id", "row", "passage").agg(F.max(F.struct("similarity", -F.col("template"), "licence")).alias("best"))
-    return best.groupBy("doc_id", "row", F.col("best.licence").alias("licence")).agg(
+    spark, listed = docs.sparkSession, templates()
+    marks = anchors(spark, threshold)
+    own = spark.createDataFrame([(i, *t) for i, t in enumerate(listed)], "template int, licence string, words string").select(
+        "template", "licence", word_pairs(F.col("words")).alias("own"))
+    known = spark.createDataFrame(marks, "pair long, template int, at int").join(F.broadcast(own), "template")
+    reach = 2 * max(len(text.split()) for _, text in listed)  # pairs around an anchor that any window can cover
+
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), word_pairs(F.col("text")).alias("pairs"))
+    pairs, known_pairs = F.col("pairs"), sorted({m[0] for m in marks})
+    places = F.array_compact(F.transform(pairs, lambda x, i: F.when(x.isin(known_pairs), i)))
+    first = lambda i: F.greatest(i - reach, F.lit(0))
+    around = F.transform(places, lambda i: F.struct(F.get(pairs, i).alias("pair"), i.alias("place"), first(i).alias("first"),
+                                                    F.slice(pairs, first(i) + 1, F.lit(2 * reach)).alias("near")))
+    met = numbered.select("doc_id", "row", F.explode_outer(around).alias("m")).select("doc_id", "row", "m.*").join(F.broadcast(known), "pair")
+
+    # Windows of the template's size where the anchor puts it, and longer ones for texts with words added.
+    more = F.floor(F.size("own") / 8).cast("int")
+    window = lambda before, after: F.struct(F.greatest(F.col("place") - F.col("at") - before, F.col("first")).alias("start"),
+                                            (F.col("place") - F.col("at") + F.size("own") + after).alias("end"))
+    none = F.lit(0)
+    windows = F.array_distinct(F.array(window(none, none), window(none, more), window(more, none)))
+    met = met.select("doc_id", "row", "template", "licence", "own", "near", "first", F.explode(windows).alias("w"))
+    inside = F.array_distinct(F.slice("near", F.col("w.start") - F.col("first") + 1, F.col("w.end") - F.col("w.start")))
+    met = met.select("doc_id", "row", "template", "licence", "w.*", F.transform(F.array(inside), lambda x: F.struct(
+        F.size(F.array_intersect(x, F.col("own"))).alias("common"), (F.size(x) + F.size(F.array_distinct("own"))).alias("sizes")))[0].alias("n"))
+    alike = met.withColumn("similarity", 2 * F.col("n.common") / F.col("n.sizes")).where(F.col("similarity") >= threshold)
+    ranked = F.struct((3 * F.col("n.common") - F.col("n.sizes")).alias("gain"), "similarity", (-F.col("template")).alias("order"), "start", "end", "licence")
+    found = alike.groupBy("doc_id", "row").agg(F.sort_array(F.collect_set(ranked), asc=False).alias("found"))
+    return found.select("doc_id", "row", F.explode(_apart(F.col("found"))).alias("best")).groupBy("doc_id", "row", F.col("best.licence").alias("licence")).agg(
         F.max("best.similarity").alias("similarity"), F.count("*").alias("passages")).drop("row")
 
 

@@ -238,6 +238,14 @@ def test_usual_wordings_and_versions_of_licences(spark):
     assert sorted((r.doc_id, r.licence) for r in got) == [(i, licence) for i, (_, licence) in enumerate(stated)]
 
 
+def test_licence_statements_inside_longer_lines(spark):
+    filler = "and then some words about other things follow here " * 20
+    rows = [(1, "Copyright 2024 Foo. Released under the MIT License."), (2, filler + "licensed under CC BY-SA 4.0 " + filler),
+            (3, filler + licences.NOTICES["AGPL-3.0"][0] + filler + "Released under the ISC License. " + filler), (4, filler)]
+    got = licences.licence_statements(docs_of(spark, [(*r, None, None) for r in rows])).collect()
+    assert sorted(map(tuple, got)) == [(1, "MIT", 1.0, 1), (2, "CC-BY-SA-4.0", 1.0, 1), (3, "AGPL-3.0", 1.0, 1), (3, "ISC", 1.0, 1)]
+
+
 def test_nearest_examples_are_exact_and_score_held_out_texts(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
