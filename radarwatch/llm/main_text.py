@@ -1,10 +1,11 @@
 """The main text of web pages by line-block distribution.
 
-The page becomes a list of lines, one per block element, with markup stripped. Text that a page
-declares as something else (menus, footers, forms, adverts, comments) becomes an empty line. The
-lengths of the lines are summed over sliding windows; the sums surge where running text begins
-and dive where it ends. Between the two lies the text; of several such stretches, those that
-belong to the page's declared article, or else the largest one, make the main text.
+The page becomes a list of lines, one per block element with text, with markup stripped. Text that
+a page declares as something else (menus, footers, forms, adverts, comments) is left out and leaves
+a gap. The lengths of running text, which is text outside links, are summed over sliding windows;
+the sums surge where running text begins and dive where it ends. Between the two lies a stretch of
+text. Stretches that belong to one body make the main text: those of the page's declared article,
+or else the large ones and all that share an element with them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +31,18 @@ ASIDE = "nav footer aside form menu dialog button select"
 ASIDE_NAMES = ("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
                "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion "
                "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget")
+#: Elements that hold paragraphs.
+HOLDERS = "body div section article main td blockquote"
+HEADINGS = "h1 h2 h3 h4 h5 h6"
+LARGE = 0.1  # share of the highest window sum that makes a stretch a large one
 #: Elements that run on inside a line; all others end it.
 INLINE = ("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
           "strong sub sup time tt u var wbr img")
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr"
 
-_raw, _aside, _names, _inline, _void = (frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, INLINE, VOID))
+_raw, _aside, _names, _inline, _void, _holders, _headings = (
+    frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, INLINE, VOID, HOLDERS, HEADINGS))
 _token = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _marks = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _parts = re.compile(r"[a-z]+").findall
@@ -50,24 +57,39 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(word in _names for word in _parts(named))
 
 
-def lines_of(html: str) -> list[tuple[str, bool]]:
-    """Lines of text without markup, and whether each lies in an article or main element.
+class Line(NamedTuple):
+    """A line of text without markup, or a gap without text."""
+    text: str
+    running: int  # characters outside links
+    inside: bool  # in an article or main element
+    holder: int  # the element that holds it
 
-    Parts that aren't the article leave an empty line. Elements left open end with the page or
-    with the element around them.
+
+def lines_of(html: str) -> list[Line]:
+    """Lines of text. Tags alone make no line; each part that isn't the article leaves a gap.
+
+    Elements left open end with the page or with the element around them.
     """
-    lines: list[tuple[str, bool]] = []
-    held: list[str] = []
-    open_tags: list[tuple[str, bool]] = []  # name, and whether it opened a part to leave out
+    lines: list[Line] = []
+    held: list[tuple[str, bool]] = []  # text, and whether it is in a link
+    open_tags: list[tuple[str, bool, int]] = []  # name, whether it opened a part to leave out, and its number
     left_out = article = at = 0
+    in_link = False
 
     def end_line() -> None:
-        lines.append((" ".join(unescape("".join(held)).split()), article > 0))
+        nonlocal in_link
+        text = " ".join(unescape("".join(t for t, _ in held)).split())
+        if text:
+            heading = any(name in _headings for name, _, _ in open_tags)
+            linked = 0 if heading else len(" ".join(unescape("".join(t for t, link in held if link)).split()))
+            holder = next((n for name, _, n in reversed(open_tags) if name in _holders), 0)
+            lines.append(Line(text, max(0, len(text) - linked), article > 0, holder))
         held.clear()
+        in_link = False  # links left open end with their line
 
     while found := _token.search(html, at):
         if not left_out:
-            held.append(html[at:found.start()])
+            held.append((html[at:found.start()], in_link))
         at = found.end()
         if not (tag := (found[2] or "").lower()):
             continue
@@ -77,21 +99,25 @@ def lines_of(html: str) -> list[tuple[str, bool]]:
             continue
         if tag not in _inline and not left_out:
             end_line()
-        if found[1]:
-            if any(name == tag for name, _ in open_tags):
+        if tag == "a":
+            in_link = not found[1]
+        elif found[1]:
+            if any(name == tag for name, _, _ in open_tags):
                 while open_tags:
-                    name, aside = open_tags.pop()
+                    name, aside, _ = open_tags.pop()
                     left_out -= aside
                     article -= name in ("article", "main")
                     if name == tag:
                         break
         elif tag not in _void and tag not in ("p", "li") and not found[3].endswith("/"):
             aside = _is_aside(tag, found[3], article > 0)
+            if aside and not left_out:
+                lines.extend([Line("", 0, article > 0, 0)] * WINDOW)
             left_out += aside
             article += tag in ("article", "main")
-            open_tags.append((tag, aside))
+            open_tags.append((tag, aside, at))
     if not left_out:
-        held.append(html[at:])
+        held.append((html[at:], in_link))
     end_line()
     return lines
 
@@ -113,13 +139,22 @@ def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int]]
 def main_text(html: str | None) -> str:
     """The main text, a line per block. Null, empty and text-free pages give an empty text."""
     lines = lines_of(html or "")
-    if any(inside and text for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
-        chosen = stretches([len(text) for text, _ in lines])  # an article may have gaps
+    declared = any(line.inside and line.text for line in lines)
+    if declared:
+        lines = [line for line in lines if line.inside and line.text]
+    lengths = [line.running for line in lines]
+    if not any(lengths):
+        lengths = [len(line.text) for line in lines]
+    found = stretches(lengths)
+    if declared:  # a few links at either end are part of an article, long lists of them aren't
+        first, last = found[0][0], found[-1][1]
+        found = [(0, first)] * (first < WINDOW) + found + [(last, len(lines))] * (len(lines) - last < WINDOW)
     else:
-        lengths = [len(text) for text, _ in lines]
-        chosen = sorted(stretches(lengths), key=lambda s: -sum(lengths[slice(*s)]))[:1]
-    return "\n".join(text for start, end in chosen for text, _ in lines[start:end] if text)
+        peaks = [max(sum(lengths[i:min(i + WINDOW, end)]) for i in range(start, end)) for start, end in found]
+        large = [s for s, peak in zip(found, peaks) if peak >= LARGE * max(peaks)]
+        body = {line.holder for start, end in large for line in lines[start:end] if line.text}
+        found = [s for s in found if s in large or any(line.text and line.holder in body for line in lines[slice(*s)])]
+    return "\n".join(line.text for start, end in found for line in lines[start:end] if line.text)
 
 
 @F.arrow_udf(StringType())

@@ -99,6 +99,21 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<script>x", "plain")] == ["", "", "", "", "plain"]
 
 
+def test_main_text_joins_all_parts_of_a_body():
+    assert main_text.main_text("<div><p>A</p></div><div><p>B</p></div>") == "A\nB"
+    rows = "".join(f"<section><table><tr><td>Cell {i}</td></tr></table></section>" for i in range(5))
+    assert main_text.main_text(f"<body>{rows}</body>") == "\n".join(f"Cell {i}" for i in range(5))
+    long = "Some running text that goes on for a while. " * 5
+    page = f"<div><p>{long}</p><aside>Buy</aside><p>Short.</p><aside>Buy</aside><p>{long}</p></div>"
+    assert main_text.main_text(page) == f"{long.strip()}\nShort.\n{long.strip()}"
+
+
+def test_windows_decide_inside_articles_too():
+    links = "".join(f"<li><a href=x>Other page {i}</a>" for i in range(5))
+    page = "<article><h1><a href=x>Title</a></h1><p>Text with a <a href=x>link</a>.</p><ul>{}</ul><p>More text.</p></article>"
+    assert main_text.main_text(page.replace("{}", links)) == "Title\nText with a link.\nMore text."
+
+
 def test_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = [" ".join(rng.choice(list("abcdefghij"), 3 + int(rng.integers(1, 60)))) for _ in range(12)]
