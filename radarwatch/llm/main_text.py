@@ -2,7 +2,7 @@
 
 The page becomes a list of lines, one per block element with text, with markup stripped. Text that
 a page declares as something else (menus, footers, forms, adverts, comments) is left out and leaves
-a gap. The lengths of running text, which is text outside links, are summed over sliding windows;
+a gap, unless only a name says so and the element has most of the running text. The lengths of running text, which is text outside links, are summed over sliding windows;
 the sums surge where running text begins and dive where it ends. Between the two lies a stretch of
 text. Stretches that belong to one body make the main text: those of the page's declared article,
 or else the large ones and all that share an element with them.
@@ -11,6 +11,7 @@ or else the large ones and all that share an element with them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -27,10 +28,16 @@ WINDOW = 3  # lines in a window
 RAW = "script style noscript template iframe svg canvas object textarea title math"
 #: Elements that hold something other than the article.
 ASIDE = "nav footer aside form menu dialog button select"
-#: Words in class, id or role attributes that mark such parts.
+#: Whole names in class, id or role attributes that mark such parts.
 ASIDE_NAMES = ("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus "
                "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion "
-               "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget")
+               "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+               "ad-banner ad-container ad-slot adsbygoogle comment-form comment-list comments-area cookie-banner cookie-bar cookie-consent "
+               "cookie-notice main-menu main-nav main-navigation nav-menu navbar-nav newsletter-signup page-footer related-articles "
+               "related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-nav social-links social-share widget-area "
+               "contentinfo complementary dialog search")
+#: Names that mark an article's own head inside an article.
+HEAD_NAMES = "header masthead"
 #: Elements that hold paragraphs.
 HOLDERS = "body div section article main td blockquote"
 HEADINGS = "h1 h2 h3 h4 h5 h6"
@@ -41,20 +48,18 @@ INLINE = ("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr"
 
-_raw, _aside, _names, _inline, _void, _holders, _headings = (
-    frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, INLINE, VOID, HOLDERS, HEADINGS))
+_raw, _aside, _names, _head_names, _inline, _void, _holders, _headings = (
+    frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, HEAD_NAMES, INLINE, VOID, HOLDERS, HEADINGS))
 _token = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _marks = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_parts = re.compile(r"[a-z]+").findall
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _aside or tag == "header" and not in_article:
-        return True
+def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a name marks an element as something other than the article."""
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    named = " ".join(a or b or c for a, b, c in _marks.findall(attributes)).lower()
-    return any(word in _names for word in _parts(named))
+    names = {name for found in _marks.findall(attributes) for name in "".join(found).lower().replace("_", "-").split()}
+    return not names.isdisjoint(_names - _head_names if in_article else _names)
 
 
 class Line(NamedTuple):
@@ -63,17 +68,22 @@ class Line(NamedTuple):
     running: int  # characters outside links
     inside: bool  # in an article or main element
     holder: int  # the element that holds it
+    marked: int  # the outermost element around it that a name marks as something else, or 0
+
+
+GAP = Line("", 0, False, 0, 0)
 
 
 def lines_of(html: str) -> list[Line]:
-    """Lines of text. Tags alone make no line; each part that isn't the article leaves a gap.
+    """Lines of text. Tags alone make no line; elements that hold something else leave a gap.
 
     Elements left open end with the page or with the element around them.
     """
     lines: list[Line] = []
     held: list[tuple[str, bool]] = []  # text, and whether it is in a link
     open_tags: list[tuple[str, bool, int]] = []  # name, whether it opened a part to leave out, and its number
-    left_out = article = at = 0
+    left_out = article = at = marked = 0
+    mark_inside = False
     in_link = False
 
     def end_line() -> None:
@@ -83,7 +93,7 @@ def lines_of(html: str) -> list[Line]:
             heading = any(name in _headings for name, _, _ in open_tags)
             linked = 0 if heading else len(" ".join(unescape("".join(t for t, link in held if link)).split()))
             holder = next((n for name, _, n in reversed(open_tags) if name in _holders), 0)
-            lines.append(Line(text, max(0, len(text) - linked), article > 0, holder))
+            lines.append(Line(text, max(0, len(text) - linked), mark_inside if marked else article > 0, holder, marked))
         held.clear()
         in_link = False  # links left open end with their line
 
@@ -104,15 +114,18 @@ def lines_of(html: str) -> list[Line]:
         elif found[1]:
             if any(name == tag for name, _, _ in open_tags):
                 while open_tags:
-                    name, aside, _ = open_tags.pop()
+                    name, aside, number = open_tags.pop()
+                    marked = 0 if number == marked else marked
                     left_out -= aside
                     article -= name in ("article", "main")
                     if name == tag:
                         break
         elif tag not in _void and tag not in ("p", "li") and not found[3].endswith("/"):
-            aside = _is_aside(tag, found[3], article > 0)
+            aside = tag in _aside or tag == "header" and not article
             if aside and not left_out:
-                lines.extend([Line("", 0, article > 0, 0)] * WINDOW)
+                lines.extend([GAP] * WINDOW)
+            elif not left_out and not marked and _is_marked(tag, found[3], article > 0):
+                marked, mark_inside = at, article > 0
             left_out += aside
             article += tag in ("article", "main")
             open_tags.append((tag, aside, at))
@@ -142,10 +155,16 @@ def main_text(html: str | None) -> str:
     declared = any(line.inside and line.text for line in lines)
     if declared:
         lines = [line for line in lines if line.inside and line.text]
+    size, marked = sum(line.running for line in lines), Counter()
+    for line in lines:
+        marked[line.marked] += line.running
+    # Names can mislead: a marked element with most of the running text is the text.
+    lines = [x for line in lines for x in ([line] if not line.marked or 2 * marked[line.marked] > size else [GAP] * (0 if declared else WINDOW))]
     lengths = [line.running for line in lines]
     if not any(lengths):
         lengths = [len(line.text) for line in lines]
-    found = stretches(lengths)
+    if not (found := stretches(lengths)):
+        return ""
     if declared:  # a few links at either end are part of an article, long lists of them aren't
         first, last = found[0][0], found[-1][1]
         found = [(0, first)] * (first < WINDOW) + found + [(last, len(lines))] * (len(lines) - last < WINDOW)

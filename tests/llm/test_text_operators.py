@@ -114,6 +114,14 @@ def test_windows_decide_inside_articles_too():
     assert main_text.main_text(page.replace("{}", links)) == "Title\nText with a link.\nMore text."
 
 
+def test_names_of_elements_do_not_hide_the_text():
+    text = "Some running text that goes on for a while."
+    for name in ("content has-sidebar", "elementor-widget-text-editor", "widget"):
+        page = f"<div class='entry-header'><h1>Title</h1></div><div class='{name}'><p>{text}</p><p>{text}</p></div><div class='ad'>Buy</div>"
+        for whole in (page, f"<article>{page}</article>"):
+            assert main_text.main_text(whole) == f"Title\n{text}\n{text}"
+
+
 def test_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = [" ".join(rng.choice(list("abcdefghij"), 3 + int(rng.integers(1, 60)))) for _ in range(12)]
