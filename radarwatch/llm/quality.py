@@ -4,7 +4,8 @@ Each text gives a few counts (symbols, repeated lines, repeated three-word windo
 Turned into rates on a root scale, they form a vector. For every language and source, the centre and
 scatter of the bulk of the vectors are estimated by minimum covariance determinant: start from
 medians and quartiles, then repeatedly keep the rows nearest to the estimate and estimate again
-from those. Documents whose Mahalanobis distance is far beyond what the bulk shows are rejected.
+from those. The fewer documents a source has, the more its estimate leans towards that of the whole
+language. Documents whose Mahalanobis distance is far beyond what the bulk shows are rejected.
 
 Everything is a DataFrame expression; only sums and quantiles per group are shuffled.
 """
@@ -31,7 +32,7 @@ CHI2_MEDIANS = (0.455, 1.386, 2.366, 3.357, 4.351, 5.348)
 CUTOFF = 30.0  # squared distance; the chi-square distribution with 4 degrees exceeds it 5 times in a million
 CORE_SHARE = 0.7  # rows of a group that the estimate rests on
 STEPS = 3
-MIN_GROUP = 200  # smaller groups of a language are estimated together
+STEADY = 200  # group size at which a source's own estimate weighs as much as its language's
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -122,10 +123,11 @@ def robust_estimates(vectors: DataFrame, group: str, features: tuple[str, ...] =
     spread = lambda i, j: F.pow((F.col(features[i])[2] - F.col(features[i])[0]) / 1.349, 2) + floors[i] ** 2 if i == j else F.lit(0.0)
     fitted = keep(quartiles.select(group, F.array(*[F.col(f)[1].cast("double") for f in features]).alias("centre"),
                                    _triangle(spread, size).alias("factor")), "quality-start")
-    placed = lambda: vectors.join(fitted, group).withColumn("distance", _distance(features))
+    # There is a row per group on the joined side; the vectors stay where they are, however large a group is.
+    placed = lambda: vectors.join(F.broadcast(fitted), group).withColumn("distance", _distance(features))
     for _ in range(steps):
         cuts = placed().groupBy(group).agg(F.percentile_approx("distance", core_share).alias("cut"))
-        core = placed().join(keep(cuts, "quality-cuts"), group).where("distance <= cut")
+        core = placed().join(F.broadcast(keep(cuts, "quality-cuts")), group).where("distance <= cut")
         sums = core.groupBy(group).agg(
             F.array(*[F.avg(f) for f in features]).alias("centre"),
             *[F.covar_pop(features[i], features[j]).alias(f"v_{i}{j}") for i in range(size) for j in range(i + 1)])
@@ -136,27 +138,45 @@ def robust_estimates(vectors: DataFrame, group: str, features: tuple[str, ...] =
     return keep(fitted.join(medians, group).select(group, "centre", "factor", scale.alias("scale")), "quality-scale")
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, min_group: int = MIN_GROUP, whole: bool = False) -> DataFrame:
+def steadied_estimates(sizes: DataFrame, estimates: DataFrame, steady: int = STEADY) -> DataFrame:
+    """Centre and scatter factor of each `pair`, mixed from its own estimate and its `language`'s.
+
+    The own one weighs n / (n + steady) with n = `count` documents. The scatter is that of the mixture,
+    so it also covers the way from one centre to the other: a source with a style of its own isn't far out.
+    """
+    size = len(FEATURES)
+    part = lambda key, name: estimates.select(F.col("group").alias(key), F.struct("centre", "factor", "scale").alias(name))
+    both = sizes.join(part("pair", "own"), "pair").join(part("language", "all"), "language")
+    own = F.col("count") / (F.col("count") + steady)
+    scatter = lambda e, i, j: F.col(e)["scale"] * reduce(lambda a, b: a + b, [F.col(e)["factor"][f"l_{i}{k}"] * F.col(e)["factor"][f"l_{j}{k}"] for k in range(j + 1)])
+    apart = lambda i: F.col("own")["centre"][i] - F.col("all")["centre"][i]
+    mixed = both.select("pair", F.array(*[own * F.col("own")["centre"][i] + (1 - own) * F.col("all")["centre"][i] for i in range(size)]).alias("centre"),
+                        *[(own * scatter("own", i, j) + (1 - own) * scatter("all", i, j) + own * (1 - own) * apart(i) * apart(j)).alias(f"v_{i}{j}")
+                          for i in range(size) for j in range(i + 1)])
+    return mixed.select("pair", "centre", _triangle(lambda i, j: F.col(f"v_{i}{j}"), size).alias("factor"))
+
+
+def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, steady: int = STEADY, whole: bool = False) -> DataFrame:
     """Text statistics of each document, whether it fails the minimum rules, and whether it is kept.
 
     Reads doc_id, text, lang and source; one row per input row. `base_failed`: fewer than
     MIN_WORDS words or more than MAX_REPEATED_PERCENT of them in repeated windows. `kept`: passes
     these and lies within `cutoff` of its group's estimate (`distance`; null where base_failed).
-    Null languages and sources are groups of their own. Sources with under `min_group` documents
-    in a language are estimated together. With `whole`, each row also has its input row as `document`.
+    Null languages and sources are groups of their own. Estimates of small groups lean towards their
+    language's; `steady` is the group size at which both weigh the same. With `whole`, each row also has its input row as `document`.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = text_statistics(docs).withColumn("base_failed", failed)
     stats = keep(stats if whole else stats.drop("document"), "quality-statistics")
     label = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("null"))
     stats = stats.withColumns({"language": label("lang"), "pair": F.concat_ws("\n", label("lang"), label("source"))})
-    sizes = stats.where(~F.col("base_failed")).groupBy("pair", "language").count()
-    groups = keep(sizes.select("pair", F.when(F.col("count") >= min_group, F.col("pair")).otherwise(F.col("language")).alias("group")), "quality-groups")
-    vectors = stats.where(~F.col("base_failed")).join(groups, "pair").select("group", *[c.alias(n) for n, c in _features().items()])
-    estimates = robust_estimates(vectors, "group")
-    by_pair = keep(groups.join(estimates, "group"), "quality-estimates")
+    passed = stats.where(~F.col("base_failed"))
+    sizes = passed.groupBy("pair", "language").count()
+    vectors = passed.select(F.explode(F.array("pair", "language")).alias("group"), *[c.alias(n) for n, c in _features().items()])
+    estimates = robust_estimates(keep(vectors, "quality-vectors"), "group")
+    by_pair = keep(steadied_estimates(sizes, estimates, steady), "quality-estimates")
     judged = stats.join(by_pair, "pair", "left").withColumns(_features())
-    distance = F.when(~F.col("base_failed"), _distance(FEATURES) / F.col("scale"))
+    distance = F.when(~F.col("base_failed"), _distance(FEATURES))
     return judged.withColumn("distance", distance).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance", *["document"] * whole)

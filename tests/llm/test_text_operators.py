@@ -243,6 +243,15 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_style(spark):
+    rng = np.random.default_rng(2)
+    text = lambda end: " ".join("".join(rng.choice(list("abcdefgh"), int(rng.integers(2, 8)))) + end for _ in range(120))
+    rows = [(i, text(""), "en", "prose") for i in range(150)] + [(i, text("|"), "en", "tables") for i in range(150, 190)]
+    rows += [(i, text("####"), "en", "prose") for i in range(190, 195)] + [(195, text("####"), "en", "one")]
+    kept = {r.doc_id for r in quality.quality_verdicts(docs_of(spark, rows)).where("kept").collect()}
+    assert kept == set(range(190))
+
+
 def test_licence_statements(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "nothing here"), (3, None), (4, ""),
             (5, "a\n\n" + licences.NOTICES["MIT"][0].replace(" to ", "\nto ") + "\n\nb"), (6, "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0!")]
