@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over terms that labelled examples show to matter: words, and
-word beginnings, which inflected forms share. All other words count as one common term, so that a
-single odd word weighs less in a long text. A document is scored by its nearest examples, which
+Texts are compared by TF-IDF cosine over all words of the examples. A word weighs more the more
+clearly it leans towards toxic examples; no word is left out, so a copy of an example always finds
+it. A document is scored by its nearest examples, which
 vote with the inverse of their distance; the examples come along as evidence.
 
 The search is exact. Examples lie in blocks; for each term a block knows its largest weight. The
@@ -29,11 +29,8 @@ from pyspark.sql import functions as F
 from radarwatch.llm.common import read_table
 
 MAX_EXAMPLES = 2500  # for each label
-MAX_TERMS = 1000
-STARTS = range(3, 9)  # letters of a word beginning
-EVIDENCE = 15.0  # least log-likelihood ratio of a term against chance
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 TOXIC = 0.5  # score from which a text counts as toxic
 SOFTEN = 0.02  # added to distances, so that an equal example doesn't decide alone
 
@@ -47,12 +44,6 @@ def plain(text: str | None) -> str:
     return " " + "  ".join((text or "").lower().encode().translate(_breaks).decode("latin-1").split(" ")) + " "
 
 
-def _terms(text: str) -> set[str]:
-    """Words as " word ", beginnings as " wor"."""
-    found = set(text.split())
-    return {f" {w} " for w in found} | {f" {w[:n]}" for w in found for n in STARTS if len(w) > n}
-
-
 def _is_copy(text: str, seen: set[int]) -> bool:
     """Whether most of a text's sampled four-word windows were seen before; then notes them."""
     w = text.split()
@@ -62,24 +53,51 @@ def _is_copy(text: str, seen: set[int]) -> bool:
     return 2 * known > len(hashes)
 
 
-def _choose_terms(texts: list[str], toxic: list[int]) -> list[str]:
-    """Terms clearly more frequent in one kind of examples. Near copies count once."""
+def _leanings(texts: list[str], toxic: list[int]) -> dict[str, float]:
+    """For each word, the log-likelihood ratio against chance that it leans towards toxic examples,
+    0 for others. Near copies count once, and words found only in them lean nowhere."""
     counts, totals, seen = (Counter(), Counter()), [0, 0], set()
     for text, label in zip(texts, toxic):
         if not _is_copy(text, seen):
-            counts[label].update(_terms(text))
+            counts[label].update(set(text.split()))
             totals[label] += 1
     share = totals[1] / max(1, sum(totals))
 
-    def evidence(term: str) -> float:
-        ones, zeros = counts[1][term], counts[0][term]
-        if ones * (1 - share) <= 4 * zeros * share:
+    def leaning(word: str) -> float:
+        ones, zeros = counts[1][word], counts[0][word]
+        if ones * (1 - share) <= zeros * share:
             return 0.0
         parts = ((ones, share), (zeros, 1 - share))
         return 2 * sum(n * math.log(n / ((ones + zeros) * p)) for n, p in parts if n)
 
-    ranked = sorted(((evidence(t), t) for t, n in counts[1].items() if n > 2), key=lambda x: (-x[0], x[1]))
-    return [t for e, t in ranked[:MAX_TERMS] if e >= EVIDENCE]
+    return {w: leaning(w) for w in counts[1]}
+
+
+class Postings:
+    """For each term, the columns it occurs in and its weights there."""
+
+    def __init__(self, terms: np.ndarray, columns: np.ndarray, weights: np.ndarray, shape: tuple[int, int]):
+        order = np.lexsort((columns, terms))
+        self.columns, self.weights, self.size = columns[order].astype(np.int32), weights[order], shape[1]
+        self.starts = np.searchsorted(terms[order], np.arange(shape[0] + 1))
+
+    def _entries(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the lists of some terms stand, one after the other, and their lengths."""
+        starts = self.starts[terms]
+        lengths = self.starts[terms + 1] - starts
+        return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths), lengths
+
+    def __getitem__(self, terms: np.ndarray) -> np.ndarray:
+        """The weights of some terms in all columns."""
+        at, lengths = self._entries(terms)
+        rows = np.zeros((len(terms), self.size))
+        rows[np.repeat(np.arange(len(terms)), lengths), self.columns[at]] = self.weights[at]
+        return rows
+
+    def products(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The scalar product of a vector with every column."""
+        at, lengths = self._entries(terms)
+        return np.bincount(self.columns[at], self.weights[at] * np.repeat(values, lengths), self.size)
 
 
 class Examples:
@@ -87,49 +105,41 @@ class Examples:
 
     def __init__(self, rows: list[tuple[int, str | None, int]], class_weights: tuple[float, float]):
         texts, toxic = [plain(r[1]) for r in rows], [r[2] for r in rows]
-        self.terms = _choose_terms(texts, toxic)
-        self._matcher = None
-        counted = [self.count(t) for t in texts]
-        spread = Counter(t for c in counted for t in c)
-        self.idf = np.array([1 + math.log((1 + len(rows)) / (1 + spread[t])) for t in range(len(self.terms) + 1)])
+        spread = Counter(w for t in texts for w in set(t.split()))
+        self.terms = {w: i for i, w in enumerate(sorted(spread))}
+        leaning = _leanings(texts, toxic)
+        self.idf = np.array([(1 + math.log((1 + len(rows)) / (1 + spread[w]))) * (1 + leaning.get(w, 0.0)) for w in self.terms])
         groups = defaultdict(list)  # equal vectors share a place
-        for row, counts in zip(rows, counted):
-            groups[tuple(sorted(counts.items()))].append(row)
-        order = sorted(groups, key=lambda g: ([t for t, _ in g], g))
+        for row, text in zip(rows, texts):
+            groups[tuple(sorted(self.count(text).items()))].append(row)
+        order = sorted(groups, key=lambda g: (max(r[2] for r in groups[g]), g))  # toxic ones in blocks of their own
         self.weight = np.array([[sum(r[2] == label for r in groups[g]) * class_weights[label] for label in (0, 1)] for g in order]).reshape(-1, 2)
         self.shown = [min((r[0], r[2]) for r in groups[g]) for g in order]
-        size = -(-len(order) // BLOCK) * BLOCK
-        self.impact = np.zeros((len(self.terms) + 1, size), np.float32)
-        for i, g in enumerate(order):
-            places, values = self.vector(dict(g))
-            self.impact[places, i] = values
-        self.block_max = self.impact.reshape(len(self.terms) + 1, -1, BLOCK).max(2) if size else self.impact
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_matcher": None}
+        vectors = [self.vector(dict(g)) for g in order]
+        at = np.repeat(np.arange(len(order)), [len(places) for places, _ in vectors])
+        terms, weights = (np.concatenate([np.empty(0, kind), *[v[i] for v in vectors]]) for i, kind in ((0, np.int64), (1, np.float64)))
+        self.impact = Postings(terms, at, weights, (len(self.terms), len(order)))
+        starts = range(0, len(order), BLOCK)
+        parts = [(at >= i) & (at < i + BLOCK) for i in starts]
+        self.blocks = [Postings(terms[p], at[p] - i, weights[p], (len(self.terms), min(BLOCK, len(order) - i))) for i, p in zip(starts, parts)]
+        keys, found = np.unique(terms * len(parts) + at // BLOCK, return_inverse=True)
+        highest = np.zeros(len(keys))
+        np.maximum.at(highest, found, weights)
+        self.block_max = Postings(keys // max(1, len(parts)), keys % max(1, len(parts)), highest, (len(self.terms), len(parts)))
 
     def count(self, text: str) -> dict[int, int]:
-        """How often each term occurs in a plain text; term number len(terms) is any word."""
-        import ahocorasick
-
-        if self._matcher is None:
-            self._matcher = ahocorasick.Automaton()
-            for i, term in enumerate(self.terms):
-                self._matcher.add_word(term, i)
-            if self.terms:
-                self._matcher.make_automaton()
-        counts = Counter(i for _, i in self._matcher.iter(text)) if self.terms else Counter()
-        return counts | {len(self.terms): len(text.split())}
+        """How often each known word occurs in a plain text."""
+        return {self.terms[w]: n for w, n in Counter(text.split()).items() if w in self.terms}
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their weights: damped counts by rarity, length 1."""
-        places = np.fromiter(counts, np.int64)
+        places = np.fromiter(counts, np.int64, len(counts))
         values = np.log1p(np.fromiter(counts.values(), np.float64)) * self.idf[places]
         return places, values / (math.sqrt(values @ values) or 1.0)
 
     def nearest(self, places: np.ndarray, values: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest examples and their cosines, nearest first; equal ones in index order."""
-        bounds = values @ self.block_max[places]
+        bounds = self.block_max.products(places, values)
         found, scores = np.empty(0, np.int64), np.empty(0)
         for b in np.argsort(-bounds, kind="stable"):
             if len(scores) == k and bounds[b] < scores[-1] - 1e-6:
@@ -137,7 +147,7 @@ class Examples:
             at = int(b) * BLOCK
             here = np.arange(at, min(at + BLOCK, len(self.shown)))
             found = np.concatenate([found, here])
-            scores = np.concatenate([scores, values @ self.impact[places, at:at + len(here)]])
+            scores = np.concatenate([scores, self.blocks[b].products(places, values)])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
         return found, scores
@@ -147,6 +157,8 @@ class Examples:
         if not self.shown:
             return {"score": 0.0, "evidence": []}
         found, similar = self.nearest(*self.vector(self.count(plain(text))))
+        if similar[0] <= 0:  # no word in common with any example
+            return {"score": 0.0, "evidence": []}
         votes = self.weight[found] / (np.maximum(0, 1 - similar) + SOFTEN)[:, None]
         evidence = [{"doc_id": self.shown[i][0], "similarity": float(s), "toxic": self.shown[i][1]} for i, s in zip(found[:3], similar)]
         return {"score": float(votes[:, 1].sum() / votes.sum()), "evidence": evidence}
@@ -171,8 +183,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 def scorer(spark: SparkSession, examples: Examples) -> Callable[[Column], Column]:
     """A column function from texts to a struct of `score` (0 to 1) and `evidence`, the nearest examples.
 
-    Null and empty texts are scored like any text without known terms; with no examples at all
-    every score is 0.
+    Texts without a word of any example, also null and empty ones, score 0 without evidence.
     """
     shared = spark.sparkContext.broadcast(examples)
 

@@ -294,6 +294,18 @@ def test_nearest_examples_are_exact_and_score_held_out_texts(spark, data_dir):
     assert np.mean(clean) < 0.01 and np.mean(toxic) > 0.8
 
 
+def test_copies_of_toxic_examples_are_found_by_rare_words():
+    # Made-up words stand for ordinary and abusive ones.
+    rng = np.random.default_rng(4)
+    clean = [(i, " ".join(f"w{n}" for n in rng.integers(0, 300, 40)), 0) for i in range(200)]
+    toxic = [(200 + i, " ".join(f"rare{i}x{n}" for n in range(20)), 1) for i in range(5)]
+    examples = toxicity.Examples(clean + toxic, (1.0, 1.0))
+    for i, text, label in clean[:5] + toxic:
+        found = examples.score(text)
+        assert (found["score"] >= toxicity.TOXIC) == bool(label)
+        assert found["evidence"][0]["doc_id"] == i and found["evidence"][0]["similarity"] == pytest.approx(1)
+
+
 def test_scoring_without_labels_gives_zero(spark):
     docs = odd_docs(spark)
     none = toxicity.learn_examples(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
