@@ -33,7 +33,7 @@ from radarwatch.sources.tables import Source, read_table
 EXAMPLE_FILTERS: dict[str, str] = {"cmd_start": "2026-01-01T00:00", "L0_status": "completed"}
 
 
-# The upstream systems' tables that loads copy.
+# The upstream systems' tables that every load needs.
 SOURCE_TABLES = ("cop_observation", "scene", "session_observation")
 
 
@@ -431,9 +431,15 @@ def record_run(spark: SparkSession, root: str, log_path: str | None = None, stat
 # -- sources, staging, snapshots, refresh --------------------------------------------------
 
 def file_sources(spark: SparkSession, root: str) -> list[Source]:
-    """The two upstream systems, both served from the folder `root`. SOURCE_TABLES says which of
-    the folder's tables are theirs; one that is missing fails the load."""
-    return [Source(name=name, root=root, tables=SOURCE_TABLES) for name in ("mysql", "mariadb")]
+    """The two upstream systems, both served from the folder `root`, which may hold other files too.
+
+    Theirs are SOURCE_TABLES, of which a missing one fails the load, and every further table in the
+    folder that `column_types` declares for them.
+    """
+    found = sourcetables.list_tables(spark, Source(name="folder", root=root))
+    declared = read_table(spark, root, "column_types").where(F.col("table_name").isin(found)).select("source", "table_name").distinct().collect()
+    further = lambda name: sorted({r["table_name"] for r in declared if r["source"] == name} - set(SOURCE_TABLES))
+    return [Source(name=name, root=root, tables=(*SOURCE_TABLES, *further(name))) for name in ("mysql", "mariadb")]
 
 
 def read_source(spark: SparkSession, root: str, table: str = "cop_observation") -> DataFrame:

@@ -38,3 +38,13 @@ def test_write_staging_replaces_rows_and_schema(spark, tmp_path):
     assert staging.write_staging(spark.createDataFrame([("x",)], "b string"), root, "t_src") == 1
     again = staging.read_staging(spark, root, "t_src")
     assert again.columns == ["b"] and again.collect()[0].b == "x"
+
+
+def test_further_declared_tables_are_staged_too(spark, tmp_path):
+    from radarwatch.plans import jobs
+    declared = [("mysql", "scene"), ("mysql", "strip"), ("mariadb", "lobinfo")]
+    spark.createDataFrame(declared, "source string, table_name string").write.parquet(f"{tmp_path}/column_types.parquet")
+    for name in ("strip", "undeclared"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    tables = {source.name: source.tables for source in jobs.file_sources(spark, str(tmp_path))}
+    assert tables == {"mysql": (*jobs.SOURCE_TABLES, "strip"), "mariadb": jobs.SOURCE_TABLES}
