@@ -2,13 +2,16 @@
 
 Every rollup here is a hash aggregate with map-side partial aggregation, so a hot
 observation or configuration adds one partial row per task, never a skewed task.
+
+The published tables can be made from the fact table or from its `fact_counts`, a much smaller
+table that is kept by start year: a load then counts only the years it changed.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radarwatch.functions.periods import ROLLUP_PERIODS, period_label, rollup_period
@@ -17,6 +20,26 @@ from radarwatch.functions.timefmt import ts_literal
 
 START = "cmd_ssar_start_datetime"
 
+# What the published tables tell fact rows apart by.
+COUNTED_BY: tuple[str, ...] = (START, "observation_id", "datatake_id", "ssar_config_id", "sess_id", "l0_status", "cycle_no",
+                               "product_name", "product_status")
+ROWS = "fact_rows"
+
+
+def fact_counts(fact: DataFrame) -> DataFrame:
+    """Fact rows per distinct combination of COUNTED_BY, with the start year.
+
+    Counts of different years add up, and ids that occur in several years are still known, so
+    distinct counts over all years stay exact.
+    """
+    return fact.groupBy(*COUNTED_BY).agg(F.count(F.lit(1)).alias(ROWS)).withColumn("start_year", F.year(START))
+
+
+def _rows(table: DataFrame, condition: Column | None = None) -> Column:
+    """How many fact rows a group has, or how many meet a condition, in a fact table or its counts."""
+    n = F.col(ROWS) if ROWS in table.columns else F.lit(1)
+    return F.coalesce(F.sum(n if condition is None else F.when(condition, n)), F.lit(0)).cast("bigint")
+
 
 def daily_config_counts(fact: DataFrame) -> DataFrame:
     """Fact rows per (start date, config); NULL starts skipped. Every chart label is a
@@ -24,7 +47,7 @@ def daily_config_counts(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col(START).isNotNull())
         .groupBy(F.to_date(F.col(START)).alias("day"), F.col("ssar_config_id").alias("rc_id"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_rows(fact).alias("n"))
     )
 
 
@@ -85,10 +108,10 @@ def snapshot_summary(fact: DataFrame, now: datetime | str) -> DataFrame:
     exact = F.col("l0_status") == F.lit(COMPLETED_EXACT)
     done = F.col("product_status") == F.lit(COMPLETED_EXACT)
     collapsed = fact.groupBy("observation_id", "datatake_id", "ssar_config_id", "sess_id").agg(
-        F.count_if(exact).alias("l0_ok"),
-        F.count_if(F.col("l0_status").isNotNull() & ~exact).alias("l0_bad"),
-        F.count_if(done).alias("p_ok"),
-        F.count_if(F.col("product_status").isNotNull() & ~done).alias("p_bad"),
+        _rows(fact, exact).alias("l0_ok"),
+        _rows(fact, ~exact).alias("l0_bad"),
+        _rows(fact, done).alias("p_ok"),
+        _rows(fact, ~done).alias("p_bad"),
     )
     return collapsed.agg(
         F.count_distinct("observation_id").alias("observation_count"),
@@ -107,7 +130,7 @@ def product_status_breakdown(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("product_name").isNotNull())
         .groupBy("product_name", "product_status")
-        .agg(F.count(F.lit(1)).alias("count"), F.count_distinct("observation_id").alias("unique_observations"))
+        .agg(_rows(fact).alias("count"), F.count_distinct("observation_id").alias("unique_observations"))
     )
 
 
@@ -117,7 +140,7 @@ def cycle_summary(fact: DataFrame) -> DataFrame:
     collapsed = (
         fact.where(F.col("cycle_no").isNotNull())
         .groupBy("cycle_no", "observation_id", "datatake_id")
-        .agg(F.count_if(F.col("l0_status") == F.lit(COMPLETED_EXACT)).alias("l0_ok"),
+        .agg(_rows(fact, F.col("l0_status") == F.lit(COMPLETED_EXACT)).alias("l0_ok"),
              F.min(START).alias("lo"), F.max(START).alias("hi"))
     )
     return collapsed.groupBy("cycle_no").agg(

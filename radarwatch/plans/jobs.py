@@ -22,7 +22,8 @@ from radarwatch.functions import periods
 from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, reports, rollups, runs, search
 from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
-from radarwatch.plans.snapshots import SnapshotStore, publish_snapshot as publish
+from radarwatch.plans import stored_fact
+from radarwatch.plans.snapshots import SnapshotStore
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, PAGE_SIZE
 from radarwatch.session import SPLIT_HOT_KEYS, path_exists, work_dir
 from radarwatch.sources import staging
@@ -56,7 +57,7 @@ def fact_table(spark: SparkSession, root: str, since: datetime | str = DEFAULT_S
     """
     spark.conf.set(*SPLIT_HOT_KEYS)
     if (store := published(spark, root)) is not None:
-        return store.read(refresh_plan.FACT_TABLE).select(*FACT_COLUMNS).where(F.col("cmd_ssar_start_datetime") >= ts_literal(since))
+        return store.read(stored_fact.FACT_TABLE).select(*FACT_COLUMNS).where(F.col("cmd_ssar_start_datetime") >= ts_literal(since))
     return factops.build_fact(observations(spark, root), scenes(spark, root), since, join_strategy="merge")
 
 
@@ -72,7 +73,7 @@ def published(spark: SparkSession, root: str) -> SnapshotStore | None:
 def current_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The configuration rollup: the stored one of a snapshot folder, else computed and written once."""
     if (store := published(spark, root)) is not None:
-        return store.read(refresh_plan.ROLLUP_TABLE)
+        return store.read(stored_fact.ROLLUP_TABLE)
     rollup = rollups.config_rollup(fact_table(spark, root), data_as_of(spark, root))
     return spark.read.parquet(_checkpoint(rollup, spark, "rollup"))
 
@@ -485,10 +486,10 @@ def write_fact(spark: SparkSession, root: str, path: str | None = None) -> DataF
 def publish_snapshot(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
     """Publish the fact table with its rollup and summaries as one new version."""
     store = SnapshotStore(spark, snapshot_root or work_dir(spark, "snapshots"))
-    fact = fact_table(spark, root)
-    now = data_as_of(spark, root)
-    return publish(store, refresh_plan.FACT_TABLE, fact, lambda written: {
-        refresh_plan.ROLLUP_TABLE: rollups.config_rollup(written, now), **refresh_plan.summary_tables(written, now)})
+    version, rows = stored_fact.publish_fact(store, stored_fact.fact_layout(fact_table(spark, root)), data_as_of(spark, root))
+    shown = (stored_fact.FACT_TABLE, stored_fact.ROLLUP_TABLE, *stored_fact.SUMMARIES)
+    return spark.createDataFrame([(name, rows[name], version) for name in shown if name in rows],
+                                 "table_name string, row_count bigint, version string")
 
 
 def verify_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataFrame:
@@ -496,10 +497,10 @@ def verify_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataF
     store = SnapshotStore(spark, snapshot_root)
     version, now = store.current(), data_as_of(spark, root)
     fact = spark.read.parquet(_checkpoint(fact_table(spark, root), spark, "expected_fact"))
-    expected = {refresh_plan.FACT_TABLE: fact, refresh_plan.ROLLUP_TABLE: rollups.config_rollup(fact, now), **refresh_plan.summary_tables(fact, now)}
+    expected = {stored_fact.FACT_TABLE: fact, stored_fact.ROLLUP_TABLE: rollups.config_rollup(fact, now), **stored_fact.summary_tables(fact, now)}
     stored = store.manifest(version)
     checks = [reports.compare_tables(store.read(name, version) if name in stored else None, table).select(
-        F.lit("config_rollup" if name == refresh_plan.ROLLUP_TABLE else name).alias("table_name"), "*") for name, table in expected.items()]
+        F.lit("config_rollup" if name == stored_fact.ROLLUP_TABLE else name).alias("table_name"), "*") for name, table in expected.items()]
     return reduce(DataFrame.union, checks)
 
 
@@ -510,7 +511,7 @@ def dashboard_from_snapshot(spark: SparkSession, root: str, filters: dict[str, s
     snapshots = snapshot_root or work_dir(spark, "snapshots")
     version = publish_snapshot(spark, root, snapshots).first()["version"]
     store = SnapshotStore(spark, snapshots)
-    fact, rollup = store.read(refresh_plan.FACT_TABLE, version), store.read(refresh_plan.ROLLUP_TABLE, version)
+    fact, rollup = store.read(stored_fact.FACT_TABLE, version), store.read(stored_fact.ROLLUP_TABLE, version)
     rows = filterops.apply_filters(fact, {"L0_status": "completed"} if filters is None else filters)
     _write_search_page(spark, rows, {}, 1, out or work_dir(spark, "dashboard_page"))
 
@@ -532,8 +533,8 @@ def refresh_summaries(spark: SparkSession, root: str, snapshot_root: str | None
     new version with all other tables, or from the sources where nothing is published yet."""
     store = SnapshotStore(spark, snapshot_root or work_dir(spark, "snapshots"))
     before = store.current()
-    has_fact = before is not None and refresh_plan.FACT_TABLE in store.manifest(before)
-    fact = store.read(refresh_plan.FACT_TABLE, before) if has_fact else fact_table(spark, root)
+    has_fact = before is not None and stored_fact.FACT_TABLE in store.manifest(before)
+    fact = store.read(stored_fact.FACT_TABLE, before) if has_fact else fact_table(spark, root)
     version = store.begin()
     report, written = refresh_plan.refresh_summaries(store, version, fact, data_as_of(spark, root))
     store.commit(version, written, keep_from=before)
@@ -563,6 +564,52 @@ def refresh_incremental(spark: SparkSession, root: str, warehouse_root: str | No
     return refresh_plan.refresh_incremental(spark, Source(name=wh.fact_source, root=root), column_types, wh)
 
 
+def refresh_changed(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load every observation whose source rows changed since the last load into a warehouse; one
+    without a snapshot gets all of them."""
+    wh = _warehouse(spark, root, warehouse_root)
+    return refresh_plan.refresh_changed(spark, Source(name=wh.fact_source, root=root), read_table(spark, root, "column_types"), wh)
+
+
+def refresh_rollups(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load what has changed and return the rollup and the three summaries published with it, one row
+    per table row and measure. Only the start years of changed observations are read."""
+    wh = _warehouse(spark, root, warehouse_root)
+    refresh_changed(spark, root, wh.root)
+    store = SnapshotStore(spark, wh.snapshots)
+    keys = {"config_rollup": ("period_type", "period_label", "rc_id"), "snapshot_summary": (),
+            "product_status_breakdown": ("product_name", "product_status"), "cycle_summary": ("cycle_no",)}
+    return reduce(DataFrame.union, [reports.measures(name, store.read(stored_fact.ROLLUP_TABLE if name == "config_rollup" else name), of)
+                                    for name, of in keys.items()])
+
+
+def expire_snapshots(spark: SparkSession, snapshot_root: str, keep: int = 2) -> DataFrame:
+    """Let all but the newest `keep` snapshots expire. One row per snapshot ever published: its number,
+    whether it is removed, and the fact rows that its readers get."""
+    store = SnapshotStore(spark, snapshot_root)
+    store.expire(keep)
+    return spark.createDataFrame([(number, removed, None if removed else store.read(stored_fact.FACT_TABLE, version).count())
+                                  for number, version, removed in store.history()], "snapshot_no int, removed boolean, fact_rows bigint")
+
+
+def archive_old_years(spark: SparkSession, root: str, first_live_year: int = 2026, snapshot_root: str | None = None,
+                      archive_root: str | None = None) -> DataFrame:
+    """Move fact rows that start before `first_live_year` from the live snapshot to an archive, and
+    return all fact rows with their `location`, 'live' or 'archive'.
+
+    Without a snapshot in `snapshot_root` (a fresh folder by default) one is published first. The
+    archive lies beside the snapshots unless `archive_root` names another place.
+    """
+    snapshots = snapshot_root or work_dir(spark, "snapshots")
+    store = SnapshotStore(spark, snapshots)
+    if store.current() is None:
+        publish_snapshot(spark, root, snapshots)
+    version = stored_fact.archive_years(store, archive_root or f"{snapshots.rstrip('/')}-archive", first_live_year, utc_now())
+    tables = {"live": stored_fact.FACT_TABLE, "archive": stored_fact.ARCHIVE_TABLE}
+    return reduce(DataFrame.union, [store.read(table, version).select(*FACT_COLUMNS, F.lit(location).alias("location"))
+                                    for location, table in tables.items() if table in store.manifest(version)])
+
+
 # -- ad-hoc SQL ----------------------------------------------------------------------------
 
 def screen_sql(spark: SparkSession, root: str) -> DataFrame:

@@ -336,6 +336,7 @@ NEXT_WATERMARK_SQL = with_fact("SELECT max(cmd_ssar_start_datetime) AS next_wate
 REFRESH_FULL_SQL = FACT_SQL
 REFRESH_INCREMENTAL_SQL = FACT_SQL
 REFRESH_RESTART_AFTER_STOP_SQL = FACT_SQL
+ARCHIVE_OLD_YEARS_SQL = with_fact("SELECT *, if(year(cmd_ssar_start_datetime) < 2026, 'archive', 'live') AS location FROM fact")
 LATEST_RUN_SQL = "SELECT * FROM etl_runs ORDER BY id DESC LIMIT 1"
 ETL_STATUS_SQL = (
     f"SELECT status, phase, {_DISPLAY} AS time, rows_processed, error_message AS error "
@@ -485,6 +486,7 @@ def reference_queries() -> dict[str, str]:
         "next_watermark": NEXT_WATERMARK_SQL,
         "refresh_full": REFRESH_FULL_SQL,
         "refresh_incremental": REFRESH_INCREMENTAL_SQL,
+        "archive_old_years": ARCHIVE_OLD_YEARS_SQL,
         "refresh_restart_after_stop": REFRESH_RESTART_AFTER_STOP_SQL,
         "latest_run": LATEST_RUN_SQL,
         "etl_status": ETL_STATUS_SQL,

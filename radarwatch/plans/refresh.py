@@ -4,28 +4,32 @@ as one snapshot, and log every phase in the run log.
 Full refresh rebuilds every observation from the load floor. Incremental refresh rebuilds
 only observations starting at or after the run log's watermark and replaces those
 observations' rows in the current fact table (other observations keep their rows, even if
-their sources changed; see `stale_observations`). Both write a new snapshot version and
+their sources changed; see `stale_observations`). All write a new snapshot version and
 switch to it only when everything is written, so a failed or stopped run leaves the last
-good snapshot current.
+good snapshot current. A refresh by change rebuilds the observations whose source rows changed since
+the last load, whatever their start.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from radarwatch.functions.timefmt import utc_now
+from radarwatch.functions.ids import clean_id
+from radarwatch.functions.timefmt import ts_literal
 from radarwatch.operators.fact import build_fact, dropped_source_rows
-from radarwatch.operators.rollups import config_rollup, cycle_summary, product_status_breakdown, snapshot_summary
-from radarwatch.operators.runs import next_watermark, read_watermark, run_record
+from radarwatch.operators.runs import last_load_start, next_watermark, read_watermark, run_record
 from radarwatch.plans.snapshots import SnapshotStore
-from radarwatch.session import path_exists
+from radarwatch.plans.stored_fact import (
+    COUNTS_TABLE, FACT_TABLE, fact_layout, publish_fact, replace_observations, summary_tables, write_tables,
+)
+from radarwatch.session import path_exists, work_table
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, RUN_LOG_SCHEMA
 from radarwatch.sources.staging import (
     StageResult, conform_types, declared_types, null_zero_dates, read_staging, stage_source_tables,
@@ -34,40 +38,13 @@ from radarwatch.sources.tables import Source, read_source
 
 log = logging.getLogger(__name__)
 
-FACT_TABLE = "analytic_table"
-ROLLUP_TABLE = "rc_cache"
-QUARANTINE_TABLE = "dropped_source_rows"
-SUMMARIES = ("snapshot_summary", "product_status_breakdown", "cycle_summary")
-
 
 class RefreshError(RuntimeError):
     pass
 
 
-def with_partition_helpers(fact: DataFrame) -> DataFrame:
-    """The fact columns plus `start_year` and `start_date` of the commanded start."""
-    start = F.col("cmd_ssar_start_datetime")
-    return fact.select(*FACT_COLUMNS, F.year(start).alias("start_year"), F.to_date(start).alias("start_date"))
-
-
-HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
-
-
-def fact_layout(fact: DataFrame) -> DataFrame:
-    """Fact rows laid out for writing: sorted within each task by start year, date and
-    observation, so each task writes one file per year whose row groups cover narrow date
-    ranges (min/max statistics then skip row groups for time filters).
-
-    Rows keep the partitioning they were produced with (the scene join's), so the write adds
-    no shuffle and no sampling pass over the data, and a hot day or observation is spread over
-    as many tasks as produced it.
-    """
-    return with_partition_helpers(fact).sortWithinPartitions("start_year", "start_date", "observation_id", "obs_key")
-
-
 def write_fact(fact: DataFrame, path: str) -> int:
     """Write the fact table below `path`, partitioned by start_year; returns the rows written."""
-    from pyspark.sql import Observation
     seen = Observation("fact_rows")
     (fact_layout(fact).observe(seen, F.count(F.lit(1)).alias("rows"))
      .write.partitionBy("start_year").parquet(path))
@@ -117,28 +94,6 @@ def record_run(spark: SparkSession, log_path: str, status: str, phase: str, star
 
 # -- summaries -----------------------------------------------------------------------------
 
-def summary_tables(fact: DataFrame, now: datetime | str) -> dict[str, DataFrame]:
-    return {
-        "snapshot_summary": snapshot_summary(fact, now),
-        "product_status_breakdown": product_status_breakdown(fact),
-        "cycle_summary": cycle_summary(fact),
-    }
-
-
-def write_tables(store: SnapshotStore, version: str, tables: dict[str, DataFrame],
-                 workers: int = 4) -> dict[str, int | Exception]:
-    """Write independent tables of one version concurrently (Spark runs jobs submitted from
-    several threads side by side). Returns each table's row count, or the error it raised."""
-    def one(item):
-        name, df = item
-        try:
-            return name, store.write(version, name, df)
-        except Exception as exc:
-            return name, exc
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-        return dict(pool.map(one, tables.items()))
-
-
 def refresh_summaries(store: SnapshotStore, version: str, fact: DataFrame, now: datetime | str,
                       builders: dict[str, DataFrame] | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Write the three summaries into `version`. A summary that fails is logged and skipped.
@@ -179,45 +134,6 @@ class Warehouse:
         self.run_log = os.path.join(self.root, "run_log")
 
 
-def _publish_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame, now: datetime,
-                  quarantine: DataFrame | None = None, inherited: dict[str, str] | None = None,
-                  fact_rows: int | None = None) -> tuple[SnapshotStore, str, dict[str, int]]:
-    """Write fact, rollup, summaries (and quarantine) into a new version; switch to it last.
-
-    `fact` holds the fact rows to write (with helper columns when `inherited` is given);
-    `inherited` maps unchanged start years to folders of the previous version.
-    """
-    store = SnapshotStore(spark, wh.snapshots)
-    version = store.begin()
-    laid_out = fact if "start_year" in fact.columns else fact_layout(fact)
-    written_rows, entry = store.write_partitioned(version, FACT_TABLE, laid_out, "start_year", inherited)
-    partitions = {FACT_TABLE: entry}
-    counts: dict[str, int] = {}
-    written = store.read_entry(entry)
-    counts[FACT_TABLE] = written_rows if inherited is None else (fact_rows if fact_rows is not None
-                                                                 else written.count())
-    required = {ROLLUP_TABLE: config_rollup(written, now)}
-    if quarantine is not None:
-        required[QUARANTINE_TABLE] = quarantine
-    summaries = summary_tables(written, now)
-    results = write_tables(store, version, {**required, **summaries})
-    for name, result in results.items():
-        if isinstance(result, Exception):
-            if name in required:
-                raise result
-            log.warning("summary %s skipped: %s", name, result)
-        else:
-            counts[name] = result
-    store.commit(version, counts, partitions)
-    return store, version, counts
-
-
-def data_as_of(observations: DataFrame, fallback: datetime) -> datetime:
-    """Stamp for tables built from `observations`: their latest recorded change, so rebuilding
-    unchanged input publishes identical tables (the run's start when there is none)."""
-    return observations.agg(F.max("modified_date")).first()[0] or fallback
-
-
 def _staged(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     return read_staging(spark, wh.staging, f"{table}_{wh.fact_source}")
 
@@ -243,63 +159,79 @@ def refresh_full(spark: SparkSession, sources: list[Source], column_types: DataF
     try:
         obs, scenes = _staged(spark, wh, "cop_observation"), _staged(spark, wh, "scene")
         fact = build_fact(obs, scenes, DEFAULT_SINCE, join_strategy="merge")
-        store, version, counts = _publish_fact(spark, wh, fact, data_as_of(obs, start),
-                                               dropped_source_rows(obs, scenes, DEFAULT_SINCE))
-        current = store.read(FACT_TABLE, version)
-        mark = next_watermark(current, start).first()[0]
+        store = SnapshotStore(spark, wh.snapshots)
+        version, counts = publish_fact(store, fact_layout(fact), start, dropped_source_rows(obs, scenes, DEFAULT_SINCE))
+        mark = next_watermark(store.read(COUNTS_TABLE, version), start).first()[0]
     except Exception as exc:
         run_log.record("FAILED", "TRANSFORM", start, 0, f"{type(exc).__name__}: {exc}")
         raise
     run_log.record("SUCCESS", "COMPLETE", start, counts[FACT_TABLE], watermark=mark)
-    return current.select(*FACT_COLUMNS)
+    return store.read(FACT_TABLE, version).select(*FACT_COLUMNS)
 
 
-def refresh_incremental(spark: SparkSession, source: Source, column_types: DataFrame, wh: Warehouse,
-                        now: datetime | None = None) -> DataFrame:
-    """Rebuild observations starting at or after the run log's watermark and merge them into the
-    current fact table by observation_id; publish and log COMPLETE with the new watermark.
+def _load(spark: SparkSession, source: Source, column_types: DataFrame, wh: Warehouse, now: datetime | None, changes) -> DataFrame:
+    """Merge the rows that `changes(observations, scenes, runs)` gives into the current fact table,
+    publish the result and log the load.
 
-    Only the start years that gain or lose rows are rewritten: the years of the rebuilt rows
-    and the years where the current table holds rows of rebuilt observations (found from two
-    columns of the current table). Every other year folder of the previous version is reused
-    as it is. Source tables are read directly (the watermark filter reaches the scan), not
-    restaged. Without a published fact table there is nothing to add to, so the load starts from
-    the floor whatever the run log says.
+    `changes` returns the ids of the observations to replace (None: those of the rebuilt rows) and
+    their rebuilt fact rows. Source tables are read directly, not restaged. Without a published fact
+    table all observations are built, whatever the run log says.
     """
     start = now or utc_now()
     run_log = RunLog(spark, wh.run_log)
     try:
         store = SnapshotStore(spark, wh.snapshots)
-        entry = store.partitions(FACT_TABLE) if store.current() is not None else None
-        since = DEFAULT_SINCE if entry is None else read_watermark(run_log.read()).first()[0]
-        obs = conform_types(null_zero_dates(read_source(spark, source, "cop_observation")),
-                            declared_types(column_types, source.name, "cop_observation"))
-        scenes = conform_types(null_zero_dates(read_source(spark, source, "scene")),
-                               declared_types(column_types, source.name, "scene"))
-        # The delta is usually a small slice of observations: adaptive execution may broadcast
-        # it instead of shuffling every scene.
-        delta = with_partition_helpers(build_fact(obs, scenes, since))
-        keys = delta.select("observation_id").distinct()
-        if entry is None:
-            merged, inherited = delta, {}
+        obs, scenes = (conform_types(null_zero_dates(read_source(spark, source, table)), declared_types(column_types, source.name, table))
+                       for table in ("cop_observation", "scene"))
+        dropped = dropped_source_rows(obs, scenes, DEFAULT_SINCE)
+        before = store.current()
+        if before is None or FACT_TABLE not in store.manifest(before):
+            version, counts = publish_fact(store, fact_layout(build_fact(obs, scenes, DEFAULT_SINCE, join_strategy="merge")), start, dropped)
         else:
-            current = store.read(FACT_TABLE)
-            years = (current.select("start_year", "observation_id").join(keys, "observation_id", "left_semi")
-                     .select("start_year").union(delta.select("start_year")).distinct())
-            # One row per calendar year at most.
-            touched = [r[0] for r in years.collect()]
-            names = {HIVE_NULL if y is None else str(y) for y in touched}
-            kept = (current.where(F.col("start_year").isin([y for y in touched if y is not None])
-                                  | (F.col("start_year").isNull() if None in touched else F.lit(False)))
-                    .join(keys, "observation_id", "left_anti"))
-            merged = kept.select(*delta.columns).unionByName(delta)
-            inherited = {v: p for v, p in entry["paths"].items() if v not in names}
-        laid_out = merged.sortWithinPartitions("start_year", "start_date", "observation_id", "obs_key")
-        store, version, counts = _publish_fact(spark, wh, laid_out, data_as_of(obs, start), inherited=inherited)
-        result = store.read(FACT_TABLE, version)
-        mark = next_watermark(result, start).first()[0]
+            keys, rebuilt = changes(obs, scenes, run_log.read())
+            rebuilt = work_table(rebuilt, "rebuilt-fact")
+            keys = rebuilt.select("observation_id").distinct() if keys is None else keys
+            rows, years = replace_observations(store, keys, rebuilt)
+            version, counts = publish_fact(store, rows, start, dropped, before, years)
+        mark = next_watermark(store.read(COUNTS_TABLE, version), start).first()[0]
     except Exception as exc:
         run_log.record("FAILED", "TRANSFORM", start, 0, f"{type(exc).__name__}: {exc}")
         raise
     run_log.record("SUCCESS", "COMPLETE", start, counts[FACT_TABLE], watermark=mark)
-    return result.select(*FACT_COLUMNS)
+    return store.read(FACT_TABLE, version).select(*FACT_COLUMNS)
+
+
+def refresh_incremental(spark: SparkSession, source: Source, column_types: DataFrame, wh: Warehouse,
+                        now: datetime | None = None) -> DataFrame:
+    """Rebuild observations starting at or after the run log's watermark and merge them into the
+    current fact table by observation_id; publish and log COMPLETE with the new watermark.
+
+    Observations that give no row now keep their old ones. The watermark filter reaches the scan of
+    the observations, and adaptive execution may broadcast the few that pass.
+    """
+    def changes(obs: DataFrame, scenes: DataFrame, runs: DataFrame) -> tuple[None, DataFrame]:
+        return None, build_fact(obs, scenes, read_watermark(runs).first()[0])
+
+    return _load(spark, source, column_types, wh, now, changes)
+
+
+def refresh_changed(spark: SparkSession, source: Source, column_types: DataFrame, wh: Warehouse,
+                    now: datetime | None = None) -> DataFrame:
+    """Rebuild every observation whose plan or scenes changed since the last completed load started,
+    however old it is, and merge it into the current fact table.
+
+    A change is an observation row modified or a scene row parsed at or after that time. All fact
+    rows of such an observation are replaced by those that its rows in both tables give now, so late
+    status updates arrive and audit rows go once scenes are there. Only the changed observations and
+    their scenes are joined. Before any completed load everything counts as changed.
+    """
+    def changes(obs: DataFrame, scenes: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        since = last_load_start(runs)
+        recent = lambda rows, time: rows if since is None else rows.where(F.col(time) >= ts_literal(since))
+        ids = recent(obs, "modified_date").select(clean_id(F.col("refobs_id")).alias("observation_id")).union(
+            recent(scenes, "parsed_at").select("observation_id"))
+        keys = work_table(ids.where(F.col("observation_id").isNotNull()).distinct(), "changed-observations")
+        planned = obs.join(keys, clean_id(F.col("refobs_id")) == keys["observation_id"], "left_semi")
+        return keys, build_fact(planned, scenes.join(keys, "observation_id", "left_semi"), DEFAULT_SINCE)
+
+    return _load(spark, source, column_types, wh, now, changes)

@@ -6,6 +6,7 @@ Layout below a snapshot root:
     versions/<version>/_MANIFEST.json  row counts, and for partitioned tables the folder of
                                        every partition (which may belong to an older version)
     _current/<sequence>                pointer files; the highest sequence names the current version
+    _expired/<version>                 versions that can't be read any more, with their unneeded folders
 
 A partitioned table lists one folder per partition value, so a load that changes a few
 partitions writes only those and refers to the unchanged folders of the version before it.
@@ -13,7 +14,8 @@ partitions writes only those and refers to the unchanged folders of the version
 A pointer is written to a hidden temporary name and renamed into place as the last step, so a
 reader either sees the previous pointer or the new complete one. A run that stops midway
 leaves an unreferenced version folder that no reader looks at; the next run takes a new
-version number above every folder it finds. Old versions are kept for readers in flight.
+version number above every folder it finds. Old versions are kept for readers in flight until they
+are told to expire.
 All metadata operations go through the Hadoop FileSystem API, so the same code works on
 HDFS, object stores and local disks. One writer at a time: a second writer's pointer rename
 fails instead of overwriting.
@@ -31,6 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_MANIFEST.json"
+# Spark's folder name for rows whose partition column is NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+# Version folders that this process has made. Only these are ever deleted.
+_made: set[str] = set()
 
 
 class SnapshotStore:
@@ -88,6 +96,7 @@ class SnapshotStore:
         taken = [int(n) for n in self._names("versions") if n.isdigit()]
         version = f"{(max(taken) + 1) if taken else 1:06d}"
         self._fs.mkdirs(self._p("versions", version))
+        _made.add("/".join([self.root, "versions", version]))
         return version
 
     def table_path(self, version: str, table: str) -> str:
@@ -121,16 +130,16 @@ class SnapshotStore:
         return self._manifest(version).get("partitions", {}).get(table)
 
     def commit(self, version: str, row_counts: dict[str, int], partitions: dict[str, dict] | None = None,
-               keep_from: str | None = None) -> None:
+               keep_from: str | None = None, keep: tuple[str, ...] | None = None) -> None:
         """Record the manifest, then switch the current pointer to `version` (the last step).
 
         Tables of the version `keep_from` that weren't written anew stay part of this one where
-        they lie.
+        they lie: all of them, or only those named by `keep`.
         """
         body = {"rows": row_counts, "partitions": partitions or {}, "paths": {}}
         if keep_from is not None:
             old = self._manifest(keep_from)
-            kept = {t: n for t, n in old["rows"].items() if t not in row_counts}
+            kept = {t: n for t, n in old["rows"].items() if t not in row_counts and (keep is None or t in keep)}
             body["rows"] = {**kept, **row_counts}
             body["partitions"].update({t: e for t, e in old["partitions"].items() if t in kept})
             body["paths"] = {t: old.get("paths", {}).get(t, self.table_path(keep_from, t)) for t in kept}
@@ -162,6 +171,8 @@ class SnapshotStore:
         version = version or self.current()
         if version is None:
             raise LookupError(f"nothing published under {self.root}")
+        if self._fs.exists(self._p("_expired", version)):
+            raise LookupError(f"version {version} has expired")
         entry = self.partitions(table, version)
         if entry is None:
             kept = self._manifest(version).get("paths", {})
@@ -174,7 +185,7 @@ class SnapshotStore:
         column, kind = entry["column"], entry["type"]
         parts = [
             self.spark.read.schema(schema).parquet(path).withColumn(
-                column, F.lit(None if value == "__HIVE_DEFAULT_PARTITION__" else value).cast(kind))
+                column, F.lit(None if value == NULL_FOLDER else value).cast(kind))
             for value, path in sorted(entry["paths"].items())
         ]
         if not parts:
@@ -182,6 +193,53 @@ class SnapshotStore:
         return reduce(DataFrame.unionByName, parts)
 
 
+    # -- expiry --------------------------------------------------------------------------
+    def history(self) -> list[tuple[int, str, bool]]:
+        """Every published version in order: its number from 1, the version, whether it has expired."""
+        expired = set(self._names("_expired"))
+        versions = [self._read_text(self._p("_current", f"{n:020d}")).strip() for n in self._pointer_sequences()]
+        return [(number, version, version in expired) for number, version in enumerate(versions, 1)]
+
+    def _folders(self, version: str) -> set[str]:
+        """The folders of a version that hold rows: one per table, or one per partition."""
+        partitioned = self._manifest(version)["partitions"]
+        found = set()
+        for table in self._names("versions", version):
+            if table in partitioned:
+                found |= {f"{self.table_path(version, table)}/{name}" for name in self._names("versions", version, table) if "=" in name}
+            elif table != MANIFEST:
+                found.add(self.table_path(version, table))
+        return found
+
+    def _read_from(self, version: str) -> set[str]:
+        """Every folder that readers of a version need, whichever version wrote it."""
+        body = self._manifest(version)
+        own = {self.table_path(version, t) for t in body["rows"] if t not in body["partitions"]}
+        return own | set(body["paths"].values()) | {path for entry in body["partitions"].values() for path in entry["paths"].values()}
+
+    def expire(self, keep: int = 2) -> list[str]:
+        """Let all but the newest `keep` published versions expire; the current one always stays.
+
+        Folders that a kept version shares stay too. The others are listed in `_expired/<version>` first,
+        which also ends reading that version, and then deleted if this process has made them. Folders of
+        earlier runs are left to whoever owns the storage. Returns the folders that are listed but still
+        there. After a stop midway the next call goes on with the rest.
+        """
+        versions = [version for _, version, _ in self.history()]
+        kept = set(versions[-max(1, keep):])
+        needed = set().union(*[self._read_from(version) for version in kept])
+        left = []
+        for version in sorted(set(versions) - kept):
+            unneeded = sorted(self._folders(version) - needed)
+            self._write_text(self._p("_expired", version), json.dumps(unneeded), True)
+            for folder in unneeded:
+                if "/".join([self.root, "versions", version]) in _made:
+                    self._fs.delete(self._Path(folder), True)
+                else:
+                    left.append(folder)
+        return left
+
+
 def publish_snapshot(store: SnapshotStore, name: str, df: DataFrame,
                      derive: Callable[[DataFrame], dict[str, DataFrame]]) -> DataFrame:
     """Write the table `name` and what `derive` makes of it as a new version, and make it current

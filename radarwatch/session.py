@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Split the partitions of a hot observation although what follows the join could reuse them.
 SPLIT_HOT_KEYS = ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
@@ -57,6 +57,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def work_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once into the shared folder and read it back, so later steps don't compute it again
+    and a lost executor costs a reread only."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop FileSystem of its scheme."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

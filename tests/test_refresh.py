@@ -37,7 +37,9 @@ def test_full_refresh_publishes_and_logs(spark, source_root, tmp_path):
     assert rows_of(first.collect()) == rows_of(expected_fact(spark, source_root).collect())
     store = SnapshotStore(spark, refresh.Warehouse(wh).snapshots)
     v1 = store.current()
-    tables_v1 = {t: rows_of(store.read(t).collect()) for t in ("rc_cache", "snapshot_summary", "cycle_summary")}
+    stamped = ("updated_at", "computed_at")  # the time of the run that built them
+    tables = lambda: {t: rows_of(store.read(t).drop(*stamped).collect()) for t in ("rc_cache", "snapshot_summary", "cycle_summary")}
+    tables_v1 = tables()
     assert log_rows(spark, wh)[seeded:] == [("SUCCESS", "RAW_LOAD"), ("SUCCESS", "COMPLETE")]
     last = refresh.RunLog(spark, refresh.Warehouse(wh).run_log).read().orderBy(F.desc("id")).first()
     assert last.rows_processed == first.count()
@@ -45,8 +47,8 @@ def test_full_refresh_publishes_and_logs(spark, source_root, tmp_path):
     jobs.refresh_full(spark, source_root, wh)
     v2 = store.current()
     assert v2 > v1
-    for t, rows in tables_v1.items():
-        assert rows_of(store.read(t).collect()) == rows, t
+    assert tables() == tables_v1
+    assert store.read("rc_cache").first()["updated_at"] == store.read("snapshot_summary").first()["computed_at"] > last.start_time
     # The previous version stays readable for readers in flight.
     assert store.read(FACT, v1).count() == store.read(FACT, v2).count()
 
