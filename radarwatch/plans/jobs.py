@@ -19,7 +19,7 @@ from radarwatch.functions.timefmt import ts_literal, utc_now
 from radarwatch.functions.geometry import scene_footprint_wkt
 from radarwatch.functions import ids
 from radarwatch.functions import periods
-from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, reports, rollups, runs, search
+from radarwatch.operators import adhoc, export, fact as factops, geo, metrics, reports, rollups, runs, search, timing
 from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans import stored_fact
@@ -367,6 +367,22 @@ def processing_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return reports.processing_turnaround(scenes(spark, root))
 
 
+def scene_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    return reports.scene_shortfall(observations(spark, root), scenes(spark, root))
+
+
+def session_progress(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_progress(fact_table(spark, root), read_table(spark, root, "session_observation"))
+
+
+def command_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return timing.command_conflicts(observations(spark, root))
+
+
+def load_delays(spark: SparkSession, root: str) -> DataFrame:
+    return timing.load_delays(observations(spark, root), scenes(spark, root), run_log_table(spark, root))
+
+
 # -- map -----------------------------------------------------------------------------------
 
 def footprints(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:

@@ -459,6 +459,35 @@ FROM (SELECT scene_end_time, (epoch_us(CASE WHEN regexp_full_match(gen_time, '[0
                                             THEN TRY_CAST(gen_time AS TIMESTAMP) END) - epoch_us(scene_end_time)) / 3.6e9 AS hours FROM scene)
 GROUP BY 1"""
 
+SCENE_SHORTFALL_SQL = """
+SELECT o.id, o.refobs_id, o.cmd_ssar_start_datetime, num_scenes AS planned_scenes, coalesce(n, 0) AS received_scenes, num_scenes - coalesce(n, 0) AS missing_scenes
+FROM cop_observation o LEFT JOIN (
+    SELECT observation_id, count(*) AS n FROM (SELECT DISTINCT observation_id, track, frame FROM scene WHERE track + frame IS NOT NULL) GROUP BY 1
+) s ON s.observation_id = replace(o.refobs_id, 'oid_', '') WHERE num_scenes <> coalesce(n, 0)"""
+
+SESSION_PROGRESS_SQL = with_fact(f"""
+SELECT sess_id, count(*) FILTER (l.observation_id IS NOT NULL) AS linked_observations, count(k.observation_id) AS known_observations,
+       count(*) FILTER (l0) AS l0_completed, coalesce(sum(units), 0)::BIGINT AS units, coalesce(sum(completed), 0)::BIGINT AS completed_units
+FROM (SELECT DISTINCT sess_id, replace(refobs_id, 'oid_', '') AS observation_id FROM session_observation WHERE sess_id IS NOT NULL) l
+LEFT JOIN (SELECT observation_id, bool_or(lower(l0_status) = 'completed') AS l0 FROM fact GROUP BY 1) k USING (observation_id)
+LEFT JOIN (SELECT observation_id, count(*) AS units, count(*) FILTER ({SUCCESS_SQL}) AS completed FROM ({UNITS_SQL.format(keys='', src='fact')}) GROUP BY 1) u USING (observation_id)
+GROUP BY sess_id""")
+
+# Every pair of observations whose commanded times overlap, once.
+COMMAND_CONFLICTS_SQL = """
+WITH o AS (SELECT id, refobs_id, cmd_ssar_start_datetime, cmd_ssar_end_datetime, (cmd_ssar_start_datetime, id) AS place
+           FROM cop_observation WHERE cmd_ssar_end_datetime > cmd_ssar_start_datetime)
+SELECT o.id, o.refobs_id, o.cmd_ssar_start_datetime, o.cmd_ssar_end_datetime, count(*) AS conflicts, max(e.cmd_ssar_end_datetime) AS busy_until,
+       first(e.id ORDER BY e.cmd_ssar_end_datetime DESC, e.id) AS blocked_by
+FROM o JOIN o e ON e.place < o.place AND e.cmd_ssar_end_datetime > o.cmd_ssar_start_datetime GROUP BY ALL"""
+
+LOAD_DELAYS_SQL = """
+WITH change AS (SELECT 'cop_observation' AS source, id, modified_date AS t FROM cop_observation UNION ALL SELECT 'scene', id, parsed_at FROM scene),
+     first_load AS (SELECT t, min(r.id) AS run_id FROM (SELECT DISTINCT t FROM change) LEFT JOIN etl_runs r
+                    ON r.status = 'SUCCESS' AND r.phase = 'COMPLETE' AND r.start_time > t GROUP BY t)
+SELECT source, c.id AS row_id, t AS changed_at, run_id, end_time AS loaded_at, (epoch_us(end_time) - epoch_us(t)) / 3.6e9 AS wait_hours
+FROM change c JOIN first_load USING (t) LEFT JOIN etl_runs r ON r.id = run_id"""
+
 
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name, with the jobs' default parameters."""
@@ -487,6 +516,10 @@ def reference_queries() -> dict[str, str]:
         "refresh_full": REFRESH_FULL_SQL,
         "refresh_incremental": REFRESH_INCREMENTAL_SQL,
         "archive_old_years": ARCHIVE_OLD_YEARS_SQL,
+        "scene_shortfall": SCENE_SHORTFALL_SQL,
+        "session_progress": SESSION_PROGRESS_SQL,
+        "command_conflicts": COMMAND_CONFLICTS_SQL,
+        "load_delays": LOAD_DELAYS_SQL,
         "refresh_restart_after_stop": REFRESH_RESTART_AFTER_STOP_SQL,
         "latest_run": LATEST_RUN_SQL,
         "etl_status": ETL_STATUS_SQL,
