@@ -81,3 +81,39 @@ def unwrap_longitudes(vertices: Column) -> Column:
         return F.struct(out.alias("out"), F.coalesce(shifted, p).alias("prev"))
 
     return F.aggregate(vertices, init, step, lambda acc: acc["out"])
+
+
+def _micro(degrees: Column) -> Column:
+    """Degrees as whole millionths, so that comparisons are exact."""
+    return F.round(degrees * 1e6).cast("bigint")
+
+
+def touches_box(vertices: Column, west: float, south: float, east: float, north: float) -> Column:
+    """Whether a ring or the area in it shares a point with a box of longitudes and latitudes, borders included.
+
+    `vertices` is an unwrapped ring that ends where it began; `east` may lie beyond 180. Longitudes that
+    differ by whole turns are the same place, so the box is tried at every turn the ring reaches. Either an
+    edge of the ring meets the box, or the ring encloses all of it and with it one corner.
+    """
+    turn = 360_000_000
+    west, south, east, north = (round(v * 1_000_000) for v in (west, south, east, north))
+    points = F.transform(vertices, lambda v: F.struct(_micro(v["lon"]).alias("x"), _micro(v["lat"]).alias("y")))
+    edges = F.transform(F.sequence(F.lit(1), F.size(vertices) - 1), lambda i: F.struct(F.get(points, i - 1).alias("a"), F.get(points, i).alias("b")))
+    side = lambda e, x, y: (e["b"]["x"] - e["a"]["x"]) * (F.lit(y) - e["a"]["y"]) - (e["b"]["y"] - e["a"]["y"]) * (x - e["a"]["x"])
+
+    def meets(e: Column, shift: Column) -> Column:
+        low, high = F.lit(west) + shift, F.lit(east) + shift
+        sides = F.array(*[F.signum(side(e, x, y)) for x in (low, high) for y in (south, north)])
+        return ((F.least(e["a"]["x"], e["b"]["x"]) <= high) & (F.greatest(e["a"]["x"], e["b"]["x"]) >= low)
+                & (F.least(e["a"]["y"], e["b"]["y"]) <= north) & (F.greatest(e["a"]["y"], e["b"]["y"]) >= south)
+                & (F.array_min(sides) <= 0) & (F.array_max(sides) >= 0))
+
+    def encloses(shift: Column) -> Column:
+        # A ray from the corner to the east crosses the ring an odd number of times.
+        crossed = lambda e: ((e["a"]["y"] > south) != (e["b"]["y"] > south)) & ((side(e, F.lit(west) + shift, south) > 0) == (e["b"]["y"] > e["a"]["y"]))
+        return F.size(F.filter(edges, crossed)) % 2 == 1
+
+    xs = F.transform(points, lambda p: p["x"])
+    first, last = F.ceil((F.array_min(xs) - east) / turn), F.floor((F.array_max(xs) - west) / turn)
+    shifts = F.when(first <= last, F.transform(F.sequence(first, last), lambda k: k * turn))
+    return F.coalesce(F.exists(shifts, lambda shift: F.exists(edges, lambda e: meets(e, shift)) | encloses(shift)), F.lit(False))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radarwatch.functions.geometry import unwrap_longitudes as unwrap_array
-from radarwatch.functions.geometry import wkt_vertices
+from radarwatch.functions.geometry import touches_box, wkt_vertices
 from radarwatch.operators.filters import apply_filters
 
 
@@ -62,3 +62,43 @@ def map_polygons(fact: DataFrame, filters: Mapping[str, str] | None = None) -> D
         "observation_id", "wkt_polygon",
         unwrap_array(wkt_vertices(F.col("wkt_polygon"))).alias("vertices"),
     )
+
+
+# -- footprints by map cell ------------------------------------------------------------------
+
+CELL_DEGREES = 10
+CELLS_AROUND = 360 // CELL_DEGREES
+
+
+def footprint_cells(fact: DataFrame) -> DataFrame:
+    """Every footprint of every tile with the map cells that its box of longitudes and latitudes touches.
+
+    One row per cell and distinct footprint of an observation. `cell` counts cells from west to east and
+    from south to north, the same for longitudes that differ by whole turns; store the table by it.
+    """
+    tiles = fact.select("observation_id", "wkt_polygon").where("wkt_polygon is not null").distinct()
+    ring = unwrap_array(wkt_vertices(F.col("wkt_polygon")))
+    ranged = tiles.withColumn("ring", ring)
+    for axis in ("lon", "lat"):
+        values = F.transform("ring", lambda v: v[axis])
+        low, high = F.floor(F.array_min(values) / CELL_DEGREES), F.floor(F.array_max(values) / CELL_DEGREES)
+        # A ring around the whole globe touches every column of cells once.
+        ranged = ranged.withColumn(axis, F.explode(F.sequence(low, F.least(high, low + CELLS_AROUND - 1))))
+    return ranged.select((F.col("lat") * CELLS_AROUND + F.pmod("lon", F.lit(CELLS_AROUND))).cast("int").alias("cell"), "observation_id", "wkt_polygon")
+
+
+def cells_of(west: float, south: float, east: float, north: float) -> list[int]:
+    """The map cells of a section; `east` may lie beyond 180."""
+    low, high = int(west // CELL_DEGREES), int(east // CELL_DEGREES)
+    columns = {x % CELLS_AROUND for x in range(low, min(high, low + CELLS_AROUND - 1) + 1)}
+    return sorted(y * CELLS_AROUND + x for y in range(int(south // CELL_DEGREES), int(north // CELL_DEGREES) + 1) for x in columns)
+
+
+def footprints_in_view(cells: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
+    """The distinct footprints that touch a map section, from `footprint_cells`.
+
+    If `west` is greater than `east` the section crosses the date line. Only the section's cells are read.
+    """
+    east = east + 360 if west > east else east
+    near = cells.where(F.col("cell").isin(cells_of(west, south, east, north))).select("observation_id", "wkt_polygon").distinct()
+    return near.where(touches_box(unwrap_array(wkt_vertices(F.col("wkt_polygon"))), west, south, east, north))

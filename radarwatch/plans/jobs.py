@@ -191,6 +191,19 @@ def paginate(spark: SparkSession, root: str, page: int | str = 3, size: int = PA
     return search.paginate(fact_table(spark, root), page, size)
 
 
+def search_page_index(spark: SparkSession, root: str, size: int = PAGE_SIZE, index: str | None = None) -> DataFrame:
+    """Where each page of the unfiltered search begins. The index is written to the folder `index` (a
+    fresh one by default), from which `open_page` finds a page."""
+    path = index or work_dir(spark, "page_index")
+    search.page_index(fact_table(spark, root), size).write.parquet(path)
+    return spark.read.parquet(path).drop("skip")
+
+
+def open_page(spark: SparkSession, root: str, index: str, page: int | str = 1) -> DataFrame:
+    """The rows of one page, found through an index that `search_page_index` wrote for the same table."""
+    return search.open_page(fact_table(spark, root), spark.read.parquet(index), page)
+
+
 def page_info(spark: SparkSession, root: str, filters: dict[str, str] | None = None) -> DataFrame:
     return search.page_info(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters)
 
@@ -401,6 +414,16 @@ def map_polygons(spark: SparkSession, root: str, filters: dict[str, str] | None
     return geo.map_polygons(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters)
 
 
+def footprints_in_view(spark: SparkSession, root: str, west: float = 170, south: float = -60, east: float = -170, north: float = 60,
+                       cells: str | None = None) -> DataFrame:
+    """Footprints that touch a map section. They are read from the cells stored in the folder `cells`,
+    which is written first if it doesn't exist (a fresh folder by default)."""
+    path = cells or work_dir(spark, "footprint_cells")
+    if not path_exists(spark, path):
+        geo.footprint_cells(fact_table(spark, root)).hint("rebalance", "cell").write.partitionBy("cell").parquet(path)
+    return geo.footprints_in_view(spark.read.parquet(path), west, south, east, north)
+
+
 # -- run log -------------------------------------------------------------------------------
 
 def run_log_table(spark: SparkSession, root: str) -> DataFrame:

@@ -473,6 +473,10 @@ LEFT JOIN (SELECT observation_id, bool_or(lower(l0_status) = 'completed') AS l0
 LEFT JOIN (SELECT observation_id, count(*) AS units, count(*) FILTER ({SUCCESS_SQL}) AS completed FROM ({UNITS_SQL.format(keys='', src='fact')}) GROUP BY 1) u USING (observation_id)
 GROUP BY sess_id""")
 
+SEARCH_PAGE_INDEX_SQL = with_fact(f"""
+SELECT (n - 1) // 50 + 1 AS page, least(50, total - n + 1) AS rows, cmd_ssar_start_datetime, observation_id, product_name, track, frame, obs_key, product_workorder_id
+FROM (SELECT *, row_number() OVER (ORDER BY {SEARCH_ORDER_SQL}) AS n, count(*) OVER () AS total FROM fact) WHERE n % 50 = 1""")
+
 # Every pair of observations whose commanded times overlap, once.
 COMMAND_CONFLICTS_SQL = """
 WITH o AS (SELECT id, refobs_id, cmd_ssar_start_datetime, cmd_ssar_end_datetime, (cmd_ssar_start_datetime, id) AS place
@@ -516,6 +520,7 @@ def reference_queries() -> dict[str, str]:
         "refresh_full": REFRESH_FULL_SQL,
         "refresh_incremental": REFRESH_INCREMENTAL_SQL,
         "archive_old_years": ARCHIVE_OLD_YEARS_SQL,
+        "search_page_index": SEARCH_PAGE_INDEX_SQL,
         "scene_shortfall": SCENE_SHORTFALL_SQL,
         "session_progress": SESSION_PROGRESS_SQL,
         "command_conflicts": COMMAND_CONFLICTS_SQL,
