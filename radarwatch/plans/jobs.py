@@ -24,7 +24,7 @@ from radarwatch.operators import filters as filterops
 from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans import stored_fact
 from radarwatch.plans.snapshots import SnapshotStore
-from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, PAGE_SIZE
+from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, ID_COLUMNS, PAGE_SIZE
 from radarwatch.session import SPLIT_HOT_KEYS, path_exists, work_dir
 from radarwatch.sources import staging
 from radarwatch.sources import tables as sourcetables
@@ -191,6 +191,17 @@ def paginate(spark: SparkSession, root: str, page: int | str = 3, size: int = PA
     return search.paginate(fact_table(spark, root), page, size)
 
 
+def find_by_id(spark: SparkSession, root: str, lookups: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Fact rows by exact ids, each lookup a column and an id (by default the smallest id of each column).
+    A snapshot is searched where it lies; the fact table of source tables is stored first."""
+    store = published(spark, root)
+    fact = store.read(stored_fact.FACT_TABLE) if store else write_fact(spark, root)
+    if lookups is None:
+        smallest = fact.agg(*[F.min(c).alias(c) for c in ID_COLUMNS]).first().asDict()
+        lookups = [(column, value) for column, value in smallest.items() if value is not None]
+    return search.find_by_id(fact, lookups)
+
+
 def search_page_index(spark: SparkSession, root: str, size: int = PAGE_SIZE, index: str | None = None) -> DataFrame:
     """Where each page of the unfiltered search begins. The index is written to the folder `index` (a
     fresh one by default), from which `open_page` finds a page."""

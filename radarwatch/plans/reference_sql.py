@@ -9,7 +9,7 @@ two. The parameters are those the jobs use by default.
 from __future__ import annotations
 
 from radarwatch.operators.fact import fact_reference_sql
-from radarwatch.schema import FACT_COLUMNS, PRODUCTS
+from radarwatch.schema import FACT_COLUMNS, ID_COLUMNS, PRODUCTS
 
 FLOOR = "1999-12-31 23:55:00"
 FACT_SQL = fact_reference_sql(FLOOR)
@@ -477,6 +477,9 @@ SEARCH_PAGE_INDEX_SQL = with_fact(f"""
 SELECT (n - 1) // 50 + 1 AS page, least(50, total - n + 1) AS rows, cmd_ssar_start_datetime, observation_id, product_name, track, frame, obs_key, product_workorder_id
 FROM (SELECT *, row_number() OVER (ORDER BY {SEARCH_ORDER_SQL}) AS n, count(*) OVER () AS total FROM fact) WHERE n % 50 = 1""")
 
+FIND_BY_ID_SQL = with_fact(" UNION ALL ".join(
+    f"SELECT '{c}' AS lookup_column, {c} AS lookup_id, * FROM fact WHERE {c} = (SELECT min({c}) FROM fact)" for c in ID_COLUMNS))
+
 # Every pair of observations whose commanded times overlap, once.
 COMMAND_CONFLICTS_SQL = """
 WITH o AS (SELECT id, refobs_id, cmd_ssar_start_datetime, cmd_ssar_end_datetime, (cmd_ssar_start_datetime, id) AS place
@@ -520,6 +523,7 @@ def reference_queries() -> dict[str, str]:
         "refresh_full": REFRESH_FULL_SQL,
         "refresh_incremental": REFRESH_INCREMENTAL_SQL,
         "archive_old_years": ARCHIVE_OLD_YEARS_SQL,
+        "find_by_id": FIND_BY_ID_SQL,
         "search_page_index": SEARCH_PAGE_INDEX_SQL,
         "scene_shortfall": SCENE_SHORTFALL_SQL,
         "session_progress": SESSION_PROGRESS_SQL,

@@ -27,7 +27,7 @@ from radarwatch.operators.fact import build_fact, dropped_source_rows
 from radarwatch.operators.runs import last_load_start, next_watermark, read_watermark, run_record
 from radarwatch.plans.snapshots import SnapshotStore
 from radarwatch.plans.stored_fact import (
-    COUNTS_TABLE, FACT_TABLE, fact_layout, publish_fact, replace_observations, summary_tables, write_tables,
+    COUNTS_TABLE, FACT_TABLE, FILE_OPTIONS, fact_layout, publish_fact, replace_observations, summary_tables, write_tables,
 )
 from radarwatch.session import path_exists, work_table
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, RUN_LOG_SCHEMA
@@ -47,7 +47,7 @@ def write_fact(fact: DataFrame, path: str) -> int:
     """Write the fact table below `path`, partitioned by start_year; returns the rows written."""
     seen = Observation("fact_rows")
     (fact_layout(fact).observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.partitionBy("start_year").parquet(path))
+     .write.options(**FILE_OPTIONS).partitionBy("start_year").parquet(path))
     return int(seen.get["rows"])
 
 

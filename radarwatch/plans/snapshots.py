@@ -102,21 +102,22 @@ class SnapshotStore:
     def table_path(self, version: str, table: str) -> str:
         return "/".join([self.root, "versions", version, table])
 
-    def write(self, version: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
+    def write(self, version: str, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              options: dict[str, str] | None = None) -> int:
         """Write one table of a version that is not yet published; returns its row count."""
         seen = Observation(f"{table}_{version}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(version, table))
         return int(seen.get["rows"])
 
     def write_partitioned(self, version: str, table: str, df: DataFrame, column: str,
-                          inherited: dict[str, str] | None = None) -> tuple[int, dict]:
+                          inherited: dict[str, str] | None = None, options: dict[str, str] | None = None) -> tuple[int, dict]:
         """Write `df` partitioned by `column` into `version`; returns (rows written, partition
         entry for `commit`). `inherited` maps partition values to folders of an older version
         that stay part of the table unchanged (values written now replace them)."""
-        rows = self.write(version, table, df, [column])
+        rows = self.write(version, table, df, [column], options)
         prefix = column + "="
         written = {n[len(prefix):]: self.table_path(version, table) + "/" + n
                    for n in self._names("versions", version, table) if n.startswith(prefix)}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from radarwatch.operators.rollups import (ROWS, config_rollup, cycle_summary, fact_counts, product_status_breakdown,
                                           snapshot_summary)
 from radarwatch.plans.snapshots import NULL_FOLDER, SnapshotStore
-from radarwatch.schema import FACT_COLUMNS
+from radarwatch.schema import FACT_COLUMNS, ID_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,11 @@ ROLLUP_TABLE = "rc_cache"
 QUARANTINE_TABLE = "dropped_source_rows"
 SUMMARIES = ("snapshot_summary", "product_status_breakdown", "cycle_summary")
 
+# Files of fact rows carry a Bloom filter per id column with many values, so that a search for an exact id
+# skips the row groups without it. Columns with few values have dictionaries that serve as well.
+FILE_OPTIONS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(4 << 20),
+                **{f"parquet.bloom.filter.enabled#{c}": "true" for c in ID_COLUMNS}}
+
 
 def with_partition_helpers(fact: DataFrame) -> DataFrame:
     """The fact columns plus `start_year` and `start_date` of the commanded start."""
@@ -125,12 +130,12 @@ def publish_fact(store: SnapshotStore, fact: DataFrame, now: datetime, quarantin
         archived = F.coalesce(F.col("start_year").cast("string"), F.lit(NULL_FOLDER)).isin(*archive["paths"])
         if years & set(archive["paths"]):
             cold = SnapshotStore(store.spark, archive["root"])
-            _, entry = cold.write_partitioned(cold.begin(), FACT_TABLE, fact.where(archived), "start_year", others(ARCHIVE_TABLE))
+            _, entry = cold.write_partitioned(cold.begin(), FACT_TABLE, fact.where(archived), "start_year", others(ARCHIVE_TABLE), FILE_OPTIONS)
             archive = {**entry, "root": archive["root"]}
         partitions[ARCHIVE_TABLE] = archive
         fact = fact.where(~archived)
 
-    _, partitions[FACT_TABLE] = store.write_partitioned(version, FACT_TABLE, fact, "start_year", others(FACT_TABLE))
+    _, partitions[FACT_TABLE] = store.write_partitioned(version, FACT_TABLE, fact, "start_year", others(FACT_TABLE), FILE_OPTIONS)
     stored = {year for entry in partitions.values() for year in entry["paths"]}
     counted = others(COUNTS_TABLE)
     fresh = None
@@ -195,7 +200,7 @@ def archive_years(store: SnapshotStore, archive_root: str, first_live_year: int,
         return before
     cold = SnapshotStore(store.spark, archive_root)
     rows = store.read_entry(old).sortWithinPartitions("start_year", "start_date", "observation_id", "obs_key")
-    _, entry = cold.write_partitioned(cold.begin(), FACT_TABLE, rows, "start_year", archive["paths"] if archive else None)
+    _, entry = cold.write_partitioned(cold.begin(), FACT_TABLE, rows, "start_year", archive["paths"] if archive else None, FILE_OPTIONS)
     version = store.begin()
     partitions = {FACT_TABLE: _some_years(fact, lambda year: not is_old(year)), COUNTS_TABLE: counts, ARCHIVE_TABLE: {**entry, "root": archive_root}}
     _publish_derived(store, version, partitions, now, None, keep_from=before)

@@ -52,6 +52,9 @@ FACT_SCHEMA = T.StructType(
 
 FACT_COLUMNS: tuple[str, ...] = tuple(f.name for f in FACT_SCHEMA.fields)
 
+# Columns in which fact rows are looked up by an exact id.
+ID_COLUMNS: tuple[str, ...] = ("observation_id", "obs_key", "datatake_id", "ssar_config_id", "masterwork_order_id", "product_workorder_id")
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

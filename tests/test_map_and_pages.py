@@ -1,4 +1,4 @@
-"""Footprints in a map section against a plain test of every polygon, and pages found through an index."""
+"""Footprints in a map section against a plain test of every polygon; pages and rows found without a full read."""
 
 import random
 import re
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from radarwatch.operators import geo, search
 from radarwatch.plans import jobs, refresh
+from radarwatch.schema import FACT_SCHEMA
 from tests.compare import rows_of
 
 
@@ -110,3 +111,34 @@ def test_a_deep_page_reads_its_range_of_start_times(spark, data_dir, tmp_path):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert re.search(r"PartitionFilters: \[[^]]*start_year#", plan)
     assert "LessThanOrEqual(cmd_ssar_start_datetime" in plan and "GreaterThanOrEqual(cmd_ssar_start_datetime" in plan
+
+
+def rows_scanned(df):
+    """Rows that a query's scans gave, after row groups were skipped."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if "AdaptiveSparkPlan" in node.getClass().getName():
+            node = node.finalPhysicalPlan()
+        if "FileSourceScan" in node.getClass().getName():
+            total += node.metrics().apply("numOutputRows").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def test_an_id_is_found_in_few_row_groups(spark, tmp_path):
+    """Work orders in random order, too many for dictionaries, over 20 files."""
+    empty = spark.createDataFrame([], FACT_SCHEMA)
+    ids = spark.range(0, 400_000, 1, 20).select(F.concat(F.lit("WO-"), F.xxhash64("id")).alias("product_workorder_id"),
+                                                F.lit("2026-01-01 00:00:00").cast("timestamp_ntz").alias("cmd_ssar_start_datetime"))
+    path = str(tmp_path / "fact")
+    refresh.write_fact(empty.unionByName(ids, allowMissingColumns=True), path)
+    stored = spark.read.parquet(path)
+    wanted = stored.first()["product_workorder_id"]
+    found = search.find_by_id(stored, [("product_workorder_id", wanted)] * 2)
+    assert found.count() == 1 and rows_scanned(found) <= 60_000
+    assert search.find_by_id(stored, [("product_workorder_id", wanted.lower()), ("obs_key", "%")]).count() == 0
+    assert search.find_by_id(stored, []).count() == 0
+    with pytest.raises(ValueError):
+        search.find_by_id(stored, [("l0_status", "Completed")])
