@@ -21,6 +21,9 @@ BLOCKED_KEYWORDS: tuple[str, ...] = (
     "replace", "copy", "vacuum", "analyze", "reindex",
 )
 
+# Tables that statements run over.
+FACT_VIEW, ROLLUP_VIEW = "analytic_table", "rc_cache"
+
 # The only tables a screened statement may name after FROM or JOIN.
 ALLOWED_TABLES: tuple[str, ...] = ("analytic_table", "rc_cache", "public.analytic_table", "public.rc_cache")
 

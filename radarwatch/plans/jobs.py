@@ -25,7 +25,7 @@ from radarwatch.plans import refresh as refresh_plan
 from radarwatch.plans import stored_fact
 from radarwatch.plans.snapshots import SnapshotStore
 from radarwatch.schema import DEFAULT_SINCE, FACT_COLUMNS, ID_COLUMNS, PAGE_SIZE
-from radarwatch.session import SPLIT_HOT_KEYS, path_exists, work_dir
+from radarwatch.session import SPLIT_HOT_KEYS, path_exists, work_dir, work_table
 from radarwatch.sources import staging
 from radarwatch.sources import tables as sourcetables
 from radarwatch.sources.tables import Source, read_table
@@ -75,7 +75,7 @@ def current_rollup(spark: SparkSession, root: str) -> DataFrame:
     if (store := published(spark, root)) is not None:
         return store.read(stored_fact.ROLLUP_TABLE)
     rollup = rollups.config_rollup(fact_table(spark, root), data_as_of(spark, root))
-    return spark.read.parquet(_checkpoint(rollup, spark, "rollup"))
+    return work_table(rollup, "rollup")
 
 
 def data_as_of(spark: SparkSession, root: str) -> datetime:
@@ -260,7 +260,7 @@ def dashboard_analytics(spark: SparkSession, root: str, filters: dict[str, str]
                         csv_path: str | None = None) -> DataFrame:
     """KPIs over the filtered fact table; also written as the Metric/Value CSV."""
     kpis = metrics.summary_kpis(filterops.apply_filters(fact_table(spark, root), EXAMPLE_FILTERS if filters is None else filters))
-    written = spark.read.parquet(_checkpoint(kpis, spark, "kpis"))
+    written = work_table(kpis, "kpis")
     export.export_summary_csv(written, csv_path or work_dir(spark, "analytics_csv"))
     return written
 
@@ -546,7 +546,7 @@ def verify_snapshot(spark: SparkSession, root: str, snapshot_root: str) -> DataF
     """Compare each table of the current snapshot with what the sources below `root` give now."""
     store = SnapshotStore(spark, snapshot_root)
     version, now = store.current(), data_as_of(spark, root)
-    fact = spark.read.parquet(_checkpoint(fact_table(spark, root), spark, "expected_fact"))
+    fact = work_table(fact_table(spark, root), "expected_fact")
     expected = {stored_fact.FACT_TABLE: fact, stored_fact.ROLLUP_TABLE: rollups.config_rollup(fact, now), **stored_fact.summary_tables(fact, now)}
     stored = store.manifest(version)
     checks = [reports.compare_tables(store.read(name, version) if name in stored else None, table).select(
@@ -666,22 +666,33 @@ def screen_sql(spark: SparkSession, root: str) -> DataFrame:
     return adhoc.screen_sql(read_table(spark, root, "sql_candidates"))
 
 
-def _adhoc_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {"analytic_table": fact_table(spark, root), "rc_cache": current_rollup(spark, root)}
+def _adhoc_views(spark: SparkSession, root: str, needs_rollup: bool, many: bool) -> dict[str, DataFrame]:
+    """The tables that statements may name. The fact table of source tables is built once: inside the
+    query of a single statement, else stored first. A rollup is made, from it, only if it is needed."""
+    fact = fact_table(spark, root)
+    if published(spark, root) is None and (needs_rollup or many):
+        fact = work_table(fact, "fact")
+    if not needs_rollup:
+        return {adhoc.FACT_VIEW: fact}
+    stored = published(spark, root) is not None
+    return {adhoc.FACT_VIEW: fact, adhoc.ROLLUP_VIEW: current_rollup(spark, root) if stored else work_table(
+        rollups.config_rollup(fact, data_as_of(spark, root)), "rollup")}
 
 
 def run_select(spark: SparkSession, root: str,
                sql: str = "SELECT observation_id, product_name, product_status FROM analytic_table",
                max_rows: int = adhoc.DEFAULT_MAX_ROWS) -> DataFrame:
-    return adhoc.run_select(spark, sql, _adhoc_views(spark, root), max_rows)
+    return adhoc.run_select(spark, sql, _adhoc_views(spark, root, adhoc.ROLLUP_VIEW in sql.lower(), many=False), max_rows)
 
 
 def ai_query(spark: SparkSession, root: str, max_rows: int = adhoc.DEFAULT_MAX_ROWS) -> DataFrame:
     """Screen every generated statement and run each distinct valid one (at most `max_rows`
     rows each) over the fact table and rollup; one JSON row per result row, keyed by the
     candidates that produced the statement."""
-    return adhoc.answer_candidates(spark, read_table(spark, root, "sql_candidates"), _adhoc_views(spark, root),
-                                   work_dir(spark, "answers"), max_rows)
+    candidates = read_table(spark, root, "sql_candidates")
+    names_rollup = F.col("is_valid") & F.lower("sql").contains(adhoc.ROLLUP_VIEW)
+    views = _adhoc_views(spark, root, not adhoc.screen_sql(candidates).where(names_rollup).isEmpty(), many=True)
+    return adhoc.answer_candidates(spark, candidates, views, work_dir(spark, "answers"), max_rows)
 
 
 def example_distinct_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -700,17 +711,6 @@ def example_product_names(spark: SparkSession, root: str) -> DataFrame:
     return adhoc.example_product_names(fact_table(spark, root))
 
 
-# -- helpers -------------------------------------------------------------------------------
-
-def _checkpoint(df: DataFrame, spark: SparkSession, purpose: str) -> str:
-    """Write `df` as a work table in the shared folder (a lineage cut) and return its path."""
-    path = work_dir(spark, purpose)
-    df.write.parquet(path)
-    return path
-
-
-
-
 # -- streaming -----------------------------------------------------------------------------
 
 def _observation_scene_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None):

@@ -71,3 +71,12 @@ def test_ai_query_runs_each_valid_statement_once(spark, data_dir):
     if names:
         assert [n["product_name"] for n in sorted(names, key=lambda d: (d["product_name"] is None, d["product_name"] or ""))][:8] == \
             sorted(["RIFG", "RUNW", "GCOV", "GSLC", "RSLC", "GOFF", "GUNW", "ROFF"])
+
+
+def test_sources_are_joined_once_however_many_tables_a_statement_names(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    plan = lambda sql: jobs.run_select(spark, root, sql)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan("SELECT count(*) FROM analytic_table").count("Join Inner") == 1
+    for sql in ("SELECT * FROM rc_cache", "SELECT 1 FROM analytic_table a JOIN rc_cache r ON a.ssar_config_id = r.rc_id"):
+        assert "cop_observation" not in plan(sql) and "corner1_lat" not in plan(sql)
+    assert jobs.run_select(spark, root, "SELECT * FROM rc_cache", 9999).count() == jobs.config_rollup(spark, root).count()
