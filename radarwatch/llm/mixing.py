@@ -41,7 +41,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levels = limited.withColumn("level", left / weight_left)
     # The first source that doesn't reach its limit sets the level for itself and all after it.
-    level = F.min(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
+    place = F.row_number().over(rising)
+    levels = levels.withColumn("place", place)
+    level = F.min(F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.struct("place", "level"))).over(everything)["level"]
     target = F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit")))
     return levels.select("source", "source_size", target.alias("target"))
 
@@ -100,10 +102,12 @@ def repeat_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     cuts = taken.where("size > 0").groupBy("source").agg(
         F.min(epochs).alias("epochs"), F.max(F.struct(F.round(F.col("taken") / F.col("size")).alias("copies"), "key")).alias("last"))
     cuts = keep(cuts.select(F.col("source").alias("cut_source"), "epochs", F.when(F.col("last.copies") > F.col("epochs"), F.col("last.key")).alias("cut_key")), "mix-cuts")
-    copies = F.col("epochs") + F.coalesce(random_key(seed) <= F.col("cut_key"), F.lit(False)).cast("long")
+    copies = F.col("epochs") + F.coalesce(F.col("key") <= F.col("cut_key"), F.lit(False)).cast("long")
     has_words = F.length(F.translate(F.coalesce("text", F.lit("")), WORD_BREAKS, "")) > 0
-    cut = docs.where(has_words).join(cuts, F.col("source").eqNullSafe(F.col("cut_source")))
-    return cut.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("copy")).drop("copy")
+    # Whole rows travel as one value, so no column of theirs can clash with those used here.
+    whole = docs.where(has_words).select(F.struct("*").alias("document"), random_key(seed).alias("key"))
+    cut = whole.join(cuts, F.col("document.source").eqNullSafe(F.col("cut_source")))
+    return cut.select("document", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
