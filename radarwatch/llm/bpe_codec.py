@@ -45,12 +45,13 @@ class Codec(dict):
     As a dictionary it holds the packed ids of text chunks met so far (spaces and what follows).
     """
 
-    def __init__(self, tokenizer_file: str, encodes: bool = True, max_entries: int = 1 << 17):
+    def __init__(self, tokenizer_file: str, encodes: bool = True, max_entries: int = 1 << 18):
         super().__init__()
         with open(local_path(tokenizer_file), encoding="utf-8") as file:
             spec = json.load(file)
         self._check(spec, tokenizer_file)
-        self.max_entries = max_entries
+        self.room = max_entries // 2  # for chunks, and as many that were in use before them
+        self.older: dict[str, bytes] = {}
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         spell = {token: bytes(letters[c] for c in token) for token in vocab}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -74,8 +75,14 @@ class Codec(dict):
         vocab = model["vocab"]
         self.matches = ahocorasick.Automaton()
         for token, i in vocab.items():
-            self.matches.add_word(spell[token].decode("latin-1"), (i, len(spell[token])))
+            self.matches.add_word(spell[token].decode("latin-1"), i)
         self.matches.make_automaton()
+        # Each token's size, and the longest other token that it begins with (-1: none).
+        ids = {spelled: vocab[token] for token, spelled in spell.items()}
+        self.sizes = np.diff(self.offsets).tolist()
+        self.shorter = [-1] * len(self.sizes)
+        for spelled, i in ids.items():
+            self.shorter[i] = next((ids[spelled[:n]] for n in range(len(spelled) - 1, 0, -1) if spelled[:n] in ids), -1)
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.rank, self.parts, self.born = {}, {}, {}
@@ -84,7 +91,7 @@ class Codec(dict):
             self.rank[pair] = rank
             self.parts.setdefault(whole, pair)
             self.born.setdefault(whole, rank)
-        self.fits = lru_cache(1 << 16)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
 
         self.chunks = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         self.pieces = regex.compile(PIECES.replace(r"[^\s", f"[^{SPACES}").replace(r"\s", f"[{SPACES}]").replace(r"\S", f"[^{SPACES}]")).findall
@@ -120,35 +127,34 @@ class Codec(dict):
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of a piece the pre-tokenizer doesn't split further."""
         text = piece.encode().decode("latin-1")
-        starts: list[list[tuple[int, int]]] = [[] for _ in text]
-        for last, token in self.matches.iter(text):
-            starts[last + 1 - token[1]].append(token)  # shorter tokens come first
+        longest = self.matches.iter_long
         ids: list[int] = []
-        tried: list[int] = []  # for each id, the place in its start's list
         dead, at, end = set(), 0, len(text)
-        choice = len(starts[0]) - 1
+        token = next(longest(text))[1]
         while at < end:
-            options = starts[at]
-            while choice >= 0:
-                token, size = options[choice]
-                if at + size not in dead and (not ids or self.fits(ids[-1], token)):
-                    break
-                choice -= 1
-            if choice >= 0:
+            while token >= 0 and (at + self.sizes[token] in dead or (ids and not self.fits(ids[-1], token))):
+                token = self.shorter[token]
+            if token >= 0:
                 ids.append(token)
-                tried.append(choice)
-                at += size
-                choice = len(starts[at]) - 1 if at < end else 0
+                at += self.sizes[token]
+                if at < end:
+                    token = next(longest(text, at))[1]
             else:
                 dead.add(at)
-                token, choice = ids.pop(), tried.pop()
-                at -= int(self.offsets[token + 1] - self.offsets[token])
+                at -= self.sizes[ids[-1]]
+                token = self.shorter[ids.pop()]
         return ids
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.max_entries:
+        if len(self) >= self.room:
+            self.older = dict(self)
             self.clear()
-        packed = self[chunk] = array("I", [i for p in self.pieces(chunk) for i in self.encode_piece(p)]).tobytes()
+        packed = self.older.get(chunk)
+        if packed is None:
+            pieces = self.pieces(chunk)
+            # Signs next to a word make many chunks of one word, so pieces are remembered too.
+            packed = array("I", self.encode_piece(chunk)).tobytes() if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        self[chunk] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
