@@ -2,8 +2,9 @@
 
 The page becomes a list of lines, one per block element with text, with markup stripped. Text that
 a page declares as something else (menus, footers, forms, adverts, comments) is left out and leaves
-a gap, unless only a name says so and the element has most of the running text. The lengths of running text, which is text outside links, are summed over sliding windows;
-the sums surge where running text begins and dive where it ends. Between the two lies a stretch of
+a gap. Where only a vague name says so, the element stays if it has most of the running text. Running
+text is text outside links; in an article, links to other sites belong to it, as references do. Its
+lengths are summed over sliding windows; the sums surge where running text begins and dive where it ends. Between the two lies a stretch of
 text. Stretches that belong to one body make the main text: those of the page's declared article,
 or else the large ones and all that share an element with them.
 """
@@ -36,6 +37,8 @@ ASIDE_NAMES = ("ad ads advert advertisement banner breadcrumb breadcrumbs commen
                "cookie-notice main-menu main-nav main-navigation nav-menu navbar-nav newsletter-signup page-footer related-articles "
                "related-posts share-buttons sidebar-left sidebar-right site-footer site-header site-nav social-links social-share widget-area "
                "contentinfo complementary dialog search")
+#: Those of them that also stand for parts with ordinary text.
+VAGUE_NAMES = "banner dialog masthead header modal notice popup promo promotion search widget widget-area"
 #: Names that mark an article's own head inside an article.
 HEAD_NAMES = "header masthead"
 #: Elements that hold paragraphs.
@@ -48,18 +51,21 @@ INLINE = ("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr"
 
-_raw, _aside, _names, _head_names, _inline, _void, _holders, _headings = (
-    frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, HEAD_NAMES, INLINE, VOID, HOLDERS, HEADINGS))
-_token = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_raw, _aside, _names, _vague, _head_names, _inline, _void, _holders, _headings = (
+    frozenset(x.split()) for x in (RAW, ASIDE, ASIDE_NAMES, VAGUE_NAMES, HEAD_NAMES, INLINE, VOID, HOLDERS, HEADINGS))
+# Quotes only count after an equals sign, and nothing is read twice. A tag that never ends takes the rest of the page.
+_token = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)(?:>|\Z)""", re.S | re.X)
+_elsewhere = re.compile(r"""\bhref\s*=\s*["']?\s*(?:https?:)?//""", re.I).search
 _marks = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether a name marks an element as something other than the article."""
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+def _marking_names(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """The names that mark an element as something other than the article."""
+    if not attributes or tag in ("html", "body", "main"):
+        return frozenset()
     names = {name for found in _marks.findall(attributes) for name in "".join(found).lower().replace("_", "-").split()}
-    return not names.isdisjoint(_names - _head_names if in_article else _names)
+    return (_names - _head_names if in_article else _names) & names
 
 
 class Line(NamedTuple):
@@ -68,7 +74,7 @@ class Line(NamedTuple):
     running: int  # characters outside links
     inside: bool  # in an article or main element
     holder: int  # the element that holds it
-    marked: int  # the outermost element around it that a name marks as something else, or 0
+    marked: int  # the outermost element around it that a vague name marks as something else, or 0
 
 
 GAP = Line("", 0, False, 0, 0)
@@ -82,6 +88,8 @@ def lines_of(html: str) -> list[Line]:
     lines: list[Line] = []
     held: list[tuple[str, bool]] = []  # text, and whether it is in a link
     open_tags: list[tuple[str, bool, int]] = []  # name, whether it opened a part to leave out, and its number
+    open_names: Counter[str] = Counter()
+    holders = [0]
     left_out = article = at = marked = 0
     mark_inside = False
     in_link = False
@@ -90,10 +98,9 @@ def lines_of(html: str) -> list[Line]:
         nonlocal in_link
         text = " ".join(unescape("".join(t for t, _ in held)).split())
         if text:
-            heading = any(name in _headings for name, _, _ in open_tags)
+            heading = any(open_names[name] for name in _headings)
             linked = 0 if heading else len(" ".join(unescape("".join(t for t, link in held if link)).split()))
-            holder = next((n for name, _, n in reversed(open_tags) if name in _holders), 0)
-            lines.append(Line(text, max(0, len(text) - linked), mark_inside if marked else article > 0, holder, marked))
+            lines.append(Line(text, max(0, len(text) - linked), mark_inside if marked else article > 0, holders[-1], marked))
         held.clear()
         in_link = False  # links left open end with their line
 
@@ -110,25 +117,32 @@ def lines_of(html: str) -> list[Line]:
         if tag not in _inline and not left_out:
             end_line()
         if tag == "a":
-            in_link = not found[1]
+            in_link = not found[1] and not (article and _elsewhere(found[3]))
         elif found[1]:
-            if any(name == tag for name, _, _ in open_tags):
+            if open_names[tag]:
                 while open_tags:
                     name, aside, number = open_tags.pop()
+                    open_names[name] -= 1
+                    if name in _holders:
+                        holders.pop()
                     marked = 0 if number == marked else marked
                     left_out -= aside
                     article -= name in ("article", "main")
                     if name == tag:
                         break
         elif tag not in _void and tag not in ("p", "li") and not found[3].endswith("/"):
-            aside = tag in _aside or tag == "header" and not article
+            names = _marking_names(tag, found[3], article > 0)
+            aside = tag in _aside or tag == "header" and not article or not names <= _vague
             if aside and not left_out:
                 lines.extend([GAP] * WINDOW)
-            elif not left_out and not marked and _is_marked(tag, found[3], article > 0):
+            elif not left_out and not marked and names:
                 marked, mark_inside = at, article > 0
             left_out += aside
             article += tag in ("article", "main")
             open_tags.append((tag, aside, at))
+            open_names[tag] += 1
+            if tag in _holders:
+                holders.append(at)
     if not left_out:
         held.append((html[at:], in_link))
     end_line()

@@ -122,6 +122,38 @@ def test_names_of_elements_do_not_hide_the_text():
             assert main_text.main_text(whole) == f"Title\n{text}\n{text}"
 
 
+def test_comments_never_make_the_text():
+    comments = "".join(f"<div class=comment><p>A reader's long remark number {i} about all of this.</p></div>" for i in range(6))
+    for around in ("<div id='comments'>{}</div>", "<section class='comments-area'>{}</section>", "{}"):
+        for article in ("<article><p>One line.</p>{}</article>", "<article><p>One line.</p></article>{}", "<div><p>One line.</p></div>{}"):
+            assert main_text.main_text(article.replace("{}", around.replace("{}", comments))) == "One line."
+
+
+def test_reference_lists_stay_in_an_article():
+    references = "".join(f"<li><a href='https://example.org/{i}'>Source {i}</a></li>" for i in range(8))
+    page = f"<article><p>Text.</p><h2>References</h2><ul>{references}</ul></article>"
+    assert main_text.main_text(page) == "\n".join(["Text.", "References", *(f"Source {i}" for i in range(8))])
+
+
+def test_broken_markup_is_read_once():
+    import time
+    assert main_text.main_text("<p title=it's>It's here.</p><p class=\"a'b\">And there.</p>") == "It's here.\nAnd there."
+    for page in ("<a b" * 250_000, "<b>x" * 250_000, "<div>x" * 150_000, "<b></i>" * 150_000, "<!" * 500_000, "<p a='" * 160_000, "<p>word</p>" * 90_000):
+        start = time.process_time()
+        main_text.main_text(page)
+        assert time.process_time() - start < 20, page[:8]
+
+
+def test_stretches_equal_plain_window_sums():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        lengths = (rng.integers(0, 9, int(rng.integers(0, 30))) * (rng.random(1) < rng.random(30)[0])).tolist()
+        sums = [sum(lengths[max(0, i - main_text.WINDOW + 1):i + 1]) for i in range(len(lengths) + main_text.WINDOW)]
+        covered = {i for i, total in enumerate(sums) if total}
+        found = main_text.stretches(lengths)
+        assert {i for start, end in found for i in range(start, end + main_text.WINDOW - 1)} == covered
+
+
 def test_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = [" ".join(rng.choice(list("abcdefghij"), 3 + int(rng.integers(1, 60)))) for _ in range(12)]
