@@ -254,6 +254,31 @@ def test_mix_meets_its_targets(spark):
     assert {r.source for r in repeated} == set(weights)
 
 
+@pytest.mark.parametrize("sizes", [[300, 100], [301, 100], [300, 100, 200], [300, 100, 200, 300, 100], [5, 5, 5, 5], [0, 0, 9], [0, 0], [7], [90, 1, 60, 900]])
+def test_targets_of_tied_sources(spark, sizes):
+    """Raise one common level per weight until the mix is full; a source stops at twice its size."""
+    weights, open_, left = [(3, 1, 2)[i % 3] for i in range(len(sizes))], set(range(len(sizes))), 1.5 * sum(sizes)
+    expected = [0.0] * len(sizes)
+    while open_:
+        level = left / sum(weights[i] for i in open_)
+        full = {i for i in open_ if weights[i] * level >= 2 * sizes[i]}
+        for i in full or open_:
+            expected[i] = 2.0 * sizes[i] if full else weights[i] * level
+            left -= expected[i]
+        open_ -= full or open_
+    table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+    assert got == pytest.approx({f"s{i}": t for i, t in enumerate(expected)})
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    docs = docs_of(spark, [(i, "a b c", "en", "s") for i in range(5)]).selectExpr(
+        "*", "1 as epochs", "2 as cut_key", "3 as copy", "4 as key", "5 as document", "6 as cut_source")
+    mixed = mixing.repeat_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[-6:] for r in mixed.collect()} == {(1, 2, 3, 4, 5, 6)}
+
+
 def test_statistics_equal_brute_force(spark):
     texts = ODD_TEXTS + ["a b c a b c", "a a a a", "l\nl\n l\n\n\nl", "#x $y\n#x $y", "p q r s p q r t q r s"]
     docs = docs_of(spark, [(i, t, None, None) for i, t in enumerate(texts)])
