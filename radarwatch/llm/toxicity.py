@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over all words of the examples. A word weighs more the more
-clearly it leans towards toxic examples; no word is left out, so a copy of an example always finds
-it. A document is scored by its nearest examples, which
-vote with the inverse of their distance; the examples come along as evidence.
+Texts are compared by plain TF-IDF cosine over all words of the examples. A document's nearest
+examples vote with the inverse of their distance. Most words two texts share say nothing about
+toxicity, so a vote also weighs more the more of the likeness comes from words that lean towards
+toxic examples. The share of toxic votes becomes a probability by a logistic curve, fitted to the
+examples themselves, each scored by the others. The nearest examples come along as evidence.
 
 The search is exact. Examples lie in blocks; for each term a block knows its largest weight. The
 sum of these bounds every score in the block, so blocks are read from the highest bound down until
@@ -16,9 +17,8 @@ size of the corpus; every document is scored.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from radarwatch.llm.common import read_table
 
 MAX_EXAMPLES = 2500  # for each label
-NEIGHBOURS = 15
-BLOCK = 512
+NEIGHBOURS = 60
+BLOCK = 1024
 TOXIC = 0.5  # score from which a text counts as toxic
 SOFTEN = 0.02  # added to distances, so that an equal example doesn't decide alone
+PLAIN_VOTE = 0.01  # what a vote weighs if no shared word leans towards toxic examples
+COPY = 0.8  # cosine from which an example counts as a near copy of another
 
 _breaks = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 ARROW_RESULT = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct([
@@ -44,33 +46,48 @@ def plain(text: str | None) -> str:
     return " " + "  ".join((text or "").lower().encode().translate(_breaks).decode("latin-1").split(" ")) + " "
 
 
-def _is_copy(text: str, seen: set[int]) -> bool:
-    """Whether most of a text's sampled four-word windows were seen before; then notes them."""
-    w = text.split()
-    hashes = sorted({zlib.crc32(" ".join(w[i:i + 4]).encode("latin-1")) for i in range(max(1, len(w) - 3))})[:16]
-    known = sum(h in seen for h in hashes)
-    seen.update(hashes)
-    return 2 * known > len(hashes)
+def _leanings(counts: list[tuple[dict[int, int], int]], size: int) -> np.ndarray:
+    """For each word, the log-likelihood ratio against chance that it leans towards toxic examples,
+    0 for those that don't. `counts` holds the words and the label of each example."""
+    found, totals = np.zeros((2, size)), np.zeros(2)
+    for words, label in counts:
+        found[label, list(words)] += 1
+        totals[label] += 1
+    chance = totals / max(1.0, totals.sum())
+    expected = np.maximum(found.sum(axis=0) * chance[:, None], 1e-9)
+    ratio = 2 * (found * np.log(np.maximum(found, 1e-9) / expected)).sum(axis=0)
+    return np.where(found[1] > expected[1], ratio, 0.0)
 
 
-def _leanings(texts: list[str], toxic: list[int]) -> dict[str, float]:
-    """For each word, the log-likelihood ratio against chance that it leans towards toxic examples,
-    0 for others. Near copies count once, and words found only in them lean nowhere."""
-    counts, totals, seen = (Counter(), Counter()), [0, 0], set()
-    for text, label in zip(texts, toxic):
-        if not _is_copy(text, seen):
-            counts[label].update(set(text.split()))
-            totals[label] += 1
-    share = totals[1] / max(1, sum(totals))
+def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    return np.log((share + 1e-3) / (1 - share + 1e-3))
 
-    def leaning(word: str) -> float:
-        ones, zeros = counts[1][word], counts[0][word]
-        if ones * (1 - share) <= zeros * share:
-            return 0.0
-        parts = ((ones, share), (zeros, 1 - share))
-        return 2 * sum(n * math.log(n / ((ones + zeros) * p)) for n, p in parts if n)
 
-    return {w: leaning(w) for w in counts[1]}
+def fit_curve(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from vote shares to probabilities.
+
+    Few examples leave the curve near slope 1 and offset 0; it never falls.
+    """
+    x = np.stack([_log_odds(shares), np.ones(len(shares))])
+    start = np.array([1.0, 0.0])
+
+    def loss(curve: np.ndarray) -> float:
+        z = curve @ x
+        return weights @ (np.logaddexp(0, z) - toxic * z) + ((curve - start) ** 2).sum() / 2
+
+    curve = start
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(curve @ x, -500, 500)))
+        slope = x @ (weights * (p - toxic)) + curve - start
+        step = np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and loss(curve - step) > loss(curve):
+            step = step / 2
+        curve = curve - step
+        if np.abs(step).max() <= 1e-9:
+            break
+    if curve[0] < 0:
+        return 0.0, float(_log_odds(np.average(toxic, weights=weights)))
+    return float(curve[0]), float(curve[1])
 
 
 class Postings:
@@ -104,17 +121,21 @@ class Examples:
     """Labelled examples as an inverted index with block maxima."""
 
     def __init__(self, rows: list[tuple[int, str | None, int]], class_weights: tuple[float, float]):
-        texts, toxic = [plain(r[1]) for r in rows], [r[2] for r in rows]
+        texts = [plain(r[1]) for r in rows]
         spread = Counter(w for t in texts for w in set(t.split()))
         self.terms = {w: i for i, w in enumerate(sorted(spread))}
-        leaning = _leanings(texts, toxic)
-        self.idf = np.array([(1 + math.log((1 + len(rows)) / (1 + spread[w]))) * (1 + leaning.get(w, 0.0)) for w in self.terms])
+        self.idf = np.array([1 + math.log((1 + len(rows)) / (1 + spread[w])) for w in self.terms])
         groups = defaultdict(list)  # equal vectors share a place
         for row, text in zip(rows, texts):
             groups[tuple(sorted(self.count(text).items()))].append(row)
         order = sorted(groups, key=lambda g: (max(r[2] for r in groups[g]), g))  # toxic ones in blocks of their own
         self.weight = np.array([[sum(r[2] == label for r in groups[g]) * class_weights[label] for label in (0, 1)] for g in order]).reshape(-1, 2)
-        self.shown = [min((r[0], r[2]) for r in groups[g]) for g in order]
+        self.class_weights = class_weights
+        self.members = [sorted((r[0], r[2]) for r in groups[g]) for g in order]
+        self.places = defaultdict(list)  # where the examples with an id are, and their labels
+        for place, members in enumerate(self.members):
+            for doc_id, label in members:
+                self.places[doc_id].append((place, label))
         vectors = [self.vector(dict(g)) for g in order]
         at = np.repeat(np.arange(len(order)), [len(places) for places, _ in vectors])
         terms, weights = (np.concatenate([np.empty(0, kind), *[v[i] for v in vectors]]) for i, kind in ((0, np.int64), (1, np.float64)))
@@ -126,6 +147,17 @@ class Examples:
         highest = np.zeros(len(keys))
         np.maximum.at(highest, found, weights)
         self.block_max = Postings(keys // max(1, len(parts)), keys % max(1, len(parts)), highest, (len(self.terms), len(parts)))
+        self._learn_votes([dict(g) for g in order], vectors)
+
+    def _learn_votes(self, counts: list[dict[int, int]], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Which words lean towards toxic examples, near copies counted once, and the curve of scores."""
+        first = [i for i, v in enumerate(vectors) if not (self.impact.products(*v)[:i] >= COPY).any()]
+        self.leaning = _leanings([(counts[i], self.members[i][0][1]) for i in first], len(self.terms))
+        self.curve = 1.0, 0.0
+        judged = [(self.votes(*vectors[place], own=doc_id), label)
+                  for place, members in enumerate(self.members) for label, doc_id in {label: doc_id for doc_id, label in members}.items()]
+        shares, toxic = (np.array(x, float) for x in zip(*[(v[0], label) for v, label in judged if v[1]] or [(0.0, 0)]))
+        self.curve = fit_curve(shares, toxic, np.array(self.class_weights)[toxic.astype(int)])
 
     def count(self, text: str) -> dict[int, int]:
         """How often each known word occurs in a plain text."""
@@ -144,24 +176,38 @@ class Examples:
         for b in np.argsort(-bounds, kind="stable"):
             if len(scores) == k and bounds[b] < scores[-1] - 1e-6:
                 break
-            at = int(b) * BLOCK
-            here = np.arange(at, min(at + BLOCK, len(self.shown)))
-            found = np.concatenate([found, here])
-            scores = np.concatenate([scores, self.blocks[b].products(places, values)])
+            here = self.blocks[b].products(places, values)
+            near = np.flatnonzero(here >= scores[-1]) if len(scores) == k else np.arange(len(here))
+            found, scores = np.concatenate([found, near + int(b) * BLOCK]), np.concatenate([scores, here[near]])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
         return found, scores
 
-    def score(self, text: str | None) -> dict:
-        """The share of toxic votes among the nearest examples, and the three nearest."""
-        if not self.shown:
-            return {"score": 0.0, "evidence": []}
-        found, similar = self.nearest(*self.vector(self.count(plain(text))))
-        if similar[0] <= 0:  # no word in common with any example
+    def votes(self, places: np.ndarray, values: np.ndarray, own: int | None = None) -> tuple[float, list[dict]]:
+        """The toxic share of the votes of the nearest examples, and the three nearest of them.
+        Examples with the id `own` have no vote."""
+        found, similar = self.nearest(places, values)
+        weight = self.weight[found]
+        for place, label in self.places.get(own, ()):
+            weight[found == place, label] -= self.class_weights[label]
+        voting = (similar > 0) & (weight.sum(axis=1) > 1e-9)
+        found, similar, weight = found[voting], similar[voting], weight[voting]
+        if not len(found):  # no word in common with any example
+            return 0.0, []
+        leaning = self.leaning[places]
+        leaning = self.impact.products(places[leaning > 0], (values * leaning)[leaning > 0])[found]
+        votes = weight * ((PLAIN_VOTE + leaning) / (np.maximum(0, 1 - similar) + SOFTEN))[:, None]
+        evidence = [next(m for m in self.members[i] if m[0] != own) for i in found[:3]]
+        return float(votes[:, 1].sum() / votes.sum()), [
+            {"doc_id": doc_id, "similarity": float(s), "toxic": label} for (doc_id, label), s in zip(evidence, similar)]
+
+    def score(self, text: str | None, own: int | None = None) -> dict:
+        """The probability that a text is toxic, and the three nearest examples without the id `own`."""
+        if not self.members:
             return {"score": 0.0, "evidence": []}
-        votes = self.weight[found] / (np.maximum(0, 1 - similar) + SOFTEN)[:, None]
-        evidence = [{"doc_id": self.shown[i][0], "similarity": float(s), "toxic": self.shown[i][1]} for i, s in zip(found[:3], similar)]
-        return {"score": float(votes[:, 1].sum() / votes.sum()), "evidence": evidence}
+        share, evidence = self.votes(*self.vector(self.count(plain(text))), own)
+        slope, offset = self.curve
+        return {"score": float(1 / (1 + np.exp(-slope * _log_odds(share) - offset))) if evidence else 0.0, "evidence": evidence}
 
 
 def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
@@ -180,17 +226,17 @@ def learn_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     return Examples(rows, tuple(totals.get(t, 0) / max(1, taken[t]) for t in (0, 1)))
 
 
-def scorer(spark: SparkSession, examples: Examples) -> Callable[[Column], Column]:
-    """A column function from texts to a struct of `score` (0 to 1) and `evidence`, the nearest examples.
+def scorer(spark: SparkSession, examples: Examples) -> Callable[[Column, Column], Column]:
+    """A column function from texts and ids to a struct of `score` (0 to 1) and `evidence`, the nearest examples.
 
-    Texts without a word of any example, also null and empty ones, score 0 without evidence.
+    Examples with the given id have no say, so no text is judged by its own label; a null id leaves
+    out none. Texts without a word of any example, also null and empty ones, score 0 without evidence.
     """
     shared = spark.sparkContext.broadcast(examples)
 
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([shared.value.score(t.as_py()) for t in texts], ARROW_RESULT)
+    def score(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(t.as_py(), i.as_py()) for t, i in zip(texts, ids)], ARROW_RESULT)
 
     return score
 
@@ -204,5 +250,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, from labels of documents that aren't held out."""
     docs = read_table(spark, root, "documents")
     examples = learn_examples(docs, read_table(spark, root, "labels").where(~held_out()))
-    scored = docs.select("doc_id", scorer(spark, examples)(F.col("text")).alias("s")).select("doc_id", "s.*")
+    scored = docs.select("doc_id", scorer(spark, examples)(F.col("text"), F.col("doc_id")).alias("s")).select("doc_id", "s.*")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")

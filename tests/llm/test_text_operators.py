@@ -342,10 +342,15 @@ def test_nearest_examples_are_exact_and_score_held_out_texts(spark, data_dir):
     judged = labels.where(toxicity.held_out()).join(docs, "doc_id").select("text", "toxic").collect()
     for r in judged[:60]:
         places, values = examples.vector(examples.count(toxicity.plain(r.text)))
-        scores = values @ examples.impact[places][:, :len(examples.shown)]
+        scores = values @ examples.impact[places]
         found, similar = examples.nearest(places, values)
         assert np.allclose(similar, np.sort(scores)[::-1][:len(similar)], atol=1e-6)
-    predicted = [examples.score(r.text)["score"] >= toxicity.TOXIC for r in judged]
+    scores = np.array([examples.score(r.text)["score"] for r in judged])
+    labels = np.array([r.toxic for r in judged])
+    assert np.mean((scores - labels) ** 2) < 0.02 and abs(scores.mean() - labels.mean()) < 0.02  # calibrated
+    assert scores[scores < 0.2].mean() == pytest.approx(labels[scores < 0.2].mean(), abs=0.02)
+    assert scores[scores > 0.8].mean() == pytest.approx(labels[scores > 0.8].mean(), abs=0.05)
+    predicted = scores >= toxicity.TOXIC
     clean = [p for p, r in zip(predicted, judged) if not r.toxic]
     toxic = [p for p, r in zip(predicted, judged) if r.toxic]
     assert np.mean(clean) < 0.01 and np.mean(toxic) > 0.8
@@ -363,10 +368,36 @@ def test_copies_of_toxic_examples_are_found_by_rare_words():
         assert found["evidence"][0]["doc_id"] == i and found["evidence"][0]["similarity"] == pytest.approx(1)
 
 
+def test_no_example_votes_on_itself():
+    # Made-up words; the two toxic texts share one of them with each other.
+    clean = [(i, f"calm words number{i} here", 0) for i in range(20)]
+    toxic = [(90, "nasty first text", 1), (91, "nasty second piece", 1)]
+    examples = toxicity.Examples(clean + toxic, (1.0, 1.0))
+    relabelled = toxicity.Examples([*clean[1:], (0, clean[0][1], 1), *toxic], (1.0, 1.0))
+    places, values = examples.vector(examples.count(toxicity.plain(toxic[0][1])))
+    assert {e["doc_id"] for e in examples.votes(places, values, own=90)[1]} == {91}
+    assert {e["doc_id"] for e in examples.votes(places, values)[1]} == {90, 91}
+    for e in (examples, relabelled):
+        places, values = e.vector(e.count(toxicity.plain(clean[0][1])))
+        share, evidence = e.votes(places, values, own=0)
+        assert share == 0 and 0 not in {x["doc_id"] for x in evidence}
+
+
+def test_curve_follows_the_labels_and_never_falls():
+    rng = np.random.default_rng(7)
+    shares = rng.uniform(size=4000)
+    odds = np.log((shares + 1e-3) / (1 - shares + 1e-3))
+    toxic = (rng.uniform(size=4000) < 1 / (1 + np.exp(-2 * odds - 1))).astype(float)
+    assert toxicity.fit_curve(shares, toxic, np.ones(4000)) == pytest.approx((2, 1), abs=0.2)
+    assert toxicity.fit_curve(shares, 1 - toxic, np.ones(4000))[0] == 0
+    slope, offset = toxicity.fit_curve(np.array([0.0]), np.array([0.0]), np.ones(1))
+    assert slope > 0.9 and abs(offset) < 0.1
+
+
 def test_scoring_without_labels_gives_zero(spark):
     docs = odd_docs(spark)
     none = toxicity.learn_examples(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
-    scored = docs.select(toxicity.scorer(spark, none)(docs["text"])["score"].alias("s")).collect()
+    scored = docs.select(toxicity.scorer(spark, none)(docs["text"], docs["doc_id"])["score"].alias("s")).collect()
     assert {r.s for r in scored} == {0.0} and len(scored) == len(ODD_TEXTS) + 3
 
 
