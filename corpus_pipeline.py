@@ -16,9 +16,10 @@ TOKENIZER = "$TOKENIZER_DIR/byte_bpe_50k.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that score below the toxicity threshold, judged by the labelled ones among them."""
+    """Documents that score below the toxicity threshold, judged by the labelled ones among them.
+    Here a document's own label has a say."""
     examples = toxicity.learn_examples(docs, read_table(spark, root, "labels"))
-    score = toxicity.scorer(spark, examples)(F.col("text"))["score"]
+    score = toxicity.scorer(spark, examples)(F.col("text"), F.lit(None).cast("long"))["score"]
     return docs.where(score < toxicity.TOXIC)
 
 
