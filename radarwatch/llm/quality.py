@@ -2,16 +2,18 @@
 
 Each text gives a few counts (symbols, repeated lines, repeated three-word windows, word lengths).
 Turned into rates on a root scale, they form a vector. For every language and source, the centre and
-scatter of the bulk of the vectors are estimated by minimum covariance determinant: start from
-medians and quartiles, then repeatedly keep the rows nearest to the estimate and estimate again
-from those. The fewer documents a source has, the more its estimate leans towards that of the whole
-language. Documents whose Mahalanobis distance is far beyond what the bulk shows are rejected.
+scatter of the bulk of the vectors are estimated by minimum covariance determinant: from several
+starts, repeatedly keep the rows nearest to the estimate and estimate again from those, until the
+determinant falls no further; the start that ends with the smallest one wins. The fewer documents a
+source has, the more its estimate leans towards that of the whole language. Documents whose squared
+Mahalanobis distance is beyond a far quantile of the chi-square distribution are rejected.
 
 Everything is a DataFrame expression; only sums and quantiles per group are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -29,12 +31,23 @@ FEATURES = ("word_length", "symbol_rate", "line_repeat_rate", "word_repeat_rate"
 FLOORS = (0.10, 0.10, 0.15, 0.15)
 #: Medians of the chi-square distribution by degrees of freedom, 1 to 6, to scale distances.
 CHI2_MEDIANS = (0.455, 1.386, 2.366, 3.357, 4.351, 5.348)
-CUTOFF = 30.0  # squared distance; the chi-square distribution with 4 degrees exceeds it 5 times in a million
+FALSE_ALARMS = 1e-6  # share of ordinary documents that may lie beyond the cut-off
 CORE_SHARE = 0.7  # rows of a group that the estimate rests on
-STEPS = 3
+RANDOM_STARTS = 2
+SETTLED = 0.001  # an estimate is final when a step lowers its determinant by less than this share
 STEADY = 200  # group size at which a source's own estimate weighs as much as its language's
 
 
+def chi2_cutoff(share: float, degrees: int = len(FEATURES)) -> float:
+    """The value that a chi-square variable with an even number of degrees exceeds with probability `share`."""
+    tail = lambda x: math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(degrees // 2))
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if tail(middle) > share else (low, middle)
+    return high
+
+
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """`then(value)` with the value computed once per row."""
     return F.transform(F.array(value), then)[0]
@@ -111,31 +124,60 @@ def _distance(features: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a + b, [x * x for x in solved])
 
 
+def _starts(vectors: DataFrame, group: str, features: tuple[str, ...]) -> DataFrame:
+    """First centres and covariances v_ij of each group: medians with quartile distances, all rows, and
+    small random sets of distinct rows."""
+    size = len(features)
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    drawn = lambda start: F.array(*[F.min_by(F.array(*features), F.xxhash64(*features, F.lit(start), F.lit(n))) for n in range(size + 1)])
+    found = vectors.groupBy(group).agg(
+        *[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, f in enumerate(features)],
+        F.array(*[F.avg(f) for f in features]).alias("mean"), *[F.covar_pop(features[i], features[j]).alias(f"v_{i}{j}") for i, j in pairs],
+        F.array(*[drawn(n) for n in range(RANDOM_STARTS)]).alias("drawn"))
+    start = lambda centre, covariance: F.struct(F.array(*centre).alias("centre"), *[covariance(i, j).alias(f"v_{i}{j}") for i, j in pairs])
+    average = lambda rows, value: F.aggregate(rows, F.lit(0.0), lambda total, r: total + value(r)) / (size + 1)
+    entry = lambda i: lambda r: r[i]
+    of_drawn = lambda rows: let(F.array(*[average(rows, entry(i)) for i in range(size)]), lambda c: start(
+        [c[i] for i in range(size)], lambda i, j: average(rows, lambda r: (r[i] - c[i]) * (r[j] - c[j]))))
+    quartile = lambda i, at: F.col(f"q_{i}")[at].cast("double")
+    starts = F.concat(
+        F.array(start([quartile(i, 1) for i in range(size)], lambda i, j: F.pow((quartile(i, 2) - quartile(i, 0)) / 1.349, 2) if i == j else F.lit(0.0)),
+                start([F.col("mean")[i] for i in range(size)], lambda i, j: F.col(f"v_{i}{j}"))),
+        F.transform("drawn", of_drawn))
+    return found.select(group, F.posexplode(starts).alias("start", "fit")).select(group, "start", "fit.*")
+
+
 def robust_estimates(vectors: DataFrame, group: str, features: tuple[str, ...] = FEATURES, floors: tuple[float, ...] = FLOORS,
-                     core_share: float = CORE_SHARE, steps: int = STEPS) -> DataFrame:
+                     core_share: float = CORE_SHARE) -> DataFrame:
     """Centre, scatter factor and distance scale of each group by minimum covariance determinant.
 
     `vectors` must be cheap to read repeatedly. Group keys may not be null. Constant features and
-    groups of one row are fine: `floors` keeps every scatter invertible.
+    groups of one row are fine: `floors` keeps every scatter invertible. `volume` is the square root
+    of the determinant.
     """
     size = len(features)
-    quartiles = vectors.groupBy(group).agg(*[F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f) for f in features])
-    spread = lambda i, j: F.pow((F.col(features[i])[2] - F.col(features[i])[0]) / 1.349, 2) + floors[i] ** 2 if i == j else F.lit(0.0)
-    fitted = keep(quartiles.select(group, F.array(*[F.col(f)[1].cast("double") for f in features]).alias("centre"),
-                                   _triangle(spread, size).alias("factor")), "quality-start")
-    # There is a row per group on the joined side; the vectors stay where they are, however large a group is.
-    placed = lambda: vectors.join(F.broadcast(fitted), group).withColumn("distance", _distance(features))
-    for _ in range(steps):
-        cuts = placed().groupBy(group).agg(F.percentile_approx("distance", core_share).alias("cut"))
-        core = placed().join(F.broadcast(keep(cuts, "quality-cuts")), group).where("distance <= cut")
-        sums = core.groupBy(group).agg(
+    factor = _triangle(lambda i, j: F.col(f"v_{i}{j}") + (F.lit(floors[i] ** 2) if i == j else F.lit(0.0)), size).alias("factor")
+    distance = _distance(features)
+    volume = reduce(lambda a, b: a * b, [F.col("factor")[f"l_{i}{i}"] for i in range(size)])
+    fits = keep(_starts(vectors, group, features).select(group, "start", "centre", factor).withColumns({"volume": F.lit(float("inf")), "moved": F.lit(True)}), "quality-start")
+    while not fits.where("moved").isEmpty():  # each round lowers a determinant, and `floors` bounds them from below
+        # The fits are few rows per group; the vectors stay where they are, however large a group is.
+        placed = vectors.join(fits.where("moved").drop("volume", "moved"), group).withColumn("distance", distance)
+        cuts = keep(placed.groupBy(group, "start").agg(F.percentile_approx("distance", core_share).alias("cut")), "quality-cuts")
+        sums = placed.join(cuts, [group, "start"]).where("distance <= cut").groupBy(group, "start").agg(
             F.array(*[F.avg(f) for f in features]).alias("centre"),
             *[F.covar_pop(features[i], features[j]).alias(f"v_{i}{j}") for i in range(size) for j in range(i + 1)])
-        covariance = lambda i, j: F.col(f"v_{i}{j}") + (F.lit(floors[i] ** 2) if i == j else F.lit(0.0))
-        fitted = keep(sums.select(group, "centre", _triangle(covariance, size).alias("factor")), "quality-fit")
-    medians = placed().groupBy(group).agg(F.percentile_approx("distance", 0.5).alias("median"))
+        step = sums.select(group, "start", "centre", factor).withColumn("volume", volume)
+        both = fits.join(step.select(group, "start", F.struct("centre", "factor", "volume").alias("next")), [group, "start"], "left")
+        lower = F.coalesce(F.col("next")["volume"] < F.col("volume"), F.lit(False))
+        moved = F.coalesce(F.col("next")["volume"] < F.col("volume") * math.sqrt(1 - SETTLED), F.lit(False))
+        fits = keep(both.select(group, "start", *[F.when(lower, F.col("next")[c]).otherwise(F.col(c)).alias(c) for c in ("centre", "factor", "volume")],
+                                moved.alias("moved")), "quality-fits")
+    best = keep(fits.groupBy(group).agg(F.min_by(F.struct("centre", "factor", "volume"), F.struct("volume", "start")).alias("fit"))
+                .select(group, "fit.*"), "quality-best")
+    medians = vectors.join(best, group).withColumn("distance", distance).groupBy(group).agg(F.percentile_approx("distance", 0.5).alias("median"))
     scale = F.greatest(F.col("median") / CHI2_MEDIANS[size - 1], F.lit(1.0))
-    return keep(fitted.join(medians, group).select(group, "centre", "factor", scale.alias("scale")), "quality-scale")
+    return keep(best.join(medians, group).select(group, "centre", "factor", "volume", scale.alias("scale")), "quality-scale")
 
 
 def steadied_estimates(sizes: DataFrame, estimates: DataFrame, steady: int = STEADY) -> DataFrame:
@@ -156,12 +198,13 @@ def steadied_estimates(sizes: DataFrame, estimates: DataFrame, steady: int = STE
     return mixed.select("pair", "centre", _triangle(lambda i, j: F.col(f"v_{i}{j}"), size).alias("factor"))
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, steady: int = STEADY, whole: bool = False) -> DataFrame:
+def quality_verdicts(docs: DataFrame, false_alarms: float = FALSE_ALARMS, steady: int = STEADY, whole: bool = False) -> DataFrame:
     """Text statistics of each document, whether it fails the minimum rules, and whether it is kept.
 
     Reads doc_id, text, lang and source; one row per input row. `base_failed`: fewer than
     MIN_WORDS words or more than MAX_REPEATED_PERCENT of them in repeated windows. `kept`: passes
-    these and lies within `cutoff` of its group's estimate (`distance`; null where base_failed).
+    these and lies within reach of its group's estimate (`distance`, squared; null where base_failed):
+    the chi-square distribution goes beyond that with probability `false_alarms`.
     Null languages and sources are groups of their own. Estimates of small groups lean towards their
     language's; `steady` is the group size at which both weigh the same. With `whole`, each row also has its input row as `document`.
     """
@@ -179,7 +222,7 @@ def quality_verdicts(docs: DataFrame, cutoff: float = CUTOFF, steady: int = STEA
     distance = F.when(~F.col("base_failed"), _distance(FEATURES))
     return judged.withColumn("distance", distance).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance", *["document"] * whole)
+        (~F.col("base_failed") & (F.col("distance") <= chi2_cutoff(false_alarms))).alias("kept"), "distance", *["document"] * whole)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

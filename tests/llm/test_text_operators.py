@@ -327,6 +327,36 @@ def test_usual_wordings_and_versions_of_licences(spark):
     assert sorted((r.doc_id, r.licence) for r in got) == [(i, licence) for i, (_, licence) in enumerate(stated)]
 
 
+def test_robust_estimates_reach_the_smallest_determinant(spark):
+    """Against a plain search from many random starts, with a third of the rows far out and ties among them."""
+    rng = np.random.default_rng(11)
+    groups = {"a": np.r_[rng.normal(0, 1, (140, 2)) @ [[1, 0.8], [0, 0.5]], rng.normal(6, 0.2, (50, 2))],
+              "b": np.r_[rng.normal(3, 2, (90, 2)), np.full((25, 2), 40.0)], "one": np.array([[1.0, 2.0]]), "same": np.ones((30, 2))}
+    vectors = spark.createDataFrame([(g, float(x), float(y)) for g, rows in groups.items() for x, y in rows], "g string, x double, y double")
+    floors = (0.1, 0.1)
+    got = {r.g: r for r in quality.robust_estimates(vectors, "g", ("x", "y"), floors).collect()}
+    assert set(got) == set(groups)
+
+    def settle(rows, core):
+        for _ in range(50):
+            centre, scatter = core.mean(axis=0), np.cov(core.T, bias=True) + np.diag(np.square(floors))
+            away = np.einsum("ij,jk,ik->i", rows - centre, np.linalg.inv(scatter), rows - centre)
+            core = rows[away <= np.sort(away)[int(np.ceil(quality.CORE_SHARE * len(rows))) - 1]]
+        return np.linalg.det(np.cov(core.T, bias=True) + np.diag(np.square(floors))), list(core.mean(axis=0))
+
+    for g, rows in groups.items():
+        determinant, centre = min(settle(rows, rows[rng.integers(0, len(rows), 3)]) for _ in range(200))
+        assert got[g].volume ** 2 == pytest.approx(determinant, rel=0.02), g
+        assert got[g].centre == pytest.approx(centre, abs=0.1), g
+
+
+def test_cutoff_is_a_chi_square_quantile():
+    draws = np.random.default_rng(3).chisquare(4, 400_000)
+    assert (draws > quality.chi2_cutoff(0.01)).mean() == pytest.approx(0.01, rel=0.1)
+    assert quality.chi2_cutoff(0.05) == pytest.approx(9.488, abs=1e-3)  # from printed tables
+    assert quality.chi2_cutoff(0.001) == pytest.approx(18.467, abs=1e-3)
+
+
 def test_licence_statements_inside_longer_lines(spark):
     filler = "and then some words about other things follow here " * 20
     rows = [(1, "Copyright 2024 Foo. Released under the MIT License."), (2, filler + "licensed under CC BY-SA 4.0 " + filler),
