@@ -30,10 +30,11 @@ from radarwatch.llm.common import read_table
 
 MAX_EXAMPLES = 2500  # for each label
 NEIGHBOURS = 60
-BLOCK = 1024
+BLOCK = 2048
 TOXIC = 0.5  # score from which a text counts as toxic
 SOFTEN = 0.02  # added to distances, so that an equal example doesn't decide alone
 PLAIN_VOTE = 0.01  # what a vote weighs if no shared word leans towards toxic examples
+CHANCE = 10.83  # leanings below this are taken for chance: the chi-square distribution exceeds it once in 1000
 COPY = 0.8  # cosine from which an example counts as a near copy of another
 
 _breaks = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
@@ -48,7 +49,7 @@ def plain(text: str | None) -> str:
 
 def _leanings(counts: list[tuple[dict[int, int], int]], size: int) -> np.ndarray:
     """For each word, the log-likelihood ratio against chance that it leans towards toxic examples,
-    0 for those that don't. `counts` holds the words and the label of each example."""
+    0 for those that don't or may do so by chance. `counts` holds the words and the label of each example."""
     found, totals = np.zeros((2, size)), np.zeros(2)
     for words, label in counts:
         found[label, list(words)] += 1
@@ -56,7 +57,7 @@ def _leanings(counts: list[tuple[dict[int, int], int]], size: int) -> np.ndarray
     chance = totals / max(1.0, totals.sum())
     expected = np.maximum(found.sum(axis=0) * chance[:, None], 1e-9)
     ratio = 2 * (found * np.log(np.maximum(found, 1e-9) / expected)).sum(axis=0)
-    return np.where(found[1] > expected[1], ratio, 0.0)
+    return np.where((found[1] > expected[1]) & (ratio > CHANCE), ratio, 0.0)
 
 
 def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
@@ -95,7 +96,7 @@ class Postings:
 
     def __init__(self, terms: np.ndarray, columns: np.ndarray, weights: np.ndarray, shape: tuple[int, int]):
         order = np.lexsort((columns, terms))
-        self.columns, self.weights, self.size = columns[order].astype(np.int32), weights[order], shape[1]
+        self.columns, self.weights, self.size = columns[order].astype(np.intp), weights[order], shape[1]
         self.starts = np.searchsorted(terms[order], np.arange(shape[0] + 1))
 
     def _entries(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +178,8 @@ class Examples:
             if len(scores) == k and bounds[b] < scores[-1] - 1e-6:
                 break
             here = self.blocks[b].products(places, values)
-            near = np.flatnonzero(here >= scores[-1]) if len(scores) == k else np.arange(len(here))
+            least = max(np.partition(here, -k)[-k] if len(here) > k else 0.0, scores[-1] if len(scores) == k else 0.0)
+            near = np.flatnonzero(here >= least)
             found, scores = np.concatenate([found, near + int(b) * BLOCK]), np.concatenate([scores, here[near]])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
