@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from radarwatch import session
 from radarwatch.functions.timefmt import display_time
-from radarwatch.operators import adhoc, rollups
+from radarwatch.operators import adhoc, reports, rollups
 from radarwatch.operators.export import iso_timestamp
 from radarwatch.plans import jobs, refresh
 from radarwatch.plans.snapshots import SnapshotStore
+from radarwatch.sources import staging
 from radarwatch.sources import tables as sources
 from tests.compare import rows_of
 
@@ -160,3 +163,17 @@ def test_cycle_summary_by_hand(spark):
         [(1, "a", "d1", "Completed", t), (1, "a", "d1", "completed", t.replace(day=3)), (1, "b", None, "Completed", None), (None, "c", "d2", "Completed", t)],
         "cycle_no int, observation_id string, datatake_id string, l0_status string, cmd_ssar_start_datetime timestamp_ntz")
     assert [tuple(r) for r in rollups.cycle_summary(fact).collect()] == [(1, 2, 1, 2, t, t.replace(day=3))]
+
+
+def test_more_rows_make_more_tasks(spark, root, tmp_path, monkeypatch):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"}
+    before = {key: spark.conf.get(key) for key in session.SMALL_TASKS if spark.conf.get(key, None)}
+    files = {}
+    for name, settings in (("large", {}), ("small", sizes)):
+        monkeypatch.setattr(session, "SMALL_TASKS", {**session.SMALL_TASKS, **settings})
+        written = jobs.write_fact(spark, root, str(tmp_path / name))
+        store = SnapshotStore(spark, str(tmp_path / f"{name}-snapshots"))
+        jobs.publish_snapshot(spark, root, store.root)
+        files[name] = len(written.inputFiles()), len(store.read("analytic_table").inputFiles())
+    assert min(files["small"]) > 2 * max(files["large"])
+    assert before == {key: spark.conf.get(key) for key in before}
