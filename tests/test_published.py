@@ -177,3 +177,16 @@ def test_more_rows_make_more_tasks(spark, root, tmp_path, monkeypatch):
         files[name] = len(written.inputFiles()), len(store.read("analytic_table").inputFiles())
     assert min(files["small"]) > 2 * max(files["large"])
     assert before == {key: spark.conf.get(key) for key in before}
+
+
+def test_archived_rows_are_read_in_small_pieces(spark, root, tmp_path, monkeypatch):
+    seen = []
+    write = SnapshotStore.write
+
+    def noted(self, version, table, df, *args, **options):
+        seen.append((table, spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return write(self, version, table, df, *args, **options)
+
+    monkeypatch.setattr(SnapshotStore, "write", noted)
+    jobs.archive_old_years(spark, root, snapshot_root=str(tmp_path / "snapshots"))
+    assert len(seen) > 8 and {size for _, size in seen} == {"8m"}
