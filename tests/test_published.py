@@ -190,3 +190,12 @@ def test_archived_rows_are_read_in_small_pieces(spark, root, tmp_path, monkeypat
     monkeypatch.setattr(SnapshotStore, "write", noted)
     jobs.archive_old_years(spark, root, snapshot_root=str(tmp_path / "snapshots"))
     assert len(seen) > 8 and {size for _, size in seen} == {"8m"}
+
+
+def test_stored_tables_are_compact(spark, root, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "snapshots"))
+    jobs.publish_snapshot(spark, root, store.root)
+    staging.write_staging(jobs.scenes(spark, root), str(tmp_path / "staging"), "scene")
+    for table in (store.read("analytic_table"), store.read("fact_counts"), staging.read_staging(spark, str(tmp_path / "staging"), "scene")):
+        stored = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
+        assert stored.row_group(0).column(0).compression == "ZSTD"
