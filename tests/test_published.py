@@ -199,3 +199,11 @@ def test_stored_tables_are_compact(spark, root, tmp_path):
     for table in (store.read("analytic_table"), store.read("fact_counts"), staging.read_staging(spark, str(tmp_path / "staging"), "scene")):
         stored = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
         assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_tables_are_compared_without_shuffling_whole_rows(spark):
+    stored = spark.createDataFrame([("a", None, 1), ("b", "b", 2), ("b", "b", 2)], "x string, y string, n int")
+    expected = spark.createDataFrame([(None, "a", 1), ("b", "b", 2)], "x string, y string, n int")
+    compared = reports.compare_tables(stored, expected)
+    assert tuple(compared.first()) == (3, 2, 1, 2, False)
+    assert "hashpartitioning(x" not in plan(compared)
