@@ -1,5 +1,6 @@
 """Text operators against the tokenizer libraries, brute force and round trips on small made-up texts."""
 
+import pickle
 import os
 import re
 from collections import Counter
@@ -424,6 +425,20 @@ def test_curve_follows_the_labels_and_never_falls():
     assert slope > 0.9 and abs(offset) < 0.1
 
 
+def test_learned_examples_are_sent_without_their_index(spark):
+    # Made-up words stand for ordinary and abusive texts.
+    docs = spark.createDataFrame([(i, f"{'nasty' if i % 2 else 'calm'} words number{i}") for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    examples = toxicity.learn_examples(docs, labels)
+    assert "index" not in vars(examples)  # the calling process holds the word counts only
+    scores = [examples.score(r.text, r.doc_id) for r in docs.collect()]
+    assert "index" in vars(examples)
+    sent = pickle.loads(pickle.dumps(examples))
+    assert "index" not in vars(sent) and [sent.score(r.text, r.doc_id) for r in docs.collect()] == scores
+    here = toxicity.Examples([(r.doc_id, r.text, r.doc_id % 2) for r in docs.collect()], (1.0, 1.0))
+    assert [here.score(r.text, r.doc_id) for r in docs.collect()] == scores
+
+
 def test_scoring_without_labels_gives_zero(spark):
     docs = odd_docs(spark)
     none = toxicity.learn_examples(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
