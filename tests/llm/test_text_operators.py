@@ -3,6 +3,7 @@
 import pickle
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -387,6 +388,19 @@ def test_nearest_examples_are_exact_and_score_held_out_texts(spark, data_dir):
     assert np.mean(clean) < 0.01 and np.mean(toxic) > 0.8
 
 
+def test_example_index_takes_little_memory():
+    texts = [" ".join(f"w{(i * 37 + j * j) % 5000}" for j in range(300)) for i in range(400)]
+    examples = toxicity.Examples([(i, text, i % 2) for i, text in enumerate(texts)], (1.0, 1.0))
+    entries = sum(len(set(text.split())) for text in texts)
+    del examples.index
+    tracemalloc.start()
+    try:
+        assert examples.index
+        assert tracemalloc.get_traced_memory()[1] < 60 * entries
+    finally:
+        tracemalloc.stop()
+
+
 def test_copies_of_toxic_examples_are_found_by_rare_words():
     # Made-up words stand for ordinary and abusive ones.
     rng = np.random.default_rng(4)
