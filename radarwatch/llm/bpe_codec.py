@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarwatch.llm.common import local_path, read_table
+from radarwatch.llm.common import local_path, read_table, worker_tool
 
 #: White space as Unicode lists it (Python's own \s also has four control characters).
 SPACES = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -91,7 +91,7 @@ class Codec(dict):
             self.rank[pair] = rank
             self.parts.setdefault(whole, pair)
             self.born.setdefault(whole, rank)
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 16)(self._fits)
 
         self.chunks = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         self.pieces = regex.compile(PIECES.replace(r"[^\s", f"[^{SPACES}").replace(r"\s", f"[{SPACES}]").replace(r"\S", f"[^{SPACES}]")).findall
@@ -178,7 +178,7 @@ class Codec(dict):
         return self.buffer[places].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(2)  # workers are reused between tasks
+@worker_tool(2)
 def _codec(tokenizer_file: str, encodes: bool) -> Codec:
     return Codec(tokenizer_file, encodes)
 

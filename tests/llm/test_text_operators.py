@@ -4,9 +4,11 @@ import pickle
 import os
 import re
 import tracemalloc
+import weakref
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from radarwatch.llm import (bpe_codec, jaccard, licences, main_text, mixing, quality, token_counts, token_store,
@@ -453,6 +455,14 @@ def test_learned_examples_are_sent_without_their_index(spark):
     assert [here.score(r.text, r.doc_id) for r in docs.collect()] == scores
 
 
+def test_scoring_frees_the_tokenizer_that_an_earlier_task_left(spark, tokenizers):
+    left = weakref.ref(bpe_codec._codec(f"{tokenizers}/byte_bpe_50k.json", True))
+    assert left() is bpe_codec._codec(f"{tokenizers}/byte_bpe_50k.json", True)  # kept for the next task of its kind
+    score = toxicity.scorer(spark, toxicity.Examples([(1, "calm words", 0)], (1.0, 1.0))).func
+    assert score(pa.array(["calm"]), pa.array([None], pa.int64()))[0]["evidence"][0]["doc_id"].as_py() == 1
+    assert left() is None
+
+
 def test_scoring_without_labels_gives_zero(spark):
     docs = odd_docs(spark)
     none = toxicity.learn_examples(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
