@@ -10,7 +10,7 @@ from radarwatch import session
 from radarwatch.functions.timefmt import display_time
 from radarwatch.operators import adhoc, reports, rollups
 from radarwatch.operators.export import iso_timestamp
-from radarwatch.plans import jobs, refresh
+from radarwatch.plans import jobs, refresh, stored_fact
 from radarwatch.plans.snapshots import SnapshotStore
 from radarwatch.sources import staging
 from radarwatch.sources import tables as sources
@@ -192,6 +192,14 @@ def test_archived_rows_are_read_in_small_pieces(spark, root, tmp_path, monkeypat
     assert len(seen) > 8 and {size for _, size in seen} == {"8m"}
 
 
+def test_rows_that_take_few_bytes_are_read_in_small_pieces_too(spark, tmp_path):
+    similar = spark.range(0, 900_000, 1, 1).selectExpr("'completed' as product_status")
+    similar.write.options(**stored_fact.FILE_OPTIONS).parquet(str(tmp_path / "rows"))
+    with session.small_tasks(spark):
+        in_task = [r["count"] for r in spark.read.parquet(str(tmp_path / "rows")).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 900_000 and max(in_task) <= 400_000
+
+
 def test_stored_tables_are_compact(spark, root, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "snapshots"))
     jobs.publish_snapshot(spark, root, store.root)
